@@ -137,4 +137,6 @@ def dropped_gallery_images(renditions: DataFrame) -> DataFrame:
     out = flags.select(
         "prodid", "imageid", (F.col("t") == 1).alias("has_75"), (F.col("s") == 1).alias("has_200")
     )
-    return out.where(~(F.col("has_75") & F.col("has_200")))
+    # Pairs with a NULL product or image id never join, so they never reach the gallery.
+    missing_key = F.col("prodid").isNull() | F.col("imageid").isNull()
+    return out.where(~(F.col("has_75") & F.col("has_200")) | missing_key)
