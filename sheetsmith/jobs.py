@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.xmltext import LIST_ITEM_TEXT
+from sheetsmith.operators import fragments, quality
 from sheetsmith.operators import images as img
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
 from sheetsmith.plans import documents as docs
-from sheetsmith.session import run_dir
+from sheetsmith.plans import content_import as imp
+from sheetsmith.session import materialize, run_dir
 from sheetsmith.sources.catalog import Catalog, scan_catalog
+from sheetsmith.sources.content_files import (
+    CONNECTOR_ROOT,
+    import_manifest,
+    ingest_files,
+    stray_files,
+    validate_files,
+)
 from sheetsmith.sources.sinks import export_documents, read_documents, write_table
 
 # ---------------------------------------------------------------- specifications
@@ -229,3 +238,190 @@ def document_section_coverage(spark: SparkSession, catalog_dir: str) -> DataFram
     """Per product: entries in each section and whether a description exists."""
     table, sections = _document_table(scan_catalog(spark, catalog_dir))
     return docs.section_coverage(table, sections.selling_points)
+
+
+# ---------------------------------------------------------------- content import
+
+
+def content_import_manifest(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
+    """The distinct snippet files the import must read, with their expected paths."""
+    return import_manifest(scan_catalog(spark, catalog_dir).digital_content, root)
+
+
+def ingest_content_files(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
+    """Each manifest row with its downloaded file, or 'missing' / 'empty'."""
+    c = scan_catalog(spark, catalog_dir)
+    return ingest_files(import_manifest(c.digital_content, root), c.content_files)
+
+
+def validate_content_xml(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every downloaded file classified as ok, empty, encoding or malformed."""
+    return validate_files(scan_catalog(spark, catalog_dir).content_files)
+
+
+def stray_content_files(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
+    """Downloaded files that no manifest row expects."""
+    c = scan_catalog(spark, catalog_dir)
+    return stray_files(import_manifest(c.digital_content, root), c.content_files)
+
+
+def _checked(catalog: Catalog, root: str) -> DataFrame:
+    return imp.check_manifest(import_manifest(catalog.digital_content, root), catalog.content_files)
+
+
+def content_import_rejects(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
+    """Every manifest row an append cannot load, with the reason."""
+    c = scan_catalog(spark, catalog_dir)
+    return imp.import_rejects(_checked(c, root), c.content_store)
+
+
+def content_import_summary(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
+    """Per media type: listed, stored, valid and rejected snippets."""
+    c = scan_catalog(spark, catalog_dir)
+    return imp.import_summary(_checked(c, root), c.content_store)
+
+
+def changed_content_products(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
+    """Products whose documents a reload would change, with the number of changed ids."""
+    c = scan_catalog(spark, catalog_dir)
+    changed = imp.changed_content(_checked(c, root), c.content_store)
+    return imp.changed_content_products(changed, c.content_links)
+
+
+def _seed_content_table(catalog: Catalog, folder: str) -> str:
+    """A content table folder initialised with the catalog's stored snippets."""
+    path = f"{folder}/content"
+    imp.write_content_table(catalog.content_store, path)
+    return path
+
+
+def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
+                   root: str = CONNECTOR_ROOT, strict: bool = False) -> DataFrame:
+    """Append new valid snippet files to the content table at ``table_path``.
+
+    The checked manifest is written once (so the file reads and XML checks run once),
+    rejects are quarantined with their reason, and only content ids not yet in the table
+    are appended. With ``strict``, any rejected file (other than a duplicate) fails the
+    import before anything is written.
+    """
+    spark = catalog.spark
+    checked = materialize(_checked(catalog, root), f"{quarantine_path}/_checked")
+    current = imp.read_content_table(spark, table_path)
+    rejects = imp.import_rejects(checked, current)
+    if strict:
+        failing = rejects.where(F.col("reason") != imp.DUPLICATE).count()
+        if failing:
+            raise imp.ImportRejected(failing)
+    imp.write_rejects(rejects, f"{quarantine_path}/rejects")
+    imp.append_content(spark, checked, table_path)
+    return imp.read_content_table(spark, table_path)
+
+
+def reload_content(catalog: Catalog, table_path: str, out_path: str, quarantine_path: str,
+                   root: str = CONNECTOR_ROOT) -> DataFrame:
+    """Upsert valid snippet files into the content table; write the result to ``out_path``.
+
+    Re-running with the same inputs rewrites the same table.
+    """
+    spark = catalog.spark
+    checked = materialize(_checked(catalog, root), f"{quarantine_path}/_checked")
+    current = imp.read_content_table(spark, table_path)
+    imp.write_rejects(checked.where(F.col("reason").isNotNull()).select(*imp.REJECT_COLUMNS),
+                      f"{quarantine_path}/rejects")
+    imp.write_content_table(imp.reloaded_content(checked, current), out_path, mode="overwrite")
+    return imp.read_content_table(spark, out_path)
+
+
+def import_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The content table after appending the new valid snippet files."""
+    catalog = scan_catalog(spark, catalog_dir)
+    folder = run_dir(spark, "content-import")
+    table = _seed_content_table(catalog, folder)
+    return import_content(catalog, table, f"{folder}/quarantine")
+
+
+def import_digital_content_strict(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The content table after a strict import: unchanged when any listed file is rejected."""
+    catalog = scan_catalog(spark, catalog_dir)
+    folder = run_dir(spark, "content-import-strict")
+    table = _seed_content_table(catalog, folder)
+    try:
+        return import_content(catalog, table, f"{folder}/quarantine", strict=True)
+    except imp.ImportRejected:
+        return imp.read_content_table(spark, table)
+
+
+def reload_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The content table after upserting every valid snippet file."""
+    catalog = scan_catalog(spark, catalog_dir)
+    folder = run_dir(spark, "content-reload")
+    table = _seed_content_table(catalog, folder)
+    return reload_content(catalog, table, f"{folder}/reloaded", f"{folder}/quarantine")
+
+
+def refresh_documents(catalog: Catalog, documents_path: str, content_path: str, folder: str,
+                      root: str = CONNECTOR_ROOT) -> DataFrame:
+    """Reload the content table, rebuild only affected documents, merge them by prodid.
+
+    ``documents_path`` holds the current document lines and ``content_path`` the content
+    table they were built from. A product is affected when it links a content id whose
+    stored row the reload changed (text or media type). The merged document table is
+    written to ``<folder>/documents``; unaffected documents are carried over as written.
+    """
+    spark = catalog.spark
+    before = imp.read_content_table(spark, content_path)
+    after = reload_content(catalog, content_path, f"{folder}/content", f"{folder}/quarantine", root)
+    changed = materialize(imp.content_differences(before, after), f"{folder}/changed")
+    affected = (
+        catalog.content_links.join(changed, "contentguid", "left_semi")
+        .select("prodid").where(F.col("prodid").isNotNull()).distinct()
+    )
+    rebuilt = documents_for_ids(catalog.replace(content_store=after), affected)
+    kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
+    out = f"{folder}/documents"
+    export_documents(kept.unionByName(rebuilt), out)
+    return read_documents(spark, out)
+
+
+def refresh_changed_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The document table after a content reload, with only affected documents rebuilt."""
+    catalog = scan_catalog(spark, catalog_dir)
+    folder = run_dir(spark, "document-refresh")
+    content = _seed_content_table(catalog, folder)
+    start = catalog.replace(content_store=imp.read_content_table(spark, content))
+    build_documents_to(start, f"{folder}/documents-before")
+    return refresh_documents(catalog, f"{folder}/documents-before", content, f"{folder}/refresh")
+
+
+# ---------------------------------------------------------------- catalog quality
+
+
+def catalog_dangling_references(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Ids that reference nothing, per source column, with the rows holding them."""
+    return quality.dangling_references(scan_catalog(spark, catalog_dir))
+
+
+def shared_content_usage(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Content ids shared by several products: distinct products and link rows."""
+    return quality.shared_content_usage(scan_catalog(spark, catalog_dir).content_links)
+
+
+def unlinked_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Stored snippets that no product links to."""
+    c = scan_catalog(spark, catalog_dir)
+    return quality.unlinked_content(c.content_store, c.content_links)
+
+
+# ---------------------------------------------------------------- JSON fragments
+
+
+def json_members(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every top-level member of the events' JSON object fragments."""
+    return fragments.json_members(scan_catalog(spark, catalog_dir).events)
+
+
+def merge_json_fragments(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Each user's JSON fragments merged into one object; non-objects quarantined."""
+    events = scan_catalog(spark, catalog_dir).events
+    fragments.fragment_rejects(events).write.parquet(run_dir(spark, "fragment-rejects"))
+    return fragments.merge_json_fragments(events)
