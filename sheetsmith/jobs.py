@@ -288,7 +288,7 @@ def changed_content_products(spark: SparkSession, catalog_dir: str, root: str =
     return imp.changed_content_products(changed, c.content_links)
 
 
-def _seed_content_table(catalog: Catalog, folder: str) -> str:
+def seed_content_table(catalog: Catalog, folder: str) -> str:
     """A content table folder initialised with the catalog's stored snippets."""
     path = f"{folder}/content"
     imp.write_content_table(catalog.content_store, path)
@@ -336,7 +336,7 @@ def import_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The content table after appending the new valid snippet files."""
     catalog = scan_catalog(spark, catalog_dir)
     folder = run_dir(spark, "content-import")
-    table = _seed_content_table(catalog, folder)
+    table = seed_content_table(catalog, folder)
     return import_content(catalog, table, f"{folder}/quarantine")
 
 
@@ -344,7 +344,7 @@ def import_digital_content_strict(spark: SparkSession, catalog_dir: str) -> Data
     """The content table after a strict import: unchanged when any listed file is rejected."""
     catalog = scan_catalog(spark, catalog_dir)
     folder = run_dir(spark, "content-import-strict")
-    table = _seed_content_table(catalog, folder)
+    table = seed_content_table(catalog, folder)
     try:
         return import_content(catalog, table, f"{folder}/quarantine", strict=True)
     except imp.ImportRejected:
@@ -355,7 +355,7 @@ def reload_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The content table after upserting every valid snippet file."""
     catalog = scan_catalog(spark, catalog_dir)
     folder = run_dir(spark, "content-reload")
-    table = _seed_content_table(catalog, folder)
+    table = seed_content_table(catalog, folder)
     return reload_content(catalog, table, f"{folder}/reloaded", f"{folder}/quarantine")
 
 
@@ -387,7 +387,7 @@ def refresh_changed_documents(spark: SparkSession, catalog_dir: str) -> DataFram
     """The document table after a content reload, with only affected documents rebuilt."""
     catalog = scan_catalog(spark, catalog_dir)
     folder = run_dir(spark, "document-refresh")
-    content = _seed_content_table(catalog, folder)
+    content = seed_content_table(catalog, folder)
     start = catalog.replace(content_store=imp.read_content_table(spark, content))
     build_documents_to(start, f"{folder}/documents-before")
     return refresh_documents(catalog, f"{folder}/documents-before", content, f"{folder}/refresh")

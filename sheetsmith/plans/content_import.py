@@ -49,12 +49,13 @@ def normalised_text(content: Column) -> Column:
     return F.regexp_replace(text, r"^<\?xml[ \t\r\n][^>]*\?>[ \t\r\n]*", "")
 
 
-def check_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
+def check_manifest(manifest: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """Each manifest row with its first failing reason (NULL when valid) and its text.
 
     Columns: contentguid, mediatypeid, path, reason, content (text, valid rows only).
+    With ``how="inner"`` only manifest rows whose file is among ``files`` are checked.
     """
-    ingested = ingest_files(manifest, files)
+    ingested = ingest_files(manifest, files, how)
     file_check = xml_file_status(F.col("content"))
     key_ok = F.col("contentguid").isNotNull() & (F.length("contentguid") <= KEY_LENGTH)
     with_check = ingested.withColumn("check", file_check)

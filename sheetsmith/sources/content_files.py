@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetsmith.functions.xmltext import EMPTY, xml_file_status
+from sheetsmith.functions.xmltext import xml_file_status
 
 # Default download root of the content connector.
 CONNECTOR_ROOT = "file:/srv/connector/digitalcontent"
@@ -76,14 +76,15 @@ def watch_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> Da
     )
 
 
-def ingest_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
+def ingest_files(manifest: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """Attach each manifest row to the file at exactly its path.
 
     status is 'found' for a non-empty file, 'empty' for a zero-byte one and 'missing'
-    when there is none; every manifest row appears once.
+    when there is none; every manifest row appears once. With ``how="inner"`` only rows
+    whose file is present are returned (files arriving in a stream).
     """
     listing = files.select(*FILE_COLUMNS)
-    joined = manifest.join(listing, "path", "left")
+    joined = manifest.join(listing, "path", how)
     status = (
         F.when(F.col("length").isNull(), F.lit("missing"))
         .when(F.col("length") == 0, F.lit("empty"))
@@ -104,7 +105,3 @@ def stray_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Files that no manifest row expects (partial downloads, wrong names or folders)."""
     expected = manifest.select("path").where(F.col("path").isNotNull())
     return files.join(expected, "path", "left_anti").select("path", "modification_time", "length")
-
-
-def file_is_empty(status: Column) -> Column:
-    return status == EMPTY
