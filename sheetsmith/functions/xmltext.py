@@ -54,9 +54,9 @@ def text_runs(data: bytes | str | None, paths: Sequence[tuple[str, ...]]) -> lis
     buf: list[str] = []
 
     def flush(*_: object) -> None:
-        if buf:
-            text = "".join(buf)
-            buf.clear()
+        text = "".join(buf)
+        buf.clear()
+        if text:
             for i in wanted.get(tuple(stack), ()):
                 out[i].append(text)
 
