@@ -104,11 +104,18 @@ def file_status(data: bytes | None) -> str:
     return OK if is_well_formed(data) else MALFORMED
 
 
+# The parsing UDFs are deterministic, but are declared otherwise so that the optimizer
+# never copies a call into a pushed-down filter: each file or snippet is parsed once.
+
+
 @F.pandas_udf(T.StringType())
-def _file_status_udf(content: pd.Series) -> pd.Series:
+def _file_status(content: pd.Series) -> pd.Series:
     return content.map(file_status, na_action=None)
 
 
+_file_status_udf = _file_status.asNondeterministic()
+
+
 def xml_file_status(content: Column) -> Column:
     """Column: the check result of each file's bytes (see :func:`file_status`)."""
     return _file_status_udf(content)
@@ -122,7 +129,7 @@ def _lines_udf(paths: Sequence[str]):
         def one(content: pd.Series) -> pd.Series:
             return content.map(lambda c: None if (r := text_runs(c, steps)) is None else r[0])
 
-        return one
+        return one.asNondeterministic()
     schema = T.StructType(
         [T.StructField(f"p{i}", T.ArrayType(T.StringType())) for i in range(len(steps))]
     )
@@ -134,7 +141,7 @@ def _lines_udf(paths: Sequence[str]):
             {f"p{i}": [None if r is None else r[i] for r in runs] for i in range(len(steps))}
         )
 
-    return many
+    return many.asNondeterministic()
 
 
 def xml_lines(content: Column, path: str) -> Column:

@@ -85,14 +85,19 @@ def max_width_per_image(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return img.max_width_per_image(product_image_renditions(spark, catalog_dir))
 
 
+def _written_renditions(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Renditions computed once and written, for jobs that read them several times."""
+    return docs.image_renditions(scan_catalog(spark, catalog_dir), run_dir(spark, "renditions"))
+
+
 def widest_renditions(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Renditions at their image's largest width, ties included."""
-    return img.widest_renditions(product_image_renditions(spark, catalog_dir))
+    return img.widest_renditions(_written_renditions(spark, catalog_dir))
 
 
 def image_thumbnails(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Widest renditions paired with their 200 and 75 pixel renditions."""
-    return img.image_thumbnails(product_image_renditions(spark, catalog_dir))
+    return img.image_thumbnails(_written_renditions(spark, catalog_dir))
 
 
 def image_gallery(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -34,30 +34,24 @@ def resolve_attributes(content_meta: DataFrame, meta_values: DataFrame, attrs) -
 def pivot_image_attributes(content_meta: DataFrame, meta_values: DataFrame) -> DataFrame:
     """One wide row per rendition and combination of its width, height, weight and image id.
 
-    The attribute rows are resolved and parsed first (values that are not integer texts
-    drop out), then grouped once per rendition and expanded: a missing attribute yields no
-    row and repeated ones multiply, exactly as a four-way self-join would, but with one
-    scan and one shuffle. A group holds one rendition's attribute rows only.
+    Each attribute is resolved against the vocabulary and, for the three numbers, parsed
+    (values that are not integer texts drop out); the four are then inner-joined on the
+    rendition id. So a missing attribute yields no row and repeated ones multiply, and no
+    rendition's rows are ever gathered into one array. The vocabulary join is broadcast
+    while the vocabulary is small; otherwise adaptive execution splits the partitions of
+    hot value ids (one value id may stand for a tenth of all rows).
     """
-    resolved = resolve_attributes(content_meta, meta_values, [*INTEGER_ATTRIBUTES, IMAGE_ID])
-    number = int_text("value")
-    aggregates = [
-        F.collect_list(F.when(F.col("metaatrid") == attr, number)).alias(name)
-        for attr, name in INTEGER_ATTRIBUTES.items()
-    ]
-    # NULL image id texts are kept (collect_list would skip them), so wrap in a struct.
-    aggregates.append(
-        F.collect_list(F.when(F.col("metaatrid") == IMAGE_ID, F.struct(F.col("value").alias("v"))))
-        .alias("imageids")
-    )
-    grouped = resolved.where(F.col("contentguid").isNotNull()).groupBy("contentguid").agg(*aggregates)
-    wide = (
-        grouped.select("contentguid", F.explode("width").alias("width"), "height", "weight", "imageids")
-        .select("contentguid", "width", F.explode("height").alias("height"), "weight", "imageids")
-        .select("contentguid", "width", "height", F.explode("weight").alias("weight"), "imageids")
-        .select("contentguid", "width", "height", "weight", F.explode("imageids").alias("i"))
-    )
-    return wide.select("contentguid", "width", "height", "weight", F.col("i.v").alias("imageid"))
+    def attribute(attr: int, name: str, numeric: bool) -> DataFrame:
+        rows = resolve_attributes(content_meta, meta_values, [attr])
+        value = int_text("value") if numeric else F.col("value")
+        out = rows.select("contentguid", value.alias(name))
+        return out.where(F.col(name).isNotNull()) if numeric else out
+
+    wide = attribute(WIDTH, "width", True)
+    for attr, name in list(INTEGER_ATTRIBUTES.items())[1:]:
+        wide = wide.join(attribute(attr, name, True), "contentguid", "inner")
+    wide = wide.join(attribute(IMAGE_ID, "imageid", False), "contentguid", "inner")
+    return wide.select("contentguid", "width", "height", "weight", "imageid")
 
 
 def image_attribute_rejects(content_meta: DataFrame, meta_values: DataFrame) -> DataFrame:

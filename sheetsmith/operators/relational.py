@@ -62,7 +62,10 @@ def groupwise_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     skew handling. Rows with a NULL key or value never match.
     """
     top = max_per_group(df, keys, col, "__max")
-    joined = df.join(top, list(keys), "inner").where(F.col(col) == F.col("__max"))
+    # ">=" equals "==" here (nothing exceeds its group's maximum), but unlike an equality
+    # it is not folded into the join keys, so the join stays on ``keys`` alone and reuses
+    # the partitioning of the aggregation.
+    joined = df.join(top, list(keys), "inner").where(F.col(col) >= F.col("__max"))
     return joined.select(*df.columns)
 
 

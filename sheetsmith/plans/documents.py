@@ -26,6 +26,7 @@ from sheetsmith.functions.columns import json_members_text, xml_escape
 from sheetsmith.operators import images as img
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
+from sheetsmith.session import materialize, run_dir
 from sheetsmith.sources.catalog import Catalog
 
 TABLE_COLUMNS = [
@@ -49,16 +50,26 @@ class Sections:
     extended: DataFrame
 
 
-def image_renditions(catalog: Catalog) -> DataFrame:
-    """Product image renditions of a catalog (pivot, listing and links joined)."""
+def image_renditions(catalog: Catalog, written_to: str | None = None) -> DataFrame:
+    """Product image renditions of a catalog (pivot, listing and links joined).
+
+    The thumbnail pairing reads the renditions four times (maximum, widest, 200 and 75
+    pixel sides). With ``written_to`` they are computed once and written there as
+    Parquet, and every branch reads that table instead of re-running the pivot and joins.
+    """
     renditions = img.pivot_image_attributes(catalog.content_meta, catalog.meta_values)
-    return img.product_image_renditions(catalog.digital_content, catalog.content_links, renditions)
+    linked = img.product_image_renditions(catalog.digital_content, catalog.content_links, renditions)
+    return linked if written_to is None else materialize(linked, written_to)
 
 
 def build_sections(catalog: Catalog, renditions: DataFrame | None = None) -> Sections:
-    """Plan every section of the document for all products of ``catalog``."""
+    """Plan every section of the document for all products of ``catalog``.
+
+    Without ``renditions``, they are written once under the shared folder (see
+    :func:`image_renditions`).
+    """
     if renditions is None:
-        renditions = image_renditions(catalog)
+        renditions = image_renditions(catalog, run_dir(catalog.spark, "renditions"))
     gallery = img.image_gallery(img.image_thumbnails(renditions))
     parsed = snip.snippet_sections(catalog.content_store)
     counts = snip.link_counts(catalog.content_links)
