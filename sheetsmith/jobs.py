@@ -430,3 +430,13 @@ def merge_json_fragments(spark: SparkSession, catalog_dir: str) -> DataFrame:
     events = scan_catalog(spark, catalog_dir).events
     fragments.fragment_rejects(events).write.parquet(run_dir(spark, "fragment-rejects"))
     return fragments.merge_json_fragments(events)
+
+
+def vocabulary_conflicts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Vocabulary ids that hold several texts and so multiply the lines using them."""
+    return quality.vocabulary_conflicts(scan_catalog(spark, catalog_dir))
+
+
+def repeated_catalog_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per listing and specification table: repeated rows and their extra copies."""
+    return quality.repeated_catalog_rows(scan_catalog(spark, catalog_dir))

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import asc, collect_sorted, desc, int_text
-from sheetsmith.operators.relational import filter_media, groupwise_max, max_per_group
+from sheetsmith.operators.relational import (
+    filter_media,
+    groupwise_max,
+    max_per_group,
+    pivot_attributes,
+)
 
 # Attribute ids of the image metadata, and the column each becomes.
 WIDTH, HEIGHT, WEIGHT, IMAGE_ID = 3, 4, 7, 8
@@ -34,24 +39,16 @@ def resolve_attributes(content_meta: DataFrame, meta_values: DataFrame, attrs) -
 def pivot_image_attributes(content_meta: DataFrame, meta_values: DataFrame) -> DataFrame:
     """One wide row per rendition and combination of its width, height, weight and image id.
 
-    Each attribute is resolved against the vocabulary and, for the three numbers, parsed
-    (values that are not integer texts drop out); the four are then inner-joined on the
-    rendition id. So a missing attribute yields no row and repeated ones multiply, and no
-    rendition's rows are ever gathered into one array. The vocabulary join is broadcast
-    while the vocabulary is small; otherwise adaptive execution splits the partitions of
-    hot value ids (one value id may stand for a tenth of all rows).
+    Width, height and weight are read as integers (other texts drop out) and the image id
+    is kept as text; a rendition missing any of the four yields no row. The vocabulary
+    join is broadcast while the vocabulary is small; otherwise adaptive execution splits
+    the partitions of hot value ids (one value id may stand for a tenth of all rows).
     """
-    def attribute(attr: int, name: str, numeric: bool) -> DataFrame:
-        rows = resolve_attributes(content_meta, meta_values, [attr])
-        value = int_text("value") if numeric else F.col("value")
-        out = rows.select("contentguid", value.alias(name))
-        return out.where(F.col(name).isNotNull()) if numeric else out
-
-    wide = attribute(WIDTH, "width", True)
-    for attr, name in list(INTEGER_ATTRIBUTES.items())[1:]:
-        wide = wide.join(attribute(attr, name, True), "contentguid", "inner")
-    wide = wide.join(attribute(IMAGE_ID, "imageid", False), "contentguid", "inner")
-    return wide.select("contentguid", "width", "height", "weight", "imageid")
+    columns = {attr: (name, int_text) for attr, name in INTEGER_ATTRIBUTES.items()}
+    columns[IMAGE_ID] = ("imageid", None)
+    return pivot_attributes(
+        content_meta, meta_values, "contentguid", "metaatrid", "metavalueid", "metavaluename", columns
+    )
 
 
 def image_attribute_rejects(content_meta: DataFrame, meta_values: DataFrame) -> DataFrame:

@@ -62,3 +62,60 @@ def unlinked_content(content_store: DataFrame, content_links: DataFrame) -> Data
     """Stored snippets that no product links to."""
     linked = content_links.select("contentguid").where(F.col("contentguid").isNotNull()).distinct()
     return content_store.select("contentguid", "mediatypeid").join(linked, "contentguid", "left_anti")
+
+
+# Vocabularies checked for ids with several texts: (table, id column, text column).
+VOCABULARIES = [
+    ("meta_values", "metavalueid", "metavaluename"),
+    ("main_vocab", "id", "text"),
+    ("ext_vocab", "id", "text"),
+]
+
+# Tables whose repeated rows multiply document entries or report rows.
+ROW_TABLES = ["digital_content", "content_links", "content_meta", "main_specs", "ext_specs"]
+
+
+def vocabulary_conflicts(catalog: Catalog) -> DataFrame:
+    """Vocabulary ids holding more than one distinct text (NULL counted as a text).
+
+    Each such id multiplies every specification line or image attribute that uses it.
+    Columns: vocabulary, id, texts (distinct texts), rows (vocabulary rows of the id).
+    """
+    out = None
+    for table, id_col, text_col in VOCABULARIES:
+        per_text = (
+            catalog.table(table).where(F.col(id_col).isNotNull())
+            .groupBy(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        per_id = per_text.groupBy("id").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("rows"))
+        found = per_id.where(F.col("texts") >= 2).select(
+            F.lit(table).alias("vocabulary"), "id", "texts", "rows"
+        )
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def repeated_catalog_rows(catalog: Catalog) -> DataFrame:
+    """Per table: rows, distinct rows, rows present more than once and their extra copies.
+
+    Columns: table, rows, distinct_rows, repeated_rows (distinct rows with copies),
+    extra_copies (rows beyond the first copy). NULLs compare equal here.
+    """
+    out = None
+    for table in ROW_TABLES:
+        df = catalog.table(table)
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        summary = copies.agg(
+            F.sum("n").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count(F.when(F.col("n") > 1, 1)).alias("repeated_rows"),
+            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).alias("extra_copies"),
+        )
+        found = summary.select(
+            F.lit(table).alias("table"),
+            F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+            "distinct_rows", "repeated_rows", F.col("extra_copies").cast("long").alias("extra_copies"),
+        )
+        out = found if out is None else out.unionByName(found)
+    return out

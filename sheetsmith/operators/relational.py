@@ -7,7 +7,7 @@ sizes and splits skewed join partitions (shared content, common vocabulary entri
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +77,50 @@ def collect_records(
     return df.groupBy(*keys).agg(collect_sorted(order, value).alias(alias))
 
 
+def nest_groups(
+    df: DataFrame, keys: Sequence[str], head: str, item: Column,
+    item_order: Sequence[tuple[Column, bool]], items: str = "items", groups: str = "blocks",
+) -> DataFrame:
+    """Two levels of nesting: items per (keys, head), then ``{head, items}`` per keys.
+
+    The rows are hash-partitioned on ``keys`` once; both aggregations then run inside
+    those partitions (a partitioning on ``keys`` also clusters ``keys + head``), so the
+    second level costs no second shuffle. Heads are ordered ascending, NULL last.
+    """
+    by_head = (
+        df.repartition(*[F.col(k) for k in keys])
+        .groupBy(*keys, head)
+        .agg(collect_sorted(item_order, item).alias(items))
+    )
+    group = F.struct(F.col(head), F.col(items))
+    return by_head.groupBy(*keys).agg(collect_sorted([(F.col(head), False)], group).alias(groups))
+
+
+def pivot_attributes(
+    rows: DataFrame, vocab: DataFrame, entity: str, attribute: str, value_id: str,
+    vocab_text: str, columns: Mapping[int, tuple[str, Callable[[Column], Column] | None]],
+) -> DataFrame:
+    """Entity-attribute-value rows to one wide row per entity and value combination.
+
+    ``columns`` maps an attribute id to its output column and an optional parser (whose
+    NULL result drops the value). Each attribute's rows are resolved through the
+    vocabulary, then the attributes are inner-joined on the entity: a missing attribute
+    drops the entity, repeated attributes or vocabulary ids multiply it, and no entity's
+    rows are ever gathered into one array.
+    """
+    wide = None
+    for attr, (name, parse) in columns.items():
+        resolved = rows.where(F.col(attribute) == attr).join(vocab, value_id, "inner")
+        value = F.col(vocab_text) if parse is None else parse(F.col(vocab_text))
+        part = resolved.select(entity, value.alias(name))
+        if parse is not None:
+            part = part.where(F.col(name).isNotNull())
+        wide = part if wide is None else wide.join(part, entity, "inner")
+    if wide is None:
+        raise ValueError("pivot_attributes needs at least one attribute")
+    return wide.select(entity, *[name for name, _ in columns.values()])
+
+
 def first_row_per_key(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
     """One value per key: the smallest non-NULL ``col`` (NULL when all are NULL)."""
     return df.groupBy(*keys).agg(F.min(col).alias(alias))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import asc, collect_sorted
-from sheetsmith.operators.relational import decode_vocabulary, first_row_per_key
+from sheetsmith.operators.relational import decode_vocabulary, first_row_per_key, nest_groups
 
 
 def standard_description(std_descriptions: DataFrame) -> DataFrame:
@@ -47,15 +47,8 @@ def decoded_ext_specs(ext_specs: DataFrame, ext_vocab: DataFrame) -> DataFrame:
 def extended_specifications(decoded: DataFrame) -> DataFrame:
     """Each product's extended specifications as blocks grouped by section text.
 
-    The lines are hash-partitioned by product once; both the per-section and the
-    per-product aggregation then run inside those partitions without another shuffle
-    (a partitioning on ``prodid`` also clusters ``prodid, head``).
+    Grouping is by exact text, so two section ids reading the same form one block and a
+    NULL section text forms a block of its own; items are ordered by name, then text.
     """
     item = F.struct(F.col("name"), F.col("lines"))
-    by_head = (
-        decoded.repartition(F.col("prodid"))
-        .groupBy("prodid", "head")
-        .agg(collect_sorted([asc("name"), asc("lines")], item).alias("items"))
-    )
-    block = F.struct(F.col("head"), F.col("items"))
-    return by_head.groupBy("prodid").agg(collect_sorted([asc("head")], block).alias("blocks"))
+    return nest_groups(decoded, ["prodid"], "head", item, [asc("name"), asc("lines")])
