@@ -136,7 +136,7 @@ def xml_feature_pairs(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def _snippet_inputs(spark: SparkSession, catalog_dir: str):
     c = scan_catalog(spark, catalog_dir)
-    return snip.snippet_sections(c.content_store), snip.link_counts(c.content_links)
+    return c.content_store, snip.link_counts(c.content_links)
 
 
 def marketing_text(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -166,9 +166,9 @@ def feature_block(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def marketing_feature_block(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Marketing lines and feature items combined, as the document shows them."""
-    parsed, counts = _snippet_inputs(spark, catalog_dir)
+    store, counts = _snippet_inputs(spark, catalog_dir)
     return snip.marketing_feature_block(
-        snip.marketing_text(parsed, counts), snip.product_features(parsed, counts)
+        snip.marketing_text(store, counts), snip.product_features(store, counts)
     )
 
 

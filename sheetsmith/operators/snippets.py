@@ -27,8 +27,6 @@ KEY_SELLING_POINTS_NAME = "Key Selling Points"
 FEATURES_HEAD = "Product Features"
 MARKETING_NAME = "Marketing Description"
 
-ITEM_TYPE = "array<struct<name:string,lines:string>>"
-
 
 def linked_content(content_store: DataFrame, content_links: DataFrame) -> DataFrame:
     """Stored snippets attached to the products linking them, repeated links kept."""
@@ -67,14 +65,15 @@ def xml_feature_pairs(content_store: DataFrame) -> DataFrame:
     )
 
 
-def snippet_sections(content_store: DataFrame) -> DataFrame:
-    """Each stored document snippet parsed once into the arrays the document needs.
+def snippet_sections(content_store: DataFrame, media_types=SNIPPET_MEDIA_TYPES) -> DataFrame:
+    """Stored snippets of the given media types, each parsed once into document entries.
 
-    Columns: contentguid, mediatypeid, and ``entries``: the body text lines of a marketing
-    snippet, the list item lines of a selling-point or box snippet, or the {name, lines}
-    feature items of a features snippet (kept in ``items``). Empty results are NULL.
+    Columns: contentguid, mediatypeid, ``lines`` (the body text lines of a marketing
+    snippet, the list item lines of a selling-point or box snippet) and ``items`` (the
+    {name, lines} feature items of a features snippet); empty results are NULL. The media
+    type filter is applied before parsing and reaches the Parquet scan.
     """
-    snippets = content_store.where(F.col("mediatypeid").isin(list(SNIPPET_MEDIA_TYPES)))
+    snippets = content_store.where(F.col("mediatypeid").isin(list(media_types)))
     parsed = snippets.select(
         "contentguid", "mediatypeid",
         xml_line_sets(F.col("content"), [BODY_TEXT, LIST_ITEM_TEXT, FEATURE_NAME_TEXT]).alias("x"),
@@ -99,16 +98,16 @@ def link_counts(content_links: DataFrame) -> DataFrame:
 
 
 def _collect_entries(
-    sections: DataFrame, counts: DataFrame, mediatype: int, entries: str, alias: str
+    content_store: DataFrame, counts: DataFrame, mediatype: int, entries: str, alias: str
 ) -> DataFrame:
     """Per product: the entries of its linked snippets of one media type.
 
-    Ordered by content id, then position; a snippet linked n times repeats each entry n
-    times in place, which is that order with ties kept.
+    Only snippets of that type are parsed. Entries are ordered by content id, then
+    position; a snippet linked n times repeats each entry n times in place, which is that
+    order with ties kept.
     """
-    chosen = sections.where((F.col("mediatypeid") == mediatype) & F.col(entries).isNotNull()).select(
-        "contentguid", F.col(entries).alias("e")
-    )
+    sections = snippet_sections(content_store, [mediatype])
+    chosen = sections.where(F.col(entries).isNotNull()).select("contentguid", F.col(entries).alias("e"))
     joined = counts.join(chosen, "contentguid", "inner")
     repeated = F.flatten(F.transform(F.col("e"), lambda x: F.array_repeat(x, F.col("n"))))
     per_snippet = joined.select("prodid", "contentguid", repeated.alias("e"))
@@ -117,25 +116,25 @@ def _collect_entries(
     return collected.select("prodid", F.flatten(F.transform("s", lambda x: x["e"])).alias(alias))
 
 
-def marketing_text(sections: DataFrame, counts: DataFrame) -> DataFrame:
+def marketing_text(content_store: DataFrame, counts: DataFrame) -> DataFrame:
     """Each product's marketing text lines (body text of its marketing snippets)."""
-    return _collect_entries(sections, counts, MARKETING_TEXT, "lines", "lines")
+    return _collect_entries(content_store, counts, MARKETING_TEXT, "lines", "lines")
 
 
-def key_selling_points(sections: DataFrame, counts: DataFrame) -> DataFrame:
+def key_selling_points(content_store: DataFrame, counts: DataFrame) -> DataFrame:
     """Each product's key selling points, labelled as a named list."""
-    lines = _collect_entries(sections, counts, KEY_SELLING_POINTS, "lines", "lines")
+    lines = _collect_entries(content_store, counts, KEY_SELLING_POINTS, "lines", "lines")
     return lines.select("prodid", F.lit(KEY_SELLING_POINTS_NAME).alias("name"), "lines")
 
 
-def box_contents(sections: DataFrame, counts: DataFrame) -> DataFrame:
+def box_contents(content_store: DataFrame, counts: DataFrame) -> DataFrame:
     """Each product's what's-in-the-box lines, all languages and repeats kept."""
-    return _collect_entries(sections, counts, BOX_CONTENTS, "lines", "lines")
+    return _collect_entries(content_store, counts, BOX_CONTENTS, "lines", "lines")
 
 
-def product_features(sections: DataFrame, counts: DataFrame) -> DataFrame:
+def product_features(content_store: DataFrame, counts: DataFrame) -> DataFrame:
     """Each product's own feature items {name, lines}."""
-    return _collect_entries(sections, counts, PRODUCT_FEATURES, "items", "items")
+    return _collect_entries(content_store, counts, PRODUCT_FEATURES, "items", "items")
 
 
 def feature_block(features: DataFrame) -> DataFrame:

@@ -71,15 +71,15 @@ def build_sections(catalog: Catalog, renditions: DataFrame | None = None) -> Sec
     if renditions is None:
         renditions = image_renditions(catalog, run_dir(catalog.spark, "renditions"))
     gallery = img.image_gallery(img.image_thumbnails(renditions))
-    parsed = snip.snippet_sections(catalog.content_store)
+    store = catalog.content_store
     counts = snip.link_counts(catalog.content_links)
     return Sections(
         renditions=renditions,
         gallery=gallery,
-        marketing=snip.marketing_text(parsed, counts),
-        selling_points=snip.key_selling_points(parsed, counts),
-        box=snip.box_contents(parsed, counts),
-        features=snip.product_features(parsed, counts),
+        marketing=snip.marketing_text(store, counts),
+        selling_points=snip.key_selling_points(store, counts),
+        box=snip.box_contents(store, counts),
+        features=snip.product_features(store, counts),
         description=specs.standard_description(catalog.std_descriptions),
         main=specs.main_specifications(specs.decoded_main_specs(catalog.main_specs, catalog.main_vocab)),
         extended=specs.extended_specifications(

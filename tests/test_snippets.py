@@ -84,7 +84,7 @@ def test_lines_decode_entities_cdata_and_keep_repeats(spark):
         ("D", 10, "<body><ul><li>cut"),
     ])
     links = _links(spark, [("P1", "B"), ("P1", "A"), ("P1", "A"), ("P1", "C"), ("P1", "D"), ("P2", "C")])
-    out = snip.box_contents(snip.snippet_sections(store), snip.link_counts(links)).collect()
+    out = snip.box_contents(store, snip.link_counts(links)).collect()
     assert [(r.prodid, r.lines) for r in out] == [
         ("P1", ["Lamp & cable", "Lamp & cable", "p<q>r", "p<q>r", " ", " ", "Lámpara"])
     ]
@@ -97,7 +97,7 @@ def test_features_pair_by_position_and_stay_per_product(spark):
     ])
     links = _links(spark, [("P1", "F1"), ("P2", "F2")])
     out = {r.prodid: [i.asDict() for i in r.items]
-           for r in snip.product_features(snip.snippet_sections(store), snip.link_counts(links)).collect()}
+           for r in snip.product_features(store, snip.link_counts(links)).collect()}
     assert out == {
         "P1": [{"name": "Dimmer", "lines": "Five levels"}, {"name": None, "lines": "No name"}],
         "P2": [{"name": "Quiet", "lines": "Low noise"}],
@@ -110,8 +110,8 @@ def test_marketing_feature_block_has_either_side(spark):
         ("F", 14, "<body><ul><li><strong>a</strong>b</li></ul></body>"),
     ])
     links = _links(spark, [("P1", "M"), ("P2", "F")])
-    parsed, counts = snip.snippet_sections(store), snip.link_counts(links)
-    block = snip.marketing_feature_block(snip.marketing_text(parsed, counts), snip.product_features(parsed, counts))
+    counts = snip.link_counts(links)
+    block = snip.marketing_feature_block(snip.marketing_text(store, counts), snip.product_features(store, counts))
     out = {r.prodid: r.asDict(recursive=True) for r in block.collect()}
     assert out["P1"]["mktdesc"] == {"name": "Marketing Description", "lines": ["Small.", "Bright."]}
     assert out["P1"]["features"] == {"head": "Product Features", "items": None}
