@@ -310,13 +310,16 @@ def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
     import before anything is written.
     """
     spark = catalog.spark
-    checked = materialize(_checked(catalog, root), f"{quarantine_path}/_checked")
     current = imp.read_content_table(spark, table_path)
-    rejects = imp.import_rejects(checked, current)
     if strict:
-        failing = rejects.where(F.col("reason") != imp.DUPLICATE).count()
+        # Decide before anything is written, so a failed strict import leaves no trace.
+        failing = imp.import_rejects(_checked(catalog, root), current).where(
+            F.col("reason") != imp.DUPLICATE
+        ).count()
         if failing:
             raise imp.ImportRejected(failing)
+    checked = materialize(_checked(catalog, root), f"{quarantine_path}/_checked")
+    rejects = imp.import_rejects(checked, current)
     imp.write_rejects(rejects, f"{quarantine_path}/rejects")
     imp.append_content(spark, checked, table_path)
     return imp.read_content_table(spark, table_path)

@@ -189,3 +189,13 @@ def test_all_twelve_keys_for_a_complete_product(spark):
     assert d["ccs-in-the-box"] == [["lines", ["Lamp", "Cable"]]]
     assert d["ccs-standard-desc"] == "Desk lamp"
     assert d["ccs-ext-spec"] == [["blocks", [[["head", "General"], ["items", [[["name", "Colour"], ["lines", "Grey"]]]]]]]]
+
+
+def test_documents_do_not_depend_on_partitioning(spark, built):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = {r.prodid: r.document for r in jobs.build_product_documents(spark, data_dir("sf0.01")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert again == built

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from xml.dom import minidom
 
@@ -159,6 +160,7 @@ def test_strict_import_loads_when_all_files_are_valid(spark):
     with pytest.raises(imp.ImportRejected):
         jobs.import_content(bad, table, f"{folder}/q", strict=True)
     assert [r.contentguid for r in imp.read_content_table(spark, table).collect()] == ["OLD"]
+    assert not os.path.exists(f"{folder}/q".removeprefix("file:"))
 
 
 def test_rerun_of_an_import_adds_nothing(spark):
