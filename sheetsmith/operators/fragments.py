@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import json_string
+from sheetsmith.operators.relational import union_fragments
 
 # Strict JSON: no single-quoted strings, no NaN or Infinity literals.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -41,22 +42,30 @@ def fragment_rejects(events: DataFrame, key: str = "user_id", fragment: str = "p
     return events.where(bad).select(key, "event_id", fragment)
 
 
-def merge_json_fragments(events: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
+def merge_json_fragments(
+    *tables: DataFrame, key: str = "user_id", fragment: str = "props"
+) -> DataFrame:
     """Merge each key's object fragments into one object, members in order, repeats kept.
 
-    Fragments are ordered by event id, ties by fragment text, and each fragment's members
-    by position. A key whose fragments hold no members gets NULL. The merge concatenates
-    member texts with ``listagg ... WITHIN GROUP``, so no intermediate object is re-parsed.
+    ``tables`` hold (key, event_id, fragment) rows; fragments of an earlier table come
+    first, then they are ordered by event id, ties by fragment text, and each fragment's
+    members by position. A key whose fragments hold no members gets NULL. The merge
+    concatenates member texts with ``listagg ... WITHIN GROUP``, so no intermediate object
+    is re-parsed.
     """
-    parsed = events.select(key, "event_id", fragment, parse_object(F.col(fragment)).alias("m"))
+    fragments = union_fragments(*[t.select(key, "event_id", fragment) for t in tables])
+    parsed = fragments.select(
+        key, "ordinal", "event_id", fragment, parse_object(F.col(fragment)).alias("m")
+    )
     members = parsed.select(
-        key, "event_id", fragment, F.posexplode_outer("m").alias("pos", "name", "v")
+        key, "ordinal", "event_id", fragment, F.posexplode_outer("m").alias("pos", "name", "v")
     )
     member = F.concat(
         json_string(F.col("name")), F.lit(":"), F.coalesce(F.to_json(F.col("v")), F.lit("null"))
     )
-    texts = members.select(key, "event_id", fragment, "pos", member.alias("member"))
+    texts = members.select(key, "ordinal", "event_id", fragment, "pos", member.alias("member"))
+    order = f"ordinal, event_id, {fragment}, pos"
     merged = texts.groupBy(key).agg(
-        F.expr(f"listagg(member, ',') WITHIN GROUP (ORDER BY event_id, {fragment}, pos)").alias("body")
+        F.expr(f"listagg(member, ',') WITHIN GROUP (ORDER BY {order})").alias("body")
     )
     return merged.select(key, F.concat(F.lit("{"), F.col("body"), F.lit("}")).alias("merged"))

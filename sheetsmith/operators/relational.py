@@ -16,10 +16,10 @@ from sheetsmith.functions.columns import collect_sorted
 
 
 def select_products(df: DataFrame, ids: DataFrame | Iterable[str], column: str = "prodid") -> DataFrame:
-    """Restrict ``df`` to the requested products.
+    """Restrict ``df`` to the requested keys (product ids by default).
 
-    A DataFrame of ids becomes a semi join (broadcast by adaptive execution when small);
-    a literal list becomes an ``IN`` filter that reaches the Parquet scan.
+    A DataFrame of ids (first column) becomes a semi join, broadcast by adaptive execution
+    when small; a literal list becomes an ``IN`` filter that reaches the Parquet scan.
     """
     if isinstance(ids, DataFrame):
         wanted = ids.select(F.col(ids.columns[0]).alias(column)).distinct()

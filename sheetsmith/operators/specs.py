@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetsmith.functions.columns import asc, collect_sorted
-from sheetsmith.operators.relational import decode_vocabulary, first_row_per_key, nest_groups
+from sheetsmith.functions.columns import asc
+from sheetsmith.operators.relational import (
+    collect_records,
+    decode_vocabulary,
+    first_row_per_key,
+    nest_groups,
+)
 
 
 def standard_description(std_descriptions: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def main_specifications(decoded: DataFrame) -> DataFrame:
     """Each product's main specification items in display order (NULL orders last)."""
     item = F.struct(F.col("name"), F.col("lines"))
     order = [asc("displayorder"), asc("name"), asc("lines")]
-    return decoded.groupBy("prodid").agg(collect_sorted(order, item).alias("items"))
+    return collect_records(decoded, ["prodid"], order, item, "items")
 
 
 def decoded_ext_specs(ext_specs: DataFrame, ext_vocab: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetsmith.operators.relational import select_products
+
 # Column layout of every catalog table, as DDL strings.
 SCHEMAS: dict[str, str] = {
     # One row per content item of the listing: snippet, document or image rendition.
@@ -82,17 +84,17 @@ class Catalog:
         with the content ids those products link to, so that only the snippets and image
         renditions of the requested products are parsed, pivoted and joined.
         """
-        wanted = ids.select("prodid").where(F.col("prodid").isNotNull()).distinct()
-        links = self.table("content_links").join(wanted, "prodid", "left_semi")
-        linked = links.select("contentguid").where(F.col("contentguid").isNotNull()).distinct()
+        wanted = ids.select("prodid").where(F.col("prodid").isNotNull())
+        links = select_products(self.table("content_links"), wanted)
+        linked = links.select("contentguid").where(F.col("contentguid").isNotNull())
         restricted = {
             "content_links": links,
-            "std_descriptions": self.table("std_descriptions").join(wanted, "prodid", "left_semi"),
-            "main_specs": self.table("main_specs").join(wanted, "prodid", "left_semi"),
-            "ext_specs": self.table("ext_specs").join(wanted, "prodid", "left_semi"),
-            "digital_content": self.table("digital_content").join(linked, "contentguid", "left_semi"),
-            "content_meta": self.table("content_meta").join(linked, "contentguid", "left_semi"),
-            "content_store": self.table("content_store").join(linked, "contentguid", "left_semi"),
+            "std_descriptions": select_products(self.table("std_descriptions"), wanted),
+            "main_specs": select_products(self.table("main_specs"), wanted),
+            "ext_specs": select_products(self.table("ext_specs"), wanted),
+            "digital_content": select_products(self.table("digital_content"), linked, "contentguid"),
+            "content_meta": select_products(self.table("content_meta"), linked, "contentguid"),
+            "content_store": select_products(self.table("content_store"), linked, "contentguid"),
         }
         return self.replace(**restricted)
 

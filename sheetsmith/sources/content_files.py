@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.xmltext import xml_file_status
+from sheetsmith.operators.relational import distinct_content, filter_media
 
 # Default download root of the content connector.
 CONNECTOR_ROOT = "file:/srv/connector/digitalcontent"
@@ -46,9 +47,9 @@ def import_manifest(
     digital_content: DataFrame, root: str = CONNECTOR_ROOT, folders: Mapping[int, str] = MEDIA_FOLDERS
 ) -> DataFrame:
     """The distinct snippet files to import: (contentguid, mediatypeid, path)."""
-    listed = digital_content.where(F.col("mediatypeid").isin(list(folders))).select(
-        "contentguid", "mediatypeid"
-    ).distinct()
+    listed = distinct_content(
+        filter_media(digital_content, list(folders)), ["contentguid", "mediatypeid"]
+    )
     return listed.withColumn(
         "path", content_path(F.col("contentguid"), F.col("mediatypeid"), root, folders)
     )
