@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import json_string
-from sheetsmith.operators.relational import union_fragments
+from sheetsmith.operators.relational import spread, union_fragments
 
 # Strict JSON: no single-quoted strings, no NaN or Infinity literals.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -28,7 +28,7 @@ def json_members(events: DataFrame, key: str = "user_id", fragment: str = "props
 
     Columns: event_id, the key, pos (1-based), name and value (the member's JSON text).
     """
-    parsed = events.select("event_id", key, parse_object(F.col(fragment)).alias("m"))
+    parsed = spread(events, "event_id").select("event_id", key, parse_object(F.col(fragment)).alias("m"))
     members = parsed.select("event_id", key, F.posexplode("m").alias("pos", "name", "v"))
     return members.select(
         "event_id", key, (F.col("pos") + 1).cast("int").alias("pos"), "name",
@@ -53,7 +53,7 @@ def merge_json_fragments(
     concatenates member texts with ``listagg ... WITHIN GROUP``, so no intermediate object
     is re-parsed.
     """
-    fragments = union_fragments(*[t.select(key, "event_id", fragment) for t in tables])
+    fragments = union_fragments(*[spread(t, "event_id").select(key, "event_id", fragment) for t in tables])
     parsed = fragments.select(
         key, "ordinal", "event_id", fragment, parse_object(F.col(fragment)).alias("m")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import asc, collect_sorted
+from sheetsmith.operators.relational import spread
 from sheetsmith.functions.xmltext import (
     BODY_TEXT,
     FEATURE_NAME_TEXT,
@@ -38,7 +39,8 @@ def linked_content(content_store: DataFrame, content_links: DataFrame) -> DataFr
 
 def xml_text_lines(content_store: DataFrame, path: str = LIST_ITEM_TEXT) -> DataFrame:
     """Every line of ``path`` in every stored snippet, with its 1-based position."""
-    lines = content_store.select("contentguid", xml_lines(F.col("content"), path).alias("lines"))
+    store = spread(content_store, "contentguid")
+    lines = store.select("contentguid", xml_lines(F.col("content"), path).alias("lines"))
     return lines.select("contentguid", F.posexplode("lines").alias("pos", "line")).select(
         "contentguid", (F.col("pos") + 1).cast("int").alias("pos"), "line"
     )
@@ -54,7 +56,8 @@ def _pairs(names: Column, texts: Column) -> Column:
 
 def xml_feature_pairs(content_store: DataFrame) -> DataFrame:
     """Feature names paired with feature texts by position in each features snippet."""
-    sets = content_store.where(F.col("mediatypeid") == PRODUCT_FEATURES).select(
+    features = spread(content_store.where(F.col("mediatypeid") == PRODUCT_FEATURES), "contentguid")
+    sets = features.select(
         "contentguid",
         xml_line_sets(F.col("content"), [FEATURE_NAME_TEXT, LIST_ITEM_TEXT]).alias("x"),
     )
@@ -73,7 +76,7 @@ def snippet_sections(content_store: DataFrame, media_types=SNIPPET_MEDIA_TYPES)
     {name, lines} feature items of a features snippet); empty results are NULL. The media
     type filter is applied before parsing and reaches the Parquet scan.
     """
-    snippets = content_store.where(F.col("mediatypeid").isin(list(media_types)))
+    snippets = spread(content_store.where(F.col("mediatypeid").isin(list(media_types))), "contentguid")
     parsed = snippets.select(
         "contentguid", "mediatypeid",
         xml_line_sets(F.col("content"), [BODY_TEXT, LIST_ITEM_TEXT, FEATURE_NAME_TEXT]).alias("x"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.xmltext import xml_file_status
-from sheetsmith.operators.relational import distinct_content, filter_media
+from sheetsmith.operators.relational import distinct_content, filter_media, spread
 
 # Default download root of the content connector.
 CONNECTOR_ROOT = "file:/srv/connector/digitalcontent"
@@ -99,7 +99,7 @@ def ingest_files(manifest: DataFrame, files: DataFrame, how: str = "left") -> Da
 
 def validate_files(files: DataFrame) -> DataFrame:
     """Classify every file: empty, encoding (not UTF-8), malformed (not one XML document), ok."""
-    return files.select("path", xml_file_status(F.col("content")).alias("status"))
+    return spread(files, "path").select("path", xml_file_status(F.col("content")).alias("status"))
 
 
 def stray_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
