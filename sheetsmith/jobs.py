@@ -182,9 +182,17 @@ def _document_table(catalog: Catalog, products: DataFrame | None = None) -> tupl
     return docs.document_table(products, sections), sections
 
 
-def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False) -> DataFrame:
-    """Build every product document of ``catalog`` and write them as JSON lines to ``out_dir``."""
+def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False,
+                       table_dir: str | None = None) -> DataFrame:
+    """Build every product document of ``catalog`` and write them as JSON lines to ``out_dir``.
+
+    With ``table_dir`` the typed document table is written there first and the documents
+    are rendered from it, so a later refresh can rebuild only the columns that change.
+    """
     table, _ = _document_table(catalog)
+    if table_dir is not None:
+        write_table(table, table_dir)
+        table = catalog.spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_dir)
     if escape:
         table = docs.escape_snippet_text(table)
     export_documents(docs.render_documents(table), out_dir)
@@ -367,27 +375,35 @@ def reload_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return reload_content(catalog, table, f"{folder}/reloaded", f"{folder}/quarantine")
 
 
-def refresh_documents(catalog: Catalog, documents_path: str, content_path: str, folder: str,
-                      root: str = CONNECTOR_ROOT) -> DataFrame:
+def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, content_path: str,
+                      folder: str, root: str = CONNECTOR_ROOT) -> DataFrame:
     """Reload the content table, rebuild only affected documents, merge them by prodid.
 
-    ``documents_path`` holds the current document lines and ``content_path`` the content
-    table they were built from. A product is affected when it links a content id whose
-    stored row the reload changed (text or media type). The merged document table is
-    written to ``<folder>/documents``; unaffected documents are carried over as written.
+    ``documents_path`` holds the current document lines, ``table_path`` the typed document
+    table they were rendered from and ``content_path`` the content table they were built
+    from. A product is affected when it links a content id whose row the reload changed
+    (text or media type). For those products only the snippet columns are rebuilt; the
+    merged typed table and document lines are written to ``<folder>/table`` and
+    ``<folder>/documents``, and unaffected documents are carried over as written.
     """
     spark = catalog.spark
     before = imp.read_content_table(spark, content_path)
     after = reload_content(catalog, content_path, f"{folder}/content", f"{folder}/quarantine", root)
     changed = materialize(imp.content_differences(before, after), f"{folder}/changed")
-    affected = (
+    affected = materialize(
         catalog.content_links.join(changed, "contentguid", "left_semi")
-        .select("prodid").where(F.col("prodid").isNotNull()).distinct()
+        .select("prodid").where(F.col("prodid").isNotNull()).distinct(),
+        f"{folder}/affected",
     )
-    rebuilt = documents_for_ids(catalog.replace(content_store=after), affected)
+    stored = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_path)
+    rebuilt = docs.refresh_snippet_columns(stored, catalog.replace(content_store=after), affected)
+    table_out = f"{folder}/table"
+    write_table(stored.join(affected, "prodid", "left_anti").unionByName(rebuilt), table_out)
+    merged_table = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_out)
+    rendered = docs.render_documents(merged_table.join(affected, "prodid", "left_semi"))
     kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
     out = f"{folder}/documents"
-    export_documents(kept.unionByName(rebuilt), out)
+    export_documents(kept.unionByName(rendered), out)
     return read_documents(spark, out)
 
 
@@ -397,8 +413,10 @@ def refresh_changed_documents(spark: SparkSession, catalog_dir: str) -> DataFram
     folder = run_dir(spark, "document-refresh")
     content = seed_content_table(catalog, folder)
     start = catalog.replace(content_store=imp.read_content_table(spark, content))
-    build_documents_to(start, f"{folder}/documents-before")
-    return refresh_documents(catalog, f"{folder}/documents-before", content, f"{folder}/refresh")
+    build_documents_to(start, f"{folder}/documents-before", table_dir=f"{folder}/table-before")
+    return refresh_documents(
+        catalog, f"{folder}/documents-before", f"{folder}/table-before", content, f"{folder}/refresh"
+    )
 
 
 # ---------------------------------------------------------------- catalog quality

@@ -125,6 +125,33 @@ def document_table(products: DataFrame, sections: Sections) -> DataFrame:
     )
 
 
+SNIPPET_COLUMNS = ["mkt_lines", "box_lines", "features"]
+
+
+def snippet_columns(catalog: Catalog) -> list[DataFrame]:
+    """The document columns that depend on the content table, keyed by prodid."""
+    store, counts = catalog.content_store, snip.link_counts(catalog.content_links)
+    return [
+        snip.marketing_text(store, counts).select("prodid", F.col("lines").alias("mkt_lines")),
+        snip.box_contents(store, counts).select("prodid", F.col("lines").alias("box_lines")),
+        snip.product_features(store, counts).select("prodid", F.col("items").alias("features")),
+    ]
+
+
+def refresh_snippet_columns(table: DataFrame, catalog: Catalog, products: DataFrame) -> DataFrame:
+    """Rows of ``table`` for ``products`` with their snippet columns rebuilt from ``catalog``.
+
+    Images, descriptions and specifications do not depend on the content table, so they
+    are taken from the stored rows; only marketing lines, box lines and features are
+    recomputed, from the snippets the requested products link to.
+    """
+    restricted = catalog.for_products(products)
+    rows = table.join(products.select("prodid"), "prodid", "left_semi").drop(*SNIPPET_COLUMNS)
+    for part in snippet_columns(restricted):
+        rows = rows.join(part, "prodid", "left")
+    return rows.select(*TABLE_COLUMNS)
+
+
 def escape_snippet_text(table: DataFrame) -> DataFrame:
     """The document table with snippet lines re-escaped as XML text (``&amp;`` etc.)."""
     def esc_lines(c: str) -> Column:
