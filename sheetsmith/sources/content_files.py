@@ -55,26 +55,36 @@ def import_manifest(
     )
 
 
+# The columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def _as_listing(files: DataFrame) -> DataFrame:
+    return files.withColumnRenamed("modificationTime", "modification_time").select(*FILE_COLUMNS)
+
+
 def scan_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> DataFrame:
     """Scan the download folders as a file listing (whole files, read by the executors)."""
-    return (
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xml")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(*FILE_COLUMNS)
     )
+    return _as_listing(files)
 
 
 def watch_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> DataFrame:
-    """The download folders as a stream of arriving files."""
-    return (
+    """The download folders as a stream of arriving files (``*.xml`` only, so partial
+    downloads are picked up once renamed)."""
+    files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.xml")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(*FILE_COLUMNS)
     )
+    return _as_listing(files)
 
 
 def ingest_files(manifest: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
