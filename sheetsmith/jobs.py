@@ -461,3 +461,8 @@ def vocabulary_conflicts(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def repeated_catalog_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per listing and specification table: repeated rows and their extra copies."""
     return quality.repeated_catalog_rows(scan_catalog(spark, catalog_dir))
+
+
+def section_text_variants(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Extended vocabulary texts that differ only by case or surrounding spaces."""
+    return quality.section_text_variants(scan_catalog(spark, catalog_dir).ext_vocab)

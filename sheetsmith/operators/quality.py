@@ -119,3 +119,21 @@ def repeated_catalog_rows(catalog: Catalog) -> DataFrame:
         )
         out = found if out is None else out.unionByName(found)
     return out
+
+
+def section_text_variants(ext_vocab: DataFrame) -> DataFrame:
+    """Vocabulary texts that differ only by letter case or surrounding white space.
+
+    Extended specifications group blocks by exact section text, so 'General' and
+    'general ' become two blocks. One row per normalised text (lower case, trimmed) with
+    at least two distinct exact spellings: normalised, variants (distinct spellings, in
+    code point order) and ids (vocabulary ids carrying any of them).
+    """
+    texts = ext_vocab.where(F.col("text").isNotNull()).select(
+        "id", "text", F.lower(F.trim(F.col("text"))).alias("normalised")
+    )
+    grouped = texts.groupBy("normalised").agg(
+        F.sort_array(F.collect_set("text")).alias("variants"),
+        F.countDistinct("id").alias("ids"),
+    )
+    return grouped.where(F.size("variants") >= 2).select("normalised", "variants", "ids")
