@@ -175,7 +175,10 @@ def marketing_feature_block(spark: SparkSession, catalog_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- documents
 
 
-def _document_table(catalog: Catalog, products: DataFrame | None = None) -> tuple[DataFrame, docs.Sections]:
+def catalog_document_table(
+    catalog: Catalog, products: DataFrame | None = None
+) -> tuple[DataFrame, docs.Sections]:
+    """The typed document table of ``catalog`` (all its products, or ``products``) and its sections."""
     sections = docs.build_sections(catalog)
     if products is None:
         products = docs.catalog_products(catalog)
@@ -189,7 +192,7 @@ def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False,
     With ``table_dir`` the typed document table is written there first and the documents
     are rendered from it, so a later refresh can rebuild only the columns that change.
     """
-    table, _ = _document_table(catalog)
+    table, _ = catalog_document_table(catalog)
     if table_dir is not None:
         write_table(table, table_dir)
         table = catalog.spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_dir)
@@ -219,7 +222,7 @@ def documents_for_ids(catalog: Catalog, ids: DataFrame) -> DataFrame:
     """
     wanted = ids.select("prodid").where(F.col("prodid").isNotNull()).distinct()
     restricted = catalog.for_products(wanted)
-    table, _ = _document_table(restricted, products=wanted)
+    table, _ = catalog_document_table(restricted, products=wanted)
     return docs.render_documents(table)
 
 
@@ -241,7 +244,7 @@ DOCUMENT_TABLE_SCHEMA = (
 
 def product_document_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every product document as typed nested columns, written as Parquet."""
-    table, _ = _document_table(scan_catalog(spark, catalog_dir))
+    table, _ = catalog_document_table(scan_catalog(spark, catalog_dir))
     out = run_dir(spark, "document-table")
     write_table(table, out)
     return spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(out)
@@ -249,7 +252,7 @@ def product_document_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def document_section_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per product: entries in each section and whether a description exists."""
-    table, sections = _document_table(scan_catalog(spark, catalog_dir))
+    table, sections = catalog_document_table(scan_catalog(spark, catalog_dir))
     return docs.section_coverage(table, sections.selling_points)
 
 
@@ -312,10 +315,10 @@ def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
                    root: str = CONNECTOR_ROOT, strict: bool = False) -> DataFrame:
     """Append new valid snippet files to the content table at ``table_path``.
 
-    The checked manifest is written once (so the file reads and XML checks run once),
-    rejects are quarantined with their reason, and only content ids not yet in the table
-    are appended. With ``strict``, any rejected file (other than a duplicate) fails the
-    import before anything is written.
+    The checked manifest is written once (so the file reads and XML checks run once for
+    the load), rejects are quarantined with their reason, and only content ids not yet in
+    the table are appended. With ``strict``, the checks first run without writing, and any
+    rejected file (other than a duplicate) fails the import before anything is written.
     """
     spark = catalog.spark
     current = imp.read_content_table(spark, table_path)
@@ -337,14 +340,16 @@ def reload_content(catalog: Catalog, table_path: str, out_path: str, quarantine_
                    root: str = CONNECTOR_ROOT) -> DataFrame:
     """Upsert valid snippet files into the content table; write the result to ``out_path``.
 
-    Re-running with the same inputs rewrites the same table.
+    ``out_path`` must not exist yet: the merged table is a new version beside the current
+    one, which stays untouched. Re-running with the same inputs into a new folder gives
+    the same table.
     """
     spark = catalog.spark
     checked = materialize(_checked(catalog, root), f"{quarantine_path}/_checked")
     current = imp.read_content_table(spark, table_path)
     imp.write_rejects(checked.where(F.col("reason").isNotNull()).select(*imp.REJECT_COLUMNS),
                       f"{quarantine_path}/rejects")
-    imp.write_content_table(imp.reloaded_content(checked, current), out_path, mode="overwrite")
+    imp.write_content_table(imp.reloaded_content(checked, current), out_path)
     return imp.read_content_table(spark, out_path)
 
 

@@ -174,5 +174,9 @@ def append_content(spark: SparkSession, checked: DataFrame, table_path: str) ->
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Quarantine reject rows (overwriting an earlier attempt of the same run)."""
-    rejects.write.mode("overwrite").parquet(path)
+    """Add reject rows to the quarantine at ``path`` (an append-only log).
+
+    Nothing already there is removed; a replayed stream batch may add its rows again, so
+    readers take distinct rows.
+    """
+    rejects.write.mode("append").parquet(path)

@@ -4,7 +4,8 @@ Files are read as a stream (any order, any split into micro-batches, late files
 included: there is no watermark and no cut-off). Each micro-batch is joined with the
 static manifest, checked like a batch import, and handled in ``foreachBatch``:
 
-* rejected files are quarantined with their reason, per batch (overwritten on replay);
+* rejected files are quarantined with their reason and batch id (a replayed batch may
+  add its rows again; the quarantine is read as distinct rows);
 * valid files become at most one row per new content id, anti-joined with the keys
   already in the content table, and appended.
 
@@ -15,10 +16,14 @@ rows already in the table and appends nothing, so no file is ever loaded twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetsmith.plans import content_import as imp
+from sheetsmith.session import materialize
 
 
 def start_content_import(
@@ -41,11 +46,11 @@ def start_content_import(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         checked = imp.check_manifest(manifest, batch, how="inner")
-        checked_path = f"{quarantine_path}/checked/batch={batch_id}"
-        checked.write.mode("overwrite").parquet(checked_path)
-        checked = spark.read.schema(checked.schema).parquet(checked_path)
+        # A fresh folder per attempt: a replayed batch never touches an earlier one.
+        checked = materialize(checked, f"{quarantine_path}/checked/{batch_id}-{uuid.uuid4().hex}")
         current = imp.read_content_table(spark, table_path)
-        imp.write_rejects(imp.import_rejects(checked, current), f"{quarantine_path}/rejects/batch={batch_id}")
+        rejects = imp.import_rejects(checked, current).withColumn("batch", F.lit(batch_id))
+        imp.write_rejects(rejects, f"{quarantine_path}/rejects")
         imp.append_content(spark, checked, table_path)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_path)

@@ -174,7 +174,7 @@ def test_all_twelve_keys_for_a_complete_product(spark):
         ext_specs=t([("P", "s1", "h1", "b1")], "prodid string, sectid string, hdrid string, bodyid string"),
         ext_vocab=t([("s1", "General"), ("h1", "Colour"), ("b1", "Grey")], "id string, text string"),
     )
-    table, _ = jobs._document_table(catalog)
+    table, _ = jobs.catalog_document_table(catalog)
     doc = pairs(docs.render_documents(table).first().document)
     assert [k for k, _ in doc] == [
         "ccs-tiled-gallery", "ccs-gallery", "ccs-standard-image", "ccs-mkt-desc", "ccs-in-the-box",
