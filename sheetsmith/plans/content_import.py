@@ -85,13 +85,24 @@ def load_winners(checked: DataFrame) -> DataFrame:
     return _ranked_valid(checked).where(F.col("rank") == 1).select(*CONTENT_COLUMNS)
 
 
+def stored_keys(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The content ids of ``candidates`` that ``stored`` already holds.
+
+    The stored table's key column is semi-joined with the (usually much smaller) candidate
+    ids, so a micro-batch checks its own ids against the table, broadcast when small,
+    instead of gathering every stored key.
+    """
+    wanted = candidates.select("contentguid").where(F.col("contentguid").isNotNull()).distinct()
+    return stored.select("contentguid").join(wanted, "contentguid", "left_semi").distinct()
+
+
 def import_rejects(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Manifest rows an append cannot load, with the first failing reason.
 
     Rows of content ids already stored are not rejects; of several valid rows of one new
     content id, all but the loaded one are rejected as duplicates.
     """
-    keys = stored.select("contentguid").distinct()
+    keys = stored_keys(stored, checked)
     failing = checked.where(F.col("reason").isNotNull()).join(keys, "contentguid", "left_anti")
     duplicates = (
         _ranked_valid(checked.join(keys, "contentguid", "left_anti"))
@@ -103,8 +114,8 @@ def import_rejects(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_content(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows an append loads: winners whose content id is not stored yet."""
-    keys = stored.select("contentguid").distinct()
-    return load_winners(checked.join(keys, "contentguid", "left_anti"))
+    valid = checked.where(F.col("reason").isNull())
+    return load_winners(valid.join(stored_keys(stored, valid), "contentguid", "left_anti"))
 
 
 def reloaded_content(checked: DataFrame, stored: DataFrame) -> DataFrame:
