@@ -412,16 +412,31 @@ def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, co
     return read_documents(spark, out)
 
 
-def refresh_changed_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The document table after a content reload, with only affected documents rebuilt."""
+def _refresh_from_stored_content(spark: SparkSession, catalog_dir: str) -> tuple[str, DataFrame]:
+    """Build documents from the stored snippets, then refresh them after a reload.
+
+    Returns the folder of the starting document lines and the refreshed documents.
+    """
     catalog = scan_catalog(spark, catalog_dir)
     folder = run_dir(spark, "document-refresh")
     content = seed_content_table(catalog, folder)
     start = catalog.replace(content_store=imp.read_content_table(spark, content))
     build_documents_to(start, f"{folder}/documents-before", table_dir=f"{folder}/table-before")
-    return refresh_documents(
+    refreshed = refresh_documents(
         catalog, f"{folder}/documents-before", f"{folder}/table-before", content, f"{folder}/refresh"
     )
+    return f"{folder}/documents-before", refreshed
+
+
+def refresh_changed_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The document table after a content reload, with only affected documents rebuilt."""
+    return _refresh_from_stored_content(spark, catalog_dir)[1]
+
+
+def document_changes(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Products whose published document a content reload changes, added or removes."""
+    before_path, after = _refresh_from_stored_content(spark, catalog_dir)
+    return docs.document_changes(read_documents(spark, before_path), after)
 
 
 # ---------------------------------------------------------------- catalog quality

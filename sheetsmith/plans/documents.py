@@ -236,3 +236,21 @@ def section_coverage(table: DataFrame, selling_points: DataFrame) -> DataFrame:
         count(F.col("main_items")).alias("main_items"),
         count(F.col("ext_blocks")).alias("ext_blocks"),
     )
+
+
+def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Products whose document differs between two document tables: (prodid, change).
+
+    change is 'added' (only in ``after``), 'removed' (only in ``before``) or 'changed'
+    (different document text); identical documents are left out. One shuffle join on
+    prodid; documents are compared as written, byte for byte.
+    """
+    b = before.select("prodid", F.col("document").alias("old"))
+    a = after.select("prodid", F.col("document").alias("new"))
+    joined = b.join(a, "prodid", "full_outer")
+    change = (
+        F.when(F.col("old").isNull(), F.lit("added"))
+        .when(F.col("new").isNull(), F.lit("removed"))
+        .when(F.col("old") != F.col("new"), F.lit("changed"))
+    )
+    return joined.select("prodid", change.alias("change")).where(F.col("change").isNotNull())

@@ -199,3 +199,18 @@ def test_documents_do_not_depend_on_partitioning(spark, built):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert again == built
+
+
+def test_document_changes_classifies_by_text(spark):
+    t = spark.createDataFrame
+    before = t([("A", "{}"), ("B", '{"x":1}'), ("C", '{"y":2}')], "prodid string, document string")
+    after = t([("A", "{}"), ("B", '{"x":2}'), ("D", "{}")], "prodid string, document string")
+    got = {r.prodid: r.change for r in docs.document_changes(before, after).collect()}
+    assert got == {"B": "changed", "C": "removed", "D": "added"}
+
+
+def test_document_changes_of_a_reload(spark, built):
+    changes = {r.prodid: r.change for r in jobs.document_changes(spark, data_dir("sf0.01")).collect()}
+    refreshed = {r.prodid: r.document for r in jobs.refresh_changed_documents(spark, data_dir("sf0.01")).collect()}
+    assert set(changes.values()) <= {"changed"}
+    assert set(changes) == {p for p in built if built[p] != refreshed[p]}
