@@ -15,14 +15,20 @@ run, so text inside ``<strong>`` is never a line of its ``<li>``.
 
 from __future__ import annotations
 
+import sys
 import xml.parsers.expat
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The UDFs below are shipped to the Python workers by value (their code, not a reference
+# to this module), so executors need nothing installed beyond PySpark, pandas and pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # File checks, in the order they are applied.
 EMPTY, ENCODING, MALFORMED, OK = "empty", "encoding", "malformed", "ok"
 

@@ -149,3 +149,25 @@ def test_malformed_or_other_root_gives_no_lines(spark):
     ])
     assert snip.xml_text_lines(store, "/body/text()").count() == 0
     assert snip.xml_text_lines(store.where(F.col("contentguid") == "X")).count() == 0
+
+
+def test_parser_udfs_run_without_the_package_installed(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from sheetsmith.functions import xmltext
+
+    payload = tmp_path / "udfs.pkl"
+    payload.write_bytes(cloudpickle.dumps((xmltext._file_status_udf.func, xmltext._lines_udf([xmltext.BODY_TEXT]).func)))
+    script = (
+        "import pickle, sys, pandas as pd\n"
+        "assert not any('sheetsmith' in p for p in sys.path)\n"
+        f"status, lines = pickle.loads(open({str(payload)!r}, 'rb').read())\n"
+        "print(list(status(pd.Series([b'<body>a</body>', b'<a>']))), list(lines(pd.Series(['<body>x<br/>y</body>']))))\n"
+    )
+    env = {"PATH": "/usr/bin:/bin", "PYTHONPATH": ""}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert out.returncode == 0, out.stderr
+    assert out.stdout.strip() == "['ok', 'malformed'] [['x', 'y']]"
