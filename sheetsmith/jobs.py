@@ -17,7 +17,7 @@ from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
 from sheetsmith.plans import documents as docs
 from sheetsmith.plans import content_import as imp
-from sheetsmith.session import materialize, run_dir
+from sheetsmith.session import Scratch, materialize, run_dir
 from sheetsmith.sources.catalog import Catalog, scan_catalog
 from sheetsmith.sources.content_files import (
     CONNECTOR_ROOT,
@@ -176,10 +176,10 @@ def marketing_feature_block(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def catalog_document_table(
-    catalog: Catalog, products: DataFrame | None = None
+    catalog: Catalog, products: DataFrame | None = None, scratch: Scratch | None = None
 ) -> tuple[DataFrame, docs.Sections]:
     """The typed document table of ``catalog`` (all its products, or ``products``) and its sections."""
-    sections = docs.build_sections(catalog)
+    sections = docs.build_sections(catalog, scratch=scratch)
     if products is None:
         products = docs.catalog_products(catalog)
     return docs.document_table(products, sections), sections
@@ -192,13 +192,15 @@ def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False,
     With ``table_dir`` the typed document table is written there first and the documents
     are rendered from it, so a later refresh can rebuild only the columns that change.
     """
-    table, _ = catalog_document_table(catalog)
+    scratch = Scratch(catalog.spark, "documents")
+    table, _ = catalog_document_table(catalog, scratch=scratch)
     if table_dir is not None:
         write_table(table, table_dir)
         table = catalog.spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_dir)
     if escape:
         table = docs.escape_snippet_text(table)
     export_documents(docs.render_documents(table), out_dir)
+    scratch.clear()
     return read_documents(catalog.spark, out_dir)
 
 
@@ -244,9 +246,11 @@ DOCUMENT_TABLE_SCHEMA = (
 
 def product_document_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every product document as typed nested columns, written as Parquet."""
-    table, _ = catalog_document_table(scan_catalog(spark, catalog_dir))
+    scratch = Scratch(spark, "document-table")
+    table, _ = catalog_document_table(scan_catalog(spark, catalog_dir), scratch=scratch)
     out = run_dir(spark, "document-table")
     write_table(table, out)
+    scratch.clear()
     return spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(out)
 
 
@@ -329,10 +333,12 @@ def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
         ).count()
         if failing:
             raise imp.ImportRejected(failing)
-    checked = materialize(_checked(catalog, root), f"{quarantine_path}/_checked")
+    scratch = Scratch(spark, "content-import")
+    checked = materialize(_checked(catalog, root), scratch.path("checked"))
     rejects = imp.import_rejects(checked, current)
     imp.write_rejects(rejects, f"{quarantine_path}/rejects")
     imp.append_content(spark, checked, table_path)
+    scratch.clear()
     return imp.read_content_table(spark, table_path)
 
 
@@ -345,11 +351,13 @@ def reload_content(catalog: Catalog, table_path: str, out_path: str, quarantine_
     the same table.
     """
     spark = catalog.spark
-    checked = materialize(_checked(catalog, root), f"{quarantine_path}/_checked")
+    scratch = Scratch(spark, "content-reload")
+    checked = materialize(_checked(catalog, root), scratch.path("checked"))
     current = imp.read_content_table(spark, table_path)
     imp.write_rejects(checked.where(F.col("reason").isNotNull()).select(*imp.REJECT_COLUMNS),
                       f"{quarantine_path}/rejects")
     imp.write_content_table(imp.reloaded_content(checked, current), out_path)
+    scratch.clear()
     return imp.read_content_table(spark, out_path)
 
 
@@ -394,11 +402,12 @@ def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, co
     spark = catalog.spark
     before = imp.read_content_table(spark, content_path)
     after = reload_content(catalog, content_path, f"{folder}/content", f"{folder}/quarantine", root)
-    changed = materialize(imp.content_differences(before, after), f"{folder}/changed")
+    scratch = Scratch(spark, "document-refresh")
+    changed = materialize(imp.content_differences(before, after), scratch.path("changed"))
     affected = materialize(
         catalog.content_links.join(changed, "contentguid", "left_semi")
         .select("prodid").where(F.col("prodid").isNotNull()).distinct(),
-        f"{folder}/affected",
+        scratch.path("affected"),
     )
     stored = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_path)
     rebuilt = docs.refresh_snippet_columns(stored, catalog.replace(content_store=after), affected)
@@ -409,6 +418,7 @@ def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, co
     kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
     out = f"{folder}/documents"
     export_documents(kept.unionByName(rendered), out)
+    scratch.clear()
     return read_documents(spark, out)
 
 

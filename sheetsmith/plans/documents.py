@@ -26,7 +26,7 @@ from sheetsmith.functions.columns import json_members_text, xml_escape
 from sheetsmith.operators import images as img
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
-from sheetsmith.session import materialize, run_dir
+from sheetsmith.session import Scratch, materialize, run_dir
 from sheetsmith.sources.catalog import Catalog
 
 TABLE_COLUMNS = [
@@ -62,14 +62,16 @@ def image_renditions(catalog: Catalog, written_to: str | None = None) -> DataFra
     return linked if written_to is None else materialize(linked, written_to)
 
 
-def build_sections(catalog: Catalog, renditions: DataFrame | None = None) -> Sections:
+def build_sections(catalog: Catalog, renditions: DataFrame | None = None,
+                   scratch: Scratch | None = None) -> Sections:
     """Plan every section of the document for all products of ``catalog``.
 
-    Without ``renditions``, they are written once under the shared folder (see
-    :func:`image_renditions`).
+    Without ``renditions``, they are written once (see :func:`image_renditions`) into a
+    folder of ``scratch`` if given, else into a new folder under the shared folder.
     """
     if renditions is None:
-        renditions = image_renditions(catalog, run_dir(catalog.spark, "renditions"))
+        folder = scratch.path("renditions") if scratch else run_dir(catalog.spark, "renditions")
+        renditions = image_renditions(catalog, folder)
     gallery = img.image_gallery(img.image_thumbnails(renditions))
     store = catalog.content_store
     counts = snip.link_counts(catalog.content_links)

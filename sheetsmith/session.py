@@ -83,3 +83,31 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Folders for the intermediate tables of one run, removed once its outputs are written.
+
+    Only folders handed out by :meth:`path` are ever removed, so nothing a caller passed
+    in, and nothing of another run, is touched.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.label = label
+        self.paths: list[str] = []
+
+    def path(self, name: str) -> str:
+        """A new folder for one intermediate table of this run."""
+        made = run_dir(self.spark, f"{self.label}-{name}")
+        self.paths.append(made)
+        return made
+
+    def clear(self) -> None:
+        """Remove every folder handed out by :meth:`path`."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for made in self.paths:
+            target = jvm.org.apache.hadoop.fs.Path(made)
+            target.getFileSystem(conf).delete(target, True)
+        self.paths.clear()

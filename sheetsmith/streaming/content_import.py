@@ -16,14 +16,12 @@ rows already in the table and appends nothing, so no file is ever loaded twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetsmith.plans import content_import as imp
-from sheetsmith.session import materialize
+from sheetsmith.session import Scratch, materialize
 
 
 def start_content_import(
@@ -45,13 +43,14 @@ def start_content_import(
     manifest = manifest.select("contentguid", "mediatypeid", "path")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = imp.check_manifest(manifest, batch, how="inner")
-        # A fresh folder per attempt: a replayed batch never touches an earlier one.
-        checked = materialize(checked, f"{quarantine_path}/checked/{batch_id}-{uuid.uuid4().hex}")
+        # A fresh scratch folder per attempt: a replayed batch never touches an earlier one.
+        scratch = Scratch(spark, f"stream-batch-{batch_id}")
+        checked = materialize(imp.check_manifest(manifest, batch, how="inner"), scratch.path("checked"))
         current = imp.read_content_table(spark, table_path)
         rejects = imp.import_rejects(checked, current).withColumn("batch", F.lit(batch_id))
         imp.write_rejects(rejects, f"{quarantine_path}/rejects")
         imp.append_content(spark, checked, table_path)
+        scratch.clear()
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
