@@ -23,9 +23,9 @@ from sheetsmith.sources.content_files import ingest_files
 # Longest content id the content table accepts.
 KEY_LENGTH = 36
 
-# Reject reasons, in the order they are checked.
+# Reject reasons: key, missing, encoding and malformed (checked in that order), and
+# duplicate for the extra valid rows of one new content id.
 KEY, MISSING, DUPLICATE = "key", "missing", "duplicate"
-REASONS = (KEY, "missing", ENCODING, MALFORMED)
 
 CONTENT_COLUMNS = ["contentguid", "mediatypeid", "content"]
 REJECT_COLUMNS = ["contentguid", "mediatypeid", "path", "reason"]
