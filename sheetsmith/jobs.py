@@ -256,8 +256,8 @@ def product_document_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def document_section_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per product: entries in each section and whether a description exists."""
-    table, sections = catalog_document_table(scan_catalog(spark, catalog_dir))
-    return docs.section_coverage(table, sections.selling_points)
+    catalog = scan_catalog(spark, catalog_dir)
+    return docs.section_coverage(docs.catalog_products(catalog), docs.build_sections(catalog))
 
 
 # ---------------------------------------------------------------- content import

@@ -219,24 +219,31 @@ def render_documents(table: DataFrame) -> DataFrame:
     return table.select("prodid", F.concat(F.lit("{"), body, F.lit("}")).alias("document"))
 
 
-def section_coverage(table: DataFrame, selling_points: DataFrame) -> DataFrame:
-    """Per product: the number of entries in each section and whether a description exists."""
-    points = selling_points.select("prodid", F.size("lines").alias("selling_points"))
-    joined = table.join(points, "prodid", "left")
+def section_coverage(products: DataFrame, sections: Sections) -> DataFrame:
+    """Per product: the number of entries in each section and whether a description exists.
 
-    def count(c: Column) -> Column:
-        return F.coalesce(F.size(c), F.lit(0)).cast("int")
-
-    return joined.select(
+    Sizes are taken right after each section's aggregation, so the joins to the products
+    carry integers rather than the nested arrays.
+    """
+    parts = [
+        sections.gallery.select("prodid", F.size("images").alias("images")),
+        sections.marketing.select("prodid", F.size("lines").alias("marketing_lines")),
+        sections.box.select("prodid", F.size("lines").alias("box_lines")),
+        sections.features.select("prodid", F.size("items").alias("features")),
+        sections.selling_points.select("prodid", F.size("lines").alias("selling_points")),
+        sections.description.select("prodid", F.lit(True).alias("has_description")),
+        sections.main.select("prodid", F.size("items").alias("main_items")),
+        sections.extended.select("prodid", F.size("blocks").alias("ext_blocks")),
+    ]
+    table = products.select("prodid")
+    for part in parts:
+        table = table.join(part, "prodid", "left")
+    counts = ["images", "marketing_lines", "box_lines", "features", "selling_points"]
+    return table.select(
         "prodid",
-        count(F.col("images")).alias("images"),
-        count(F.col("mkt_lines")).alias("marketing_lines"),
-        count(F.col("box_lines")).alias("box_lines"),
-        count(F.col("features")).alias("features"),
-        F.coalesce(F.col("selling_points"), F.lit(0)).cast("int").alias("selling_points"),
-        F.col("has_description"),
-        count(F.col("main_items")).alias("main_items"),
-        count(F.col("ext_blocks")).alias("ext_blocks"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in counts],
+        F.coalesce(F.col("has_description"), F.lit(False)).alias("has_description"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ["main_items", "ext_blocks"]],
     )
 
 

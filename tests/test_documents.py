@@ -137,6 +137,7 @@ def test_legacy_documents_escape_snippet_lines(spark):
 def test_section_coverage_counts(spark, built):
     folder = data_dir("sf0.01")
     coverage = {r.prodid: r for r in jobs.document_section_coverage(spark, folder).collect()}
+    selling = {r.prodid: r.lines for r in jobs.key_selling_points(spark, folder).collect()}
     assert set(coverage) == set(built)
     for prodid, doc in built.items():
         d = dict(pairs(doc))
@@ -146,6 +147,10 @@ def test_section_coverage_counts(spark, built):
         assert c.marketing_lines == len(dict(d["ccs-mkt-desc"])["lines"] or [])
         assert c.main_items == len(dict(d["ccs-main-spec"])["items"] or [])
         assert c.has_description == ("ccs-standard-desc" in d)
+        assert c.box_lines == len(dict(d["ccs-in-the-box"])["lines"] or [])
+        assert c.features == len(dict(d["ccs-features"])["items"] or [])
+        assert c.ext_blocks == len(dict(d["ccs-ext-spec"])["blocks"] or [])
+        assert c.selling_points == len(selling.get(prodid, []))
 
 
 def test_all_twelve_keys_for_a_complete_product(spark):
