@@ -74,15 +74,16 @@ def _signatures(width: int, bands: int, rows: int):
                 keys = np.zeros((len(part), bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)
                 for j in range(rows):
                     keys = keys * np.uint64(0xD6E8FEB86659FD93) + signature[:, j::rows]
-                bits = np.zeros((len(part), 128), dtype=np.uint8)
-                bits[:, : min(slots, 128)] = signature[:, :128] & np.uint64(1)
-                sketch = np.packbits(bits, axis=1).view(np.int64)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(part) + 1, dtype=np.int32) * bands), pa.array(mix(keys).view(np.int64).reshape(-1)))
+                # Two bits of each slot, 32 slots to a number.
+                sketch = np.zeros((len(part), -(-slots // 32)), dtype=np.uint64)
+                for k in range(slots):
+                    sketch[:, k // 32] |= (signature[:, k] & np.uint64(3)) << np.uint64(2 * (k % 32))
+                lists = [pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(part) + 1, dtype=np.int32) * table.shape[1]), pa.array(table.view(np.int64).reshape(-1)))
+                    for table in (sketch, mix(keys))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sets.counts), *(pa.array(prints[:, i].view(np.int64)) for i in (0, 1)),
-                     *(pa.array(sketch[:, i]) for i in (0, 1)), lists],
-                    ["id", "n_shingles", "print_a", "print_b", "bits_a", "bits_b", "bands"])
+                    [part.column(0), pa.array(sets.counts), *(pa.array(prints[:, i].view(np.int64)) for i in (0, 1)), *lists],
+                    ["id", "n_shingles", "print_a", "print_b", "sketch", "bands"])
 
     return run
 
@@ -116,7 +117,7 @@ def near_duplicates(
     width: int = 5,
     percent: int = 80,
     bands: int = 32,
-    rows: int = 4,
+    rows: int = 5,
 ) -> DataFrame:
     """``(id, n_shingles, component)`` for every row of ``docs``.
 
@@ -124,28 +125,28 @@ def near_duplicates(
     ``percent`` or more similarity between sets of ``width``-word shingles. A text with fewer
     words has one shingle, all its words. A null text, or one without words, has none and is
     linked with nothing. Rows that repeat an id count as one document for links. A row with
-    a null id has a null component. 32 bands of 4 rows miss a pair at 80 percent with a
-    probability of about 5e-8. Intermediate tables go to ``scratch``, which the caller clears
+    a null id has a null component. 32 bands of 5 rows miss a pair at 80 percent with a
+    probability of about 3e-6. Intermediate tables go to ``scratch``, which the caller clears
     once the result is written.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(
         docs.mapInArrow(
             _signatures(width, bands, rows),
-            "id bigint, n_shingles bigint, print_a bigint, print_b bigint, bits_a bigint, bits_b bigint, bands array<bigint>"),
+            "id bigint, n_shingles bigint, print_a bigint, print_b bigint, sketch array<bigint>, bands array<bigint>"),
         scratch.path("signatures"),
     )
     prints = ["n_shingles", "print_a", "print_b"]
     sets = materialize(
         signed.where("id is not null and n_shingles > 0").groupBy(*prints)
         .agg(F.min("id").alias("set_id"), F.count("*").alias("copies"),
-             *(F.first(c).alias(c) for c in ("bits_a", "bits_b", "bands"))),
+             *(F.first(c).alias(c) for c in ("sketch", "bands"))),
         scratch.path("sets"),
     )
-    members = sets.select(F.col("set_id").alias("id"), "n_shingles", "bits_a", "bits_b", F.explode("bands").alias("band"))
+    members = sets.select(F.col("set_id").alias("id"), "n_shingles", "sketch", F.posexplode("bands").alias("at", "band"))
     shared = members.groupBy("band").agg(
         F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "id").alias("draw"), F.col("id"), F.col("n_shingles"),
-                                                F.col("bits_a"), F.col("bits_b"))).alias("lead")).where("n > 1")
+                                                F.col("sketch"))).alias("lead")).where("n > 1")
     members = materialize(members.join(shared.select("band", "lead"), "band"), scratch.path("members"))
     texts = materialize(
         docs.join(sized(materialize(members.select("id").distinct(), scratch.path("involved"))), "id").groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text"),
@@ -153,13 +154,13 @@ def near_duplicates(
     )
 
     def similar(a: str, b: str):
-        # Equal bits of two sketches: half of the unequal slots agree too. The margin is five
-        # standard deviations at the threshold.
-        unequal = F.bit_count(F.col(f"{a}bits_a").bitwiseXOR(F.col(f"{b}bits_a"))) + F.bit_count(
-            F.col(f"{a}bits_b").bitwiseXOR(F.col(f"{b}bits_b")))
-        p, n = (1 - percent / 100) / 2, min(bands * rows, 128)
+        # Unequal slots show in their two bits three times in four. The margin is 4.5 standard
+        # deviations at the threshold.
+        pairs = [F.get(f"{a}sketch", F.lit(k)).bitwiseXOR(F.get(f"{b}sketch", F.lit(k))) for k in range(-(-bands * rows // 32))]
+        unequal = sum((F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))) for x in pairs), F.lit(0))
+        p, n = (1 - percent / 100) * 0.75, bands * rows
         sizes = F.greatest(f"{a}n_shingles", f"{b}n_shingles") * percent <= F.least(f"{a}n_shingles", f"{b}n_shingles") * 100
-        return sizes & (unequal <= n * p + 5 * (n * p * (1 - p)) ** 0.5)
+        return sizes & (unequal <= n * p + 4.5 * (n * p * (1 - p)) ** 0.5)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs (a, b), judged on the full sets."""
@@ -174,14 +175,17 @@ def near_duplicates(
 
     placed = materialize(
         members.join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .select("band", "id", "n_shingles", "bits_a", "bits_b", F.coalesce("root", "id").alias("root")),
+        .select("band", "at", "id", "n_shingles", "sketch", F.coalesce("root", "id").alias("root")),
         scratch.path("placed"),
     )
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    apart = materialize(placed.join(mixed, "band"), scratch.path("apart"))
+    tags = sets.select(F.col("set_id").alias("id"), F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("tags"))
+    apart = materialize(placed.join(mixed, "band").join(tags, "id"), scratch.path("apart"))
     left, right = apart.alias("l"), apart.alias("r")
+    # A pair that meets in several bands is taken in the first one.
+    met = F.exists(F.zip_with(F.slice("l.tags", F.lit(1), F.col("l.at")), F.slice("r.tags", F.lit(1), F.col("l.at")), lambda x, y: x == y), lambda x: x)
     crossing = left.join(
-        right, (F.col("l.band") == F.col("r.band")) & (F.col("l.root") < F.col("r.root")) & similar("l.", "r."),
+        right, (F.col("l.band") == F.col("r.band")) & (F.col("l.root") < F.col("r.root")) & similar("l.", "r.") & ~met,
     ).select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
     more = materialize(confirmed(crossing.join(led, ["a", "b"], "left_anti")), scratch.path("more"))
     if not more.isEmpty():
