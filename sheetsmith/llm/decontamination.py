@@ -59,19 +59,21 @@ def tiles(in_text: np.ndarray, in_item: np.ndarray, shortest: int) -> list[tuple
 class _Block:
     """Benchmark items with the seeds to look for, sent to the executors."""
 
-    def __init__(self, ids: list, texts: list[str], shortest: int):
-        words = WordHasher()(pa.array(texts, pa.string()))
+    def __init__(self, ids: pa.Array, texts: pa.Array, shortest: int):
+        words = WordHasher()(texts)
         seeds = windows(words, shortest)
         order = np.argsort(seeds.hashes, kind="stable")
         self.ids, self.sizes, self.shortest = ids, words.counts, shortest
         self.seeds = seeds.hashes[order]
         self.item = np.repeat(np.arange(len(ids)), seeds.counts)[order]
         self.position = (np.arange(len(order)) - np.repeat(seeds.starts[:-1], seeds.counts))[order]
-        self.maybe = np.zeros(1 << 22, dtype=bool)
-        self.maybe[self.seeds & np.uint64((1 << 22) - 1)] = True
+        self.maybe: np.ndarray | None = None  # made by each task, which is cheaper than sending it
 
     def leaks(self, texts: Words, coverage: float) -> Iterator[tuple[int, int, int, list]]:
         """``(row, item, words covered, tiles)`` of every leak among a batch of texts."""
+        if self.maybe is None:
+            self.maybe = np.zeros(1 << 22, dtype=bool)
+            self.maybe[self.seeds & np.uint64((1 << 22) - 1)] = True
         seeds = windows(texts, self.shortest)
         at = np.flatnonzero(self.maybe[seeds.hashes & np.uint64((1 << 22) - 1)])
         low, high = (np.searchsorted(self.seeds, seeds.hashes[at], side) for side in ("left", "right"))
@@ -92,13 +94,13 @@ class _Block:
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, shortest: int) -> Iterator:
-    """Broadcast blocks of about BLOCK_BYTES of benchmark text."""
+    """Blocks of about BLOCK_BYTES of benchmark text, small enough to send to every executor."""
     items = benchmark.where(F.col(text_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
     n = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
     for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect()
-        if rows:
-            yield benchmark.sparkSession.sparkContext.broadcast(_Block([r.item for r in rows], [r.text for r in rows], shortest))
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).toArrow().combine_chunks()
+        if len(rows):
+            yield _Block(pa.concat_arrays(rows["item"].chunks), pa.concat_arrays(rows["text"].chunks), shortest)
 
 
 def leaked_passages(
@@ -116,15 +118,15 @@ def leaked_passages(
     schema = (f"doc_id {id_type.simpleString()}, item_id {item_type.simpleString()}, item_words bigint, covered_words bigint, "
               "tiles array<struct<doc_start: bigint, item_start: bigint, length: bigint>>")
 
-    def search(block):
+    def search(items: _Block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hasher, items = WordHasher(), block.value
+            hasher = WordHasher()
             tile = pa.list_(pa.struct([("doc_start", pa.int64()), ("item_start", pa.int64()), ("length", pa.int64())]))
             for batch in batches:
                 leaks = list(items.leaks(hasher(batch.column(1)), coverage))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array([r for r, *_ in leaks], pa.int64())),
-                    pa.array([items.ids[i] for _, i, *_ in leaks]),
+                    items.ids.take(pa.array([i for _, i, *_ in leaks], pa.int64())),
                     pa.array([int(items.sizes[i]) for _, i, *_ in leaks], pa.int64()),
                     pa.array([n for *_, n, _ in leaks], pa.int64()),
                     pa.array([[dict(zip(("doc_start", "item_start", "length"), t)) for t in found] for *_, found in leaks], tile),
@@ -145,9 +147,9 @@ def without_leaks(
     """``docs`` without the documents that :func:`leaked_passages` would report."""
     column = docs.columns.index(text_col)
 
-    def clean(block):
+    def clean(items: _Block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hasher, items = WordHasher(), block.value
+            hasher = WordHasher()
             for batch in batches:
                 keep = np.ones(len(batch), dtype=bool)
                 keep[[r for r, *_ in items.leaks(hasher(batch.column(column)), coverage)]] = False

@@ -117,17 +117,15 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return LanguageModel(languages or [UNKNOWN], np.log(smooth / smooth.sum(axis=0)).astype(np.float32), np.log(priors / priors.sum()))
 
 
-def language(text: str | Column, model: LanguageModel, spark) -> Column:
+def language(text: str | Column, model: LanguageModel) -> Column:
     """Struct ``lang, score``: the likeliest language of a text and its posterior probability.
 
     A null text, or one without a letter, is ``und`` with score 0. The whole text counts,
     and nothing but the text.
     """
-    shared = spark.sparkContext.broadcast(model)
-
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        grams, known = _Grams(), shared.value
+        grams, known = _Grams(), model
         for column in columns:
             total = np.zeros((len(column), len(known.languages)))
             some = np.zeros(len(column), dtype=bool)

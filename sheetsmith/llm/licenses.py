@@ -61,8 +61,8 @@ class LicenseModel:
 
 
 def paragraph_words(paragraph: str | Column) -> Column:
-    """Lower-case words of letters and digits."""
-    return F.array_remove(F.split(F.lower(paragraph), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case words, split at all ASCII characters but letters and digits."""
+    return F.array_remove(F.split(F.lower(paragraph), r"[\x00-/:-`{-\x7F]+"), "")
 
 
 def _telling(text: str) -> Column:
@@ -78,8 +78,10 @@ def _grams(words: Column) -> Column:
 
 def _paragraphs(docs: DataFrame, text_col: str) -> DataFrame:
     """Every line that has a word, with its number from 0 in its text."""
-    lines = docs.select("*", F.posexplode(F.split(F.col(text_col), "\n")).alias("paragraph", "line"))
-    return lines.withColumn("words", paragraph_words("line")).where(F.size("words") > 0)
+    # The words are split off inside the array, so that later steps don't compute them again.
+    lines = F.transform(F.split(F.col(text_col), "\n"), lambda line: F.struct(line.alias("line"), paragraph_words(line).alias("words")))
+    return docs.select("*", F.posexplode(lines).alias("paragraph", "found")).select(
+        *docs.columns, "paragraph", "found.line", "found.words").where(F.size("words") > 0)
 
 
 def train_license_model(docs: DataFrame, text_col: str = "text", max_paragraphs: int = 5_000) -> LicenseModel:

@@ -3,7 +3,7 @@
 A page becomes the sequence of its text blocks. Each block is described by its tag path (the
 elements around it with their classes), its hashed words and a few measures. A bidirectional
 LSTM in numpy reads the sequence both ways, so each block is judged in the context of the whole
-page. The network is small; it is trained on the driver on labelled layouts and broadcast.
+page. The network is small; it is trained on the driver on labelled layouts and sent to the executors.
 """
 
 from __future__ import annotations
@@ -217,16 +217,14 @@ def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 200,
     return net
 
 
-def main_text(html: str | Column, labeller: BlockLabeller, spark) -> Column:
+def main_text(html: str | Column, labeller: BlockLabeller) -> Column:
     """The blocks of a page that are main text, in page order, joined by one space.
 
     A null or empty page has the text ``''``. Whole pages are read, however long.
     """
-    shared = spark.sparkContext.broadcast(labeller)
-
     @F.arrow_udf("string")
     def extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        net, features = shared.value, _Features()
+        net, features = labeller, _Features()
         for column in columns:
             texts = [""] * len(column)
             for low in range(0, len(column), 500):

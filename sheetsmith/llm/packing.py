@@ -54,8 +54,8 @@ class WordTokenizer:
     last token, which carries the vocabulary's mark for a word's end.
     """
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
@@ -133,11 +133,14 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     Repeated rows are packed each; a null id stays null.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_str(file.read())})
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = WordTokenizer(shared.value)
+        # A worker process keeps its copy of a broadcast, and with it the words learnt so far.
+        kept = shared.value
+        tokenize = kept.setdefault("words", None) or WordTokenizer(kept["tokenizer"])
+        kept["words"] = tokenize
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             row = 0

@@ -33,7 +33,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = language.train_language_model(docs.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), language.language("text", model, spark).alias("found"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
@@ -67,7 +67,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages")
     labeller = main_text.train_labeller(pages)
-    return pages.select("page_id", "url", main_text.main_text("html", labeller, spark).alias("text")).withColumn(
+    return pages.select("page_id", "url", main_text.main_text("html", labeller).alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
 
 
