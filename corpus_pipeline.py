@@ -23,7 +23,7 @@ LEAST_SCORE = 0.5
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language; documents without a clear one go."""
-    found = docs.withColumn("found", language("text", train_language_model(docs), spark))
+    found = docs.withColumn("found", language("text", train_language_model(docs)))
     clear = found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_SCORE))
     return clear.withColumn("lang", F.col("found.lang")).select(docs.columns)
 
