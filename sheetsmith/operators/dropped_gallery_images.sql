@@ -32,3 +32,4 @@ SELECT prodid, imageid, bool_or(width = 75) AS has_75, bool_or(width = 200) AS h
 FROM renditions r
 WHERE NOT EXISTS (SELECT 1 FROM thumbnails t WHERE t.prodid = r.prodid AND t.imageid = r.imageid)
 GROUP BY prodid, imageid
+HAVING NOT coalesce(bool_or(width = 75) AND bool_or(width = 200), false)

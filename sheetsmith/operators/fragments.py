@@ -1,9 +1,10 @@
 """JSON object fragments: expanding members and merging fragments per key.
 
-Fragments are parsed by Spark's JSON reader into ``map<string, variant>``, which keeps the
-members in their order, keeps repeated names and keeps each value's JSON type, so a
-string ``"1"`` and a number ``1`` stay distinct. Text that is not a JSON object (arrays,
-scalars, invalid text) parses to NULL and is quarantined by the merge.
+A merge joins the texts of whole fragments, so members keep their order, repeated names and
+values exactly as written. Members are expanded by Spark's JSON reader into
+``map<string, variant>``, which tells a string ``"1"`` from a number ``1``. Text that is not
+exactly one JSON object (arrays, scalars, invalid text, text behind the object) is
+quarantined by the merge and has no members.
 """
 
 from __future__ import annotations
@@ -11,16 +12,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetsmith.functions.columns import json_string
-from sheetsmith.operators.relational import spread, union_fragments
+from sheetsmith.operators.relational import union_fragments
 
 # Strict JSON: no single-quoted strings, no NaN or Infinity literals.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object; NULL for NULL.
+
+    The reader stops at the end of the first value, so the text is read as the first of two
+    elements of an array. The second is a digest of the text, which the text cannot contain.
+    """
+    digest = F.sha2(text, 256)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", JSON_OPTIONS)
+    whole = (F.size(pair) == 2) & F.get(pair, F.lit(0)).startswith("{") & (F.get(pair, F.lit(1)) == digest)
+    return F.when(text.isNotNull(), F.coalesce(whole & F.ltrim(_spaced(text)).startswith("{"), F.lit(False)))
+
+
+def _spaced(text: Column) -> Column:
+    """``text`` with JSON's white space as spaces."""
+    return F.translate(text, "\t\n\r", "   ")
+
+
 def parse_object(text: Column) -> Column:
     """The members of a JSON object text as an ordered map; NULL if not an object."""
-    return F.from_json(text, "map<string,variant>", JSON_OPTIONS)
+    return F.when(is_object(text), F.from_json(text, "map<string,variant>", JSON_OPTIONS))
 
 
 def json_members(events: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
@@ -28,7 +45,7 @@ def json_members(events: DataFrame, key: str = "user_id", fragment: str = "props
 
     Columns: event_id, the key, pos (1-based), name and value (the member's JSON text).
     """
-    parsed = spread(events, "event_id").select("event_id", key, parse_object(F.col(fragment)).alias("m"))
+    parsed = events.select("event_id", key, parse_object(F.col(fragment)).alias("m"))
     members = parsed.select("event_id", key, F.posexplode("m").alias("pos", "name", "v"))
     return members.select(
         "event_id", key, (F.col("pos") + 1).cast("int").alias("pos"), "name",
@@ -38,7 +55,7 @@ def json_members(events: DataFrame, key: str = "user_id", fragment: str = "props
 
 def fragment_rejects(events: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
     """Fragments that are present but not JSON objects: (key, event_id, fragment)."""
-    bad = F.col(fragment).isNotNull() & parse_object(F.col(fragment)).isNull()
+    bad = F.col(fragment).isNotNull() & ~is_object(F.col(fragment))
     return events.where(bad).select(key, "event_id", fragment)
 
 
@@ -48,24 +65,15 @@ def merge_json_fragments(
     """Merge each key's object fragments into one object, members in order, repeats kept.
 
     ``tables`` hold (key, event_id, fragment) rows; fragments of an earlier table come
-    first, then they are ordered by event id, ties by fragment text, and each fragment's
-    members by position. A key whose fragments hold no members gets NULL. The merge
-    concatenates member texts with ``listagg ... WITHIN GROUP``, so no intermediate object
-    is re-parsed.
+    first, then they are ordered by event id, ties by fragment text. A key whose fragments
+    hold no members gets NULL. Each fragment is one row of the aggregation: its text
+    without the outer braces.
     """
-    fragments = union_fragments(*[spread(t, "event_id").select(key, "event_id", fragment) for t in tables])
-    parsed = fragments.select(
-        key, "ordinal", "event_id", fragment, parse_object(F.col(fragment)).alias("m")
-    )
-    members = parsed.select(
-        key, "ordinal", "event_id", fragment, F.posexplode_outer("m").alias("pos", "name", "v")
-    )
-    member = F.concat(
-        json_string(F.col("name")), F.lit(":"), F.coalesce(F.to_json(F.col("v")), F.lit("null"))
-    )
-    texts = members.select(key, "ordinal", "event_id", fragment, "pos", member.alias("member"))
-    order = f"ordinal, event_id, {fragment}, pos"
-    merged = texts.groupBy(key).agg(
-        F.expr(f"listagg(member, ',') WITHIN GROUP (ORDER BY {order})").alias("body")
+    fragments = union_fragments(*[t.select(key, "event_id", fragment) for t in tables])
+    text = F.col(fragment)
+    bare = F.regexp_extract(text, r"(?s)^\s*\{\s*(.*?)\s*\}\s*$", 1)
+    bodies = fragments.select(key, "ordinal", "event_id", fragment, F.when(is_object(text) & (bare != ""), bare).alias("body"))
+    merged = bodies.groupBy(key).agg(
+        F.expr(f"listagg(body, ',') WITHIN GROUP (ORDER BY ordinal, event_id, {fragment})").alias("body")
     )
     return merged.select(key, F.concat(F.lit("{"), F.col("body"), F.lit("}")).alias("merged"))

@@ -27,24 +27,6 @@ def select_products(df: DataFrame, ids: DataFrame | Iterable[str], column: str =
     return df.where(F.col(column).isin(list(ids)))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the session has cores.
-
-    For CPU-bound per-row work (parsing XML or JSON) on input that arrives as a few large
-    splits: the rows are spread so every core takes part. Input with enough partitions (a
-    table of many files, as at scale) is returned unchanged, so this never adds a shuffle
-    there. Input that already went through a shuffle or broadcast is left as it is:
-    counting its partitions would run that exchange early.
-    """
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    if "Exchange" in plan:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *[F.col(k) for k in keys])
-
-
 def filter_media(df: DataFrame, types: Sequence[int], column: str = "mediatypeid") -> DataFrame:
     """Keep rows of the given media types (NULL types never match)."""
     return df.where(F.col(column).isin(list(types)))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import asc, collect_sorted
-from sheetsmith.operators.relational import spread
 from sheetsmith.functions.xmltext import (
     BODY_TEXT,
     FEATURE_NAME_TEXT,
@@ -39,7 +38,7 @@ def linked_content(content_store: DataFrame, content_links: DataFrame) -> DataFr
 
 def xml_text_lines(content_store: DataFrame, path: str = LIST_ITEM_TEXT) -> DataFrame:
     """Every line of ``path`` in every stored snippet, with its 1-based position."""
-    store = spread(content_store, "contentguid")
+    store = content_store
     lines = store.select("contentguid", xml_lines(F.col("content"), path).alias("lines"))
     return lines.select("contentguid", F.posexplode("lines").alias("pos", "line")).select(
         "contentguid", (F.col("pos") + 1).cast("int").alias("pos"), "line"
@@ -56,7 +55,7 @@ def _pairs(names: Column, texts: Column) -> Column:
 
 def xml_feature_pairs(content_store: DataFrame) -> DataFrame:
     """Feature names paired with feature texts by position in each features snippet."""
-    features = spread(content_store.where(F.col("mediatypeid") == PRODUCT_FEATURES), "contentguid")
+    features = content_store.where(F.col("mediatypeid") == PRODUCT_FEATURES)
     sets = features.select(
         "contentguid",
         xml_line_sets(F.col("content"), [FEATURE_NAME_TEXT, LIST_ITEM_TEXT]).alias("x"),
@@ -76,7 +75,7 @@ def snippet_sections(content_store: DataFrame, media_types=SNIPPET_MEDIA_TYPES)
     {name, lines} feature items of a features snippet); empty results are NULL. The media
     type filter is applied before parsing and reaches the Parquet scan.
     """
-    snippets = spread(content_store.where(F.col("mediatypeid").isin(list(media_types))), "contentguid")
+    snippets = content_store.where(F.col("mediatypeid").isin(list(media_types)))
     parsed = snippets.select(
         "contentguid", "mediatypeid",
         xml_line_sets(F.col("content"), [BODY_TEXT, LIST_ITEM_TEXT, FEATURE_NAME_TEXT]).alias("x"),
@@ -147,11 +146,11 @@ def feature_block(features: DataFrame) -> DataFrame:
 
 def marketing_feature_block(marketing: DataFrame, features: DataFrame) -> DataFrame:
     """Marketing lines and feature items side by side, for products with either."""
-    joined = marketing.select("prodid", "lines").join(
-        features.select("prodid", "items"), "prodid", "full_outer"
-    )
+    # Null-safe, so that lines and features without a product id share one row as well.
+    items = features.select(F.col("prodid").alias("id"), "items")
+    joined = marketing.select("prodid", "lines").join(items, F.col("prodid").eqNullSafe(F.col("id")), "full_outer")
     return joined.select(
-        "prodid",
+        F.coalesce("prodid", "id").alias("prodid"),
         F.struct(F.lit(MARKETING_NAME).alias("name"), F.col("lines")).alias("mktdesc"),
         F.struct(F.lit(FEATURES_HEAD).alias("head"), F.col("items")).alias("features"),
     )

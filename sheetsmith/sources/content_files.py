@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.xmltext import xml_file_status
-from sheetsmith.operators.relational import distinct_content, filter_media, spread
+from sheetsmith.operators.relational import distinct_content, filter_media
 
 # Default download root of the content connector.
 CONNECTOR_ROOT = "file:/srv/connector/digitalcontent"
@@ -59,6 +59,10 @@ def import_manifest(
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+# The file source ignores files that are older than the newest one by more than this.
+NO_FILE_AGE_LIMIT = "36500d"
+
+
 def _as_listing(files: DataFrame) -> DataFrame:
     return files.withColumnRenamed("modificationTime", "modification_time").select(*FILE_COLUMNS)
 
@@ -76,10 +80,11 @@ def scan_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> Dat
 
 def watch_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> DataFrame:
     """The download folders as a stream of arriving files (``*.xml`` only, so partial
-    downloads are picked up once renamed)."""
+    downloads are picked up once renamed). However old a file is when it arrives, it counts."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
+        .option("maxFileAge", NO_FILE_AGE_LIMIT)
         .option("pathGlobFilter", "*.xml")
         .option("recursiveFileLookup", "true")
         .load(root)
@@ -109,7 +114,7 @@ def ingest_files(manifest: DataFrame, files: DataFrame, how: str = "left") -> Da
 
 def validate_files(files: DataFrame) -> DataFrame:
     """Classify every file: empty, encoding (not UTF-8), malformed (not one XML document), ok."""
-    return spread(files, "path").select("path", xml_file_status(F.col("content")).alias("status"))
+    return files.select("path", xml_file_status(F.col("content")).alias("status"))
 
 
 def stray_files(manifest: DataFrame, files: DataFrame) -> DataFrame:

@@ -70,6 +70,20 @@ def test_merge_json_fragments(spark):
     assert rejects == [2, 3]
 
 
+# Deliberately odd and broken texts, made up for this test.
+def test_merge_takes_whole_fragments_as_written(spark):
+    number = "1" * 50
+    first = _events(spark, [(2, 1, '{"a": 1, "b": 2}'), (2, 1, '{"a": 1, "b": 2}'), (3, 1, f' {{"n": {number}}}\n'), (4, 2, '{"a": {"x": 1, "x": 2}}'),
+                            (5, 1, '{"a":1} trailing'), (6, 1, '{"a":1}{"b":2}'), (7, 1, '{"a":1},0],[1'), (8, 1, '{"a":1'), (9, 1, '"{}"')])
+    second = _events(spark, [(1, 1, '{"z": 0}')])
+    merged = {r.user_id: r.merged for r in fragments.merge_json_fragments(first, second).collect()}
+    assert merged[1] == f'{{"a": 1, "b": 2,"a": 1, "b": 2,"n": {number},"z": 0}}'
+    assert merged[2] == '{"a": {"x": 1, "x": 2}}'
+    assert sorted(r.event_id for r in fragments.fragment_rejects(first).collect()) == [5, 6, 7, 8, 9]
+    assert {r.event_id for r in fragments.json_members(first).collect()} >= {2, 3}
+    assert not {r.event_id for r in fragments.json_members(first).collect()} & {5, 6, 7, 8, 9}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_merge_json_fragments_on_tables(spark, folder):
     events = brute.read(data_dir(folder), "events")

@@ -171,3 +171,13 @@ def test_parser_udfs_run_without_the_package_installed(tmp_path):
     out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert out.returncode == 0, out.stderr
     assert out.stdout.strip() == "['ok', 'malformed'] [['x', 'y']]"
+
+
+def test_feature_blocks_have_one_row_per_product_without_id_too(spark):
+    marketing = spark.createDataFrame([("p", ["a"]), (None, ["b"])], "prodid string, lines array<string>")
+    features = spark.createDataFrame([(None, [("n", ["c"])]), ("q", [("m", ["d"])])], "prodid string, items array<struct<name: string, lines: array<string>>>")
+    block = {r.prodid: (r.mktdesc.lines, r.features["items"]) for r in snip.marketing_feature_block(marketing, features).collect()}
+    assert set(block) == {"p", "q", None} and block[None] == (["b"], [("n", ["c"])])
+    assert snip.marketing_feature_block(marketing, features).count() == 3
+    heads = {r.prodid: (r.head, r["items"]) for r in snip.feature_block(features).collect()}
+    assert heads == {None: ("Product Features", [("n", ["c"])]), "q": ("Product Features", [("m", ["d"])])}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from sheetsmith.plans import content_import as imp
 from sheetsmith.session import run_dir
 from sheetsmith.sources.content_files import import_manifest, watch_download_folder
 from sheetsmith.streaming.content_import import start_content_import
 
-GUIDS = ["1" * 36, "2" * 36, "3" * 36, "4" * 36]
+GUIDS = ["1" * 36, "2" * 36, "3" * 36, "4" * 36, "5" * 36]
 
 
 def _write(root, folder, name, data):
@@ -23,7 +24,7 @@ def test_stream_import_survives_restart_and_loads_each_file_once(spark):
     local_root = tempfile.mkdtemp(prefix="downloads-")
     root = "file:" + local_root
     listing = spark.createDataFrame(
-        [(GUIDS[0], 4, None), (GUIDS[1], 10, None), (GUIDS[2], 14, None), (GUIDS[3], 4, None)],
+        [(GUIDS[0], 4, None), (GUIDS[1], 10, None), (GUIDS[2], 14, None), (GUIDS[3], 4, None), (GUIDS[4], 4, None)],
         "contentguid string, mediatypeid int, url string",
     )
     manifest = import_manifest(listing, root)
@@ -48,6 +49,10 @@ def test_stream_import_survives_restart_and_loads_each_file_once(spark):
     # Files that arrive after the stop, including a late valid file for the rejected id.
     _write(local_root, "PRODUCT_FEATURES", f"{GUIDS[2]}.xml", b"\xef\xbb\xbf<body><ul><li>x</li></ul></body>")
     _write(local_root, "WHATS_IN_THE_BOX", f"{GUIDS[1].lower()}.xml", b"<body>stray</body>")
+    # One was modified long before the newest file seen so far.
+    _write(local_root, "MARKETING_TEXT", f"{GUIDS[4]}.xml", b"<body>old</body>")
+    old = time.time() - 60 * 86_400
+    os.utime(os.path.join(local_root, "MARKETING_TEXT", f"{GUIDS[4]}.xml"), (old, old))
     run()
     run()
     rows = {r.contentguid: (r.mediatypeid, r.content) for r in imp.read_content_table(spark, table).collect()}
@@ -55,6 +60,7 @@ def test_stream_import_survives_restart_and_loads_each_file_once(spark):
         GUIDS[0]: (4, "<body>first</body>"),
         GUIDS[2]: (14, "<body><ul><li>x</li></ul></body>"),
         GUIDS[3]: (4, "<body>stored</body>"),
+        GUIDS[4]: (4, "<body>old</body>"),
     }
     rejects = spark.read.parquet(f"{folder}/quarantine/rejects").collect()
     assert [(r.contentguid, r.reason) for r in rejects] == [(GUIDS[1], "malformed")]
