@@ -11,7 +11,9 @@ a threshold; groups are the connected components of the links.
 2. Documents with equal sets collapse into one representative before anything is compared.
 3. In each band bucket members are compared with one leader only. Members that this leaves in
    other components than the rest of their bucket are then compared across components, so no
-   link is lost and a group of k near copies costs about k comparisons, not k * k.
+   link is lost and a group of k near copies costs about k comparisons, not k * k. There a
+   parity table of each set comes first: two tables differ in at most as many bits as the
+   sets in elements, which rules out pairs just under the threshold without their texts.
 4. Every candidate pair is confirmed on its full shingle sets.
 """
 
@@ -30,6 +32,7 @@ from sheetsmith.llm.words import WordHasher, Words, distinct, mix, windows
 from sheetsmith.session import Scratch, materialize
 
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
+_PARITY_BITS = 1024
 
 
 def super_minhash(sets: Words, slots: int) -> np.ndarray:
@@ -58,6 +61,14 @@ def super_minhash(sets: Words, slots: int) -> np.ndarray:
     return found
 
 
+def parities(sets: Words) -> np.ndarray:
+    """One row of 64-bit numbers per set: whether an odd number of elements falls on each bit."""
+    owner = np.repeat(np.arange(len(sets.counts)), sets.counts)
+    place = (sets.hashes % np.uint64(_PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(owner * _PARITY_BITS + place, minlength=len(sets.counts) * _PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(sets.counts), -1)
+
+
 def _signatures(width: int, bands: int, rows: int):
     slots = bands * rows
 
@@ -80,10 +91,10 @@ def _signatures(width: int, bands: int, rows: int):
                     sketch[:, k // 32] |= (signature[:, k] & np.uint64(3)) << np.uint64(2 * (k % 32))
                 lists = [pa.ListArray.from_arrays(
                     pa.array(np.arange(len(part) + 1, dtype=np.int32) * table.shape[1]), pa.array(table.view(np.int64).reshape(-1)))
-                    for table in (sketch, mix(keys))]
+                    for table in (sketch, mix(keys), parities(sets))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sets.counts), *(pa.array(prints[:, i].view(np.int64)) for i in (0, 1)), *lists],
-                    ["id", "n_shingles", "print_a", "print_b", "sketch", "bands"])
+                    ["id", "n_shingles", "print_a", "print_b", "sketch", "bands", "parity"])
 
     return run
 
@@ -133,14 +144,14 @@ def near_duplicates(
     signed = materialize(
         docs.mapInArrow(
             _signatures(width, bands, rows),
-            "id bigint, n_shingles bigint, print_a bigint, print_b bigint, sketch array<bigint>, bands array<bigint>"),
+            "id bigint, n_shingles bigint, print_a bigint, print_b bigint, sketch array<bigint>, bands array<bigint>, parity array<bigint>"),
         scratch.path("signatures"),
     )
     prints = ["n_shingles", "print_a", "print_b"]
     sets = materialize(
         signed.where("id is not null and n_shingles > 0").groupBy(*prints)
         .agg(F.min("id").alias("set_id"), F.count("*").alias("copies"),
-             *(F.first(c).alias(c) for c in ("sketch", "bands"))),
+             *(F.first(c).alias(c) for c in ("sketch", "bands", "parity"))),
         scratch.path("sets"),
     )
     members = sets.select(F.col("set_id").alias("id"), "n_shingles", "sketch", F.posexplode("bands").alias("at", "band"))
@@ -179,13 +190,15 @@ def near_duplicates(
         scratch.path("placed"),
     )
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    tags = sets.select(F.col("set_id").alias("id"), F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("tags"))
+    tags = sets.select(F.col("set_id").alias("id"), "parity", F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("tags"))
     apart = materialize(placed.join(mixed, "band").join(tags, "id"), scratch.path("apart"))
     left, right = apart.alias("l"), apart.alias("r")
     # A pair that meets in several bands is taken in the first one.
     met = F.exists(F.zip_with(F.slice("l.tags", F.lit(1), F.col("l.at")), F.slice("r.tags", F.lit(1), F.col("l.at")), lambda x, y: x == y), lambda x: x)
+    differing = sum((F.bit_count(F.get("l.parity", F.lit(k)).bitwiseXOR(F.get("r.parity", F.lit(k)))) for k in range(_PARITY_BITS // 64)), F.lit(0))
+    close = differing * (100 + percent) <= (F.col("l.n_shingles") + F.col("r.n_shingles")) * (100 - percent)
     crossing = left.join(
-        right, (F.col("l.band") == F.col("r.band")) & (F.col("l.root") < F.col("r.root")) & similar("l.", "r.") & ~met,
+        right, (F.col("l.band") == F.col("r.band")) & (F.col("l.root") < F.col("r.root")) & similar("l.", "r.") & close & ~met,
     ).select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
     more = materialize(confirmed(crossing.join(led, ["a", "b"], "left_anti")), scratch.path("more"))
     if not more.isEmpty():
