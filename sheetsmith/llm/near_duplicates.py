@@ -201,11 +201,14 @@ def near_duplicates(
         right, (F.col("l.band") == F.col("r.band")) & (F.col("l.root") < F.col("r.root")) & similar("l.", "r.") & close & ~met,
     ).select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
     more = materialize(confirmed(crossing.join(led, ["a", "b"], "left_anti")), scratch.path("more"))
-    if not more.isEmpty():
-        roots = components(links.union(more), scratch)
-
     groups = sets.select(*prints, "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         *prints, F.coalesce("root", "set_id").alias("component"))
+    if not more.isEmpty():
+        # Only the components found so far have to be joined, not their members anew.
+        between = more.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left").select(
+            F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct()
+        groups = groups.join(components(between, scratch).withColumnRenamed("node", "component"), "component", "left").select(
+            *prints, F.coalesce("root", "component").alias("component"))
     groups = materialize(groups, scratch.path("groups"))
     return signed.select("id", *prints).join(groups, prints, "left").select(
         "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"))
