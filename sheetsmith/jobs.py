@@ -7,6 +7,9 @@ folder named by ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
 from sheetsmith.plans import documents as docs
 from sheetsmith.plans import content_import as imp
-from sheetsmith.session import Scratch, materialize, run_dir
+from sheetsmith.session import Scratch, materialize, run_dir, written
 from sheetsmith.sources.catalog import Catalog, scan_catalog
 from sheetsmith.sources.content_files import (
     CONNECTOR_ROOT,
@@ -28,6 +31,8 @@ from sheetsmith.sources.content_files import (
 )
 from sheetsmith.sources.sinks import export_documents, read_documents, write_table
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- specifications
 
 
@@ -75,34 +80,35 @@ def image_attribute_rejects(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return img.image_attribute_rejects(c.content_meta, c.meta_values)
 
 
+def _from_renditions(spark: SparkSession, catalog_dir: str, label: str,
+                     make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write what ``make`` gives for the image renditions of the catalog's products."""
+    return written(spark, label, lambda scratch: make(docs.image_renditions(scan_catalog(spark, catalog_dir), scratch)))
+
+
 def product_image_renditions(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Image renditions attached to products."""
-    return docs.image_renditions(scan_catalog(spark, catalog_dir))
+    return _from_renditions(spark, catalog_dir, "renditions", lambda renditions: renditions)
 
 
 def max_width_per_image(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Largest rendition width of each image of each product."""
-    return img.max_width_per_image(product_image_renditions(spark, catalog_dir))
-
-
-def _written_renditions(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Renditions computed once and written, for jobs that read them several times."""
-    return docs.image_renditions(scan_catalog(spark, catalog_dir), run_dir(spark, "renditions"))
+    return _from_renditions(spark, catalog_dir, "image-widths", img.max_width_per_image)
 
 
 def widest_renditions(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Renditions at their image's largest width, ties included."""
-    return img.widest_renditions(_written_renditions(spark, catalog_dir))
+    return _from_renditions(spark, catalog_dir, "widest-renditions", img.widest_renditions)
 
 
 def image_thumbnails(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Widest renditions paired with their 200 and 75 pixel renditions."""
-    return img.image_thumbnails(_written_renditions(spark, catalog_dir))
+    return _from_renditions(spark, catalog_dir, "thumbnails", img.image_thumbnails)
 
 
 def image_gallery(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Each product's ordered image gallery."""
-    return img.image_gallery(image_thumbnails(spark, catalog_dir))
+    return _from_renditions(spark, catalog_dir, "gallery", lambda r: img.image_gallery(img.image_thumbnails(r)))
 
 
 def standard_image(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -112,7 +118,12 @@ def standard_image(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def dropped_gallery_images(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Product images that never reach the gallery for want of a thumbnail."""
-    return img.dropped_gallery_images(product_image_renditions(spark, catalog_dir))
+    return _from_renditions(spark, catalog_dir, "dropped-images", img.dropped_gallery_images)
+
+
+def image_rendition_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per product: images with and without thumbnails, and the share in the gallery."""
+    return _from_renditions(spark, catalog_dir, "image-coverage", img.rendition_coverage)
 
 
 # ---------------------------------------------------------------- snippets
@@ -176,10 +187,10 @@ def marketing_feature_block(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def catalog_document_table(
-    catalog: Catalog, products: DataFrame | None = None, scratch: Scratch | None = None
+    catalog: Catalog, scratch: Scratch, products: DataFrame | None = None
 ) -> tuple[DataFrame, docs.Sections]:
     """The typed document table of ``catalog`` (all its products, or ``products``) and its sections."""
-    sections = docs.build_sections(catalog, scratch=scratch)
+    sections = docs.build_sections(catalog, scratch)
     if products is None:
         products = docs.catalog_products(catalog)
     return docs.document_table(products, sections), sections
@@ -192,15 +203,14 @@ def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False,
     With ``table_dir`` the typed document table is written there first and the documents
     are rendered from it, so a later refresh can rebuild only the columns that change.
     """
-    scratch = Scratch(catalog.spark, "documents")
-    table, _ = catalog_document_table(catalog, scratch=scratch)
-    if table_dir is not None:
-        write_table(table, table_dir)
-        table = catalog.spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_dir)
-    if escape:
-        table = docs.escape_snippet_text(table)
-    export_documents(docs.render_documents(table), out_dir)
-    scratch.clear()
+    with Scratch(catalog.spark, "documents") as scratch:
+        table, _ = catalog_document_table(catalog, scratch)
+        if table_dir is not None:
+            write_table(table, table_dir)
+            table = catalog.spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_dir)
+        if escape:
+            table = docs.escape_snippet_text(table)
+        export_documents(docs.render_documents(table), out_dir)
     return read_documents(catalog.spark, out_dir)
 
 
@@ -215,23 +225,30 @@ def legacy_escaped_documents(spark: SparkSession, catalog_dir: str) -> DataFrame
     return build_documents_to(scan_catalog(spark, catalog_dir), out, escape=True)
 
 
-def documents_for_ids(catalog: Catalog, ids: DataFrame) -> DataFrame:
-    """Documents for the requested ids (column ``prodid``), unknown ids included.
+def documents_for_ids(catalog: Catalog, ids: DataFrame | list[str]) -> DataFrame:
+    """Documents for the requested ids (a list, or a column ``prodid``), unknown ids included.
 
     Every input is first restricted to the requested products, so the work is that of
     the requested products only; an id the catalog does not know gets the seven-key
     document with empty sections.
     """
-    wanted = ids.select("prodid").where(F.col("prodid").isNotNull()).distinct()
-    restricted = catalog.for_products(wanted)
-    table, _ = catalog_document_table(restricted, products=wanted)
-    return docs.render_documents(table)
+    spark = catalog.spark
+    if isinstance(ids, DataFrame):
+        wanted = ids.select("prodid").where(F.col("prodid").isNotNull()).distinct()
+    else:
+        ids = sorted({i for i in ids if i is not None})
+        wanted = spark.createDataFrame([(i,) for i in ids], "prodid string")
+
+    def build(scratch: Scratch) -> DataFrame:
+        restricted = catalog.for_products(ids, scratch)
+        return docs.render_documents(catalog_document_table(restricted, scratch, wanted)[0])
+
+    return written(spark, "requested-documents", build)
 
 
 def product_documents_for_ids(spark: SparkSession, catalog_dir: str, ids: list[str]) -> DataFrame:
     """Documents for a list of product ids."""
-    wanted = spark.createDataFrame([(i,) for i in ids], "prodid string")
-    return documents_for_ids(scan_catalog(spark, catalog_dir), wanted)
+    return documents_for_ids(scan_catalog(spark, catalog_dir), ids)
 
 
 DOCUMENT_TABLE_SCHEMA = (
@@ -246,18 +263,17 @@ DOCUMENT_TABLE_SCHEMA = (
 
 def product_document_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every product document as typed nested columns, written as Parquet."""
-    scratch = Scratch(spark, "document-table")
-    table, _ = catalog_document_table(scan_catalog(spark, catalog_dir), scratch=scratch)
     out = run_dir(spark, "document-table")
-    write_table(table, out)
-    scratch.clear()
+    with Scratch(spark, "document-table") as scratch:
+        write_table(catalog_document_table(scan_catalog(spark, catalog_dir), scratch)[0], out)
     return spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(out)
 
 
 def document_section_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per product: entries in each section and whether a description exists."""
     catalog = scan_catalog(spark, catalog_dir)
-    return docs.section_coverage(docs.catalog_products(catalog), docs.build_sections(catalog))
+    return written(spark, "section-coverage", lambda scratch: docs.section_coverage(
+        docs.catalog_products(catalog), docs.build_sections(catalog, scratch)))
 
 
 # ---------------------------------------------------------------- content import
@@ -285,14 +301,18 @@ def stray_content_files(spark: SparkSession, catalog_dir: str, root: str = CONNE
     return stray_files(import_manifest(c.digital_content, root), c.content_files)
 
 
-def _checked(catalog: Catalog, root: str) -> DataFrame:
-    return imp.check_manifest(import_manifest(catalog.digital_content, root), catalog.content_files)
+def _checked(catalog: Catalog, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """The checked manifest, without content ids in ``stored``, whose files are not read."""
+    manifest = import_manifest(catalog.digital_content, root)
+    if stored is not None:
+        manifest = imp.not_stored(manifest, stored)
+    return imp.check_manifest(manifest, catalog.content_files)
 
 
 def content_import_rejects(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
     """Every manifest row an append cannot load, with the reason."""
     c = scan_catalog(spark, catalog_dir)
-    return imp.import_rejects(_checked(c, root), c.content_store)
+    return imp.import_rejects(_checked(c, root, c.content_store))
 
 
 def content_import_summary(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
@@ -319,26 +339,22 @@ def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
                    root: str = CONNECTOR_ROOT, strict: bool = False) -> DataFrame:
     """Append new valid snippet files to the content table at ``table_path``.
 
-    The checked manifest is written once (so the file reads and XML checks run once for
-    the load), rejects are quarantined with their reason, and only content ids not yet in
-    the table are appended. With ``strict``, the checks first run without writing, and any
-    rejected file (other than a duplicate) fails the import before anything is written.
+    Only files of content ids not yet in the table are read. Their checks run once and are
+    written, rejects are quarantined with their reason, and valid rows are appended. With
+    ``strict``, any rejected file (other than a duplicate) fails the import before the
+    table or the quarantine changes.
     """
     spark = catalog.spark
     current = imp.read_content_table(spark, table_path)
-    if strict:
-        # Decide before anything is written, so a failed strict import leaves no trace.
-        failing = imp.import_rejects(_checked(catalog, root), current).where(
-            F.col("reason") != imp.DUPLICATE
-        ).count()
-        if failing:
-            raise imp.ImportRejected(failing)
-    scratch = Scratch(spark, "content-import")
-    checked = materialize(_checked(catalog, root), scratch.path("checked"))
-    rejects = imp.import_rejects(checked, current)
-    imp.write_rejects(rejects, f"{quarantine_path}/rejects")
-    imp.append_content(spark, checked, table_path)
-    scratch.clear()
+    with Scratch(spark, "content-import") as scratch:
+        checked = materialize(_checked(catalog, root, current), scratch.path("checked"))
+        rejects = imp.import_rejects(checked)
+        if strict:
+            failing = rejects.where(F.col("reason") != imp.DUPLICATE).count()
+            if failing:
+                raise imp.ImportRejected(failing)
+        imp.write_rejects(rejects, f"{quarantine_path}/rejects")
+        imp.append_content(spark, checked, table_path)
     return imp.read_content_table(spark, table_path)
 
 
@@ -351,13 +367,12 @@ def reload_content(catalog: Catalog, table_path: str, out_path: str, quarantine_
     the same table.
     """
     spark = catalog.spark
-    scratch = Scratch(spark, "content-reload")
-    checked = materialize(_checked(catalog, root), scratch.path("checked"))
     current = imp.read_content_table(spark, table_path)
-    imp.write_rejects(checked.where(F.col("reason").isNotNull()).select(*imp.REJECT_COLUMNS),
-                      f"{quarantine_path}/rejects")
-    imp.write_content_table(imp.reloaded_content(checked, current), out_path)
-    scratch.clear()
+    with Scratch(spark, "content-reload") as scratch:
+        checked = materialize(_checked(catalog, root), scratch.path("checked"))
+        imp.write_rejects(checked.where(F.col("reason").isNotNull()).select(*imp.REJECT_COLUMNS),
+                          f"{quarantine_path}/rejects")
+        imp.write_content_table(imp.reloaded_content(checked, current), out_path)
     return imp.read_content_table(spark, out_path)
 
 
@@ -370,13 +385,17 @@ def import_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def import_digital_content_strict(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The content table after a strict import: unchanged when any listed file is rejected."""
+    """The content table after a strict import: unchanged when any listed file is rejected.
+
+    The number of rejected files is then logged as an error.
+    """
     catalog = scan_catalog(spark, catalog_dir)
     folder = run_dir(spark, "content-import-strict")
     table = seed_content_table(catalog, folder)
     try:
         return import_content(catalog, table, f"{folder}/quarantine", strict=True)
-    except imp.ImportRejected:
+    except imp.ImportRejected as rejected:
+        log.error("Strict import failed: %s", rejected)
         return imp.read_content_table(spark, table)
 
 
@@ -402,23 +421,22 @@ def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, co
     spark = catalog.spark
     before = imp.read_content_table(spark, content_path)
     after = reload_content(catalog, content_path, f"{folder}/content", f"{folder}/quarantine", root)
-    scratch = Scratch(spark, "document-refresh")
-    changed = materialize(imp.content_differences(before, after), scratch.path("changed"))
-    affected = materialize(
-        catalog.content_links.join(changed, "contentguid", "left_semi")
-        .select("prodid").where(F.col("prodid").isNotNull()).distinct(),
-        scratch.path("affected"),
-    )
-    stored = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_path)
-    rebuilt = docs.refresh_snippet_columns(stored, catalog.replace(content_store=after), affected)
-    table_out = f"{folder}/table"
-    write_table(stored.join(affected, "prodid", "left_anti").unionByName(rebuilt), table_out)
-    merged_table = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_out)
-    rendered = docs.render_documents(merged_table.join(affected, "prodid", "left_semi"))
-    kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
     out = f"{folder}/documents"
-    export_documents(kept.unionByName(rendered), out)
-    scratch.clear()
+    with Scratch(spark, "document-refresh") as scratch:
+        changed = materialize(imp.content_differences(before, after), scratch.path("changed"))
+        affected = materialize(
+            catalog.content_links.join(changed, "contentguid", "left_semi")
+            .select("prodid").where(F.col("prodid").isNotNull()).distinct(),
+            scratch.path("affected"),
+        )
+        stored = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_path)
+        rebuilt = docs.refresh_snippet_columns(stored, catalog.replace(content_store=after), affected, scratch)
+        table_out = f"{folder}/table"
+        write_table(stored.join(affected, "prodid", "left_anti").unionByName(rebuilt), table_out)
+        merged_table = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_out)
+        rendered = docs.render_documents(merged_table.join(affected, "prodid", "left_semi"))
+        kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
+        export_documents(kept.unionByName(rendered), out)
     return read_documents(spark, out)
 
 

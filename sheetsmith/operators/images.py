@@ -58,18 +58,20 @@ def image_attribute_rejects(content_meta: DataFrame, meta_values: DataFrame) ->
     return bad.select("contentguid", "metaatrid", "value").distinct()
 
 
-def product_image_renditions(
-    digital_content: DataFrame, content_links: DataFrame, renditions: DataFrame
-) -> DataFrame:
-    """Renditions attached to products: URL, integer size, weight and image id.
-
-    Renditions are joined to their listing rows first (both keyed by rendition id, no
-    skew), and only then to the product links, whose hot keys are shared snippets that
-    find no image rows at all.
-    """
+def listed_renditions(digital_content: DataFrame, renditions: DataFrame) -> DataFrame:
+    """Renditions with the URL of their listing row."""
     images = filter_media(digital_content, [IMAGE_MEDIA_TYPE]).select("contentguid", "url")
-    with_url = renditions.join(images, "contentguid", "inner")
-    linked = content_links.select("prodid", "contentguid").join(with_url, "contentguid", "inner")
+    return renditions.join(images, "contentguid", "inner")
+
+
+def product_image_renditions(content_links: DataFrame, listed: DataFrame) -> DataFrame:
+    """Listed renditions attached to products: URL, integer size, weight and image id.
+
+    ``listed`` should be a stored table: adaptive execution splits the links of a content
+    id shared by very many products only if both sides of the join come straight from a
+    shuffle.
+    """
+    linked = content_links.select("prodid", "contentguid").join(listed, "contentguid", "inner")
     return linked.select(*RENDITION_COLUMNS)
 
 
@@ -115,6 +117,23 @@ def standard_image(gallery: DataFrame) -> DataFrame:
     return gallery.select("prodid", *[first[c].alias(c) for c in IMAGE_FIELDS])
 
 
+def rendition_coverage(renditions: DataFrame) -> DataFrame:
+    """Per product: its images, those with a 200 and a 75 pixel rendition, and in the gallery.
+
+    ``gallery_share`` is the share of the images that have both thumbnails and so reach the
+    gallery. Renditions without an image id belong to no image.
+    """
+    flags = renditions.where(F.col("imageid").isNotNull()).groupBy("prodid", "imageid").agg(
+        F.max((F.col("width") == SMALL_WIDTH).cast("int")).alias("small"),
+        F.max((F.col("width") == TINY_WIDTH).cast("int")).alias("tiny"),
+    )
+    counts = flags.groupBy("prodid").agg(
+        F.count(F.lit(1)).alias("images"), F.sum("small").alias("with_200"), F.sum("tiny").alias("with_75"),
+        F.sum(F.col("small") * F.col("tiny")).alias("in_gallery"),
+    )
+    return counts.withColumn("gallery_share", F.col("in_gallery") / F.col("images"))
+
+
 def dropped_gallery_images(renditions: DataFrame) -> DataFrame:
     """Images with renditions that never reach the gallery for want of a thumbnail.
 

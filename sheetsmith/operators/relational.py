@@ -103,22 +103,27 @@ def pivot_attributes(
     """Entity-attribute-value rows to one wide row per entity and value combination.
 
     ``columns`` maps an attribute id to its output column and an optional parser (whose
-    NULL result drops the value). Each attribute's rows are resolved through the
-    vocabulary, then the attributes are inner-joined on the entity: a missing attribute
-    drops the entity, repeated attributes or vocabulary ids multiply it, and no entity's
-    rows are ever gathered into one array.
+    NULL result drops the value). The rows are read, resolved through the vocabulary and
+    shuffled by entity once. A missing attribute drops the entity; repeated attributes or
+    vocabulary ids multiply it. An entity's values are held together, as all of their
+    combinations are put out anyway.
     """
-    wide = None
+    if not columns:
+        raise ValueError("pivot_attributes needs at least one attribute")
+    wanted = rows.where(F.col(attribute).isin(list(columns)) & F.col(entity).isNotNull())
+    resolved = wanted.join(vocab, value_id, "inner")
+    lists = []
     for attr, (name, parse) in columns.items():
-        resolved = rows.where(F.col(attribute) == attr).join(vocab, value_id, "inner")
         value = F.col(vocab_text) if parse is None else parse(F.col(vocab_text))
-        part = resolved.select(entity, value.alias(name))
+        counts = F.col(attribute) == attr
         if parse is not None:
-            part = part.where(F.col(name).isNotNull())
-        wide = part if wide is None else wide.join(part, entity, "inner")
-    if wide is None:
-        raise ValueError("pivot_attributes needs at least one attribute")
-    return wide.select(entity, *[name for name, _ in columns.values()])
+            counts = counts & value.isNotNull()
+        # In a struct, a NULL text is a value like any other.
+        lists.append(F.collect_list(F.when(counts, F.struct(value.alias(name)))).alias(name))
+    wide = resolved.groupBy(entity).agg(*lists)
+    for name, _ in columns.values():
+        wide = wide.withColumn(name, F.explode(name)).withColumn(name, F.col(name)[name])
+    return wide
 
 
 def first_row_per_key(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:

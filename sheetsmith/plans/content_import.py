@@ -72,17 +72,15 @@ def check_manifest(manifest: DataFrame, files: DataFrame, how: str = "left") ->
     )
 
 
-def _ranked_valid(checked: DataFrame) -> DataFrame:
-    """Valid rows ranked within their content id (at most one row per media type)."""
-    order = Window.partitionBy("contentguid").orderBy(
-        F.col("mediatypeid").asc_nulls_last(), F.col("path").asc_nulls_last()
-    )
-    return checked.where(F.col("reason").isNull()).withColumn("rank", F.row_number().over(order))
+def _place(*keys: str | Column) -> Column:
+    """The place of a row among those with equal ``keys``; of valid rows the first is loaded."""
+    return F.row_number().over(
+        Window.partitionBy(*keys).orderBy(F.asc_nulls_last("mediatypeid"), F.asc_nulls_last("path")))
 
 
 def load_winners(checked: DataFrame) -> DataFrame:
     """One valid row per content id: the lowest media type wins, deterministically."""
-    return _ranked_valid(checked).where(F.col("rank") == 1).select(*CONTENT_COLUMNS)
+    return checked.where("reason is null").withColumn("place", _place("contentguid")).where("place = 1").select(*CONTENT_COLUMNS)
 
 
 def stored_keys(stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -96,26 +94,25 @@ def stored_keys(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return stored.select("contentguid").join(wanted, "contentguid", "left_semi").distinct()
 
 
-def import_rejects(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Manifest rows an append cannot load, with the first failing reason.
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose content id ``stored`` does not hold yet."""
+    return rows.join(stored_keys(stored, rows), "contentguid", "left_anti")
+
 
-    Rows of content ids already stored are not rejects; of several valid rows of one new
-    content id, all but the loaded one are rejected as duplicates.
+def import_rejects(checked: DataFrame) -> DataFrame:
+    """Checked rows of new content ids that an append cannot load, with the reason.
+
+    Of several valid rows of one content id, all but the loaded one are duplicates.
     """
-    keys = stored_keys(stored, checked)
-    failing = checked.where(F.col("reason").isNotNull()).join(keys, "contentguid", "left_anti")
-    duplicates = (
-        _ranked_valid(checked.join(keys, "contentguid", "left_anti"))
-        .where(F.col("rank") > 1)
-        .withColumn("reason", F.lit(DUPLICATE))
-    )
-    return failing.select(*REJECT_COLUMNS).unionByName(duplicates.select(*REJECT_COLUMNS))
+    reason = F.coalesce("reason", F.when(F.col("place") > 1, F.lit(DUPLICATE)))
+    ranked = checked.select(*REJECT_COLUMNS).withColumn("place", _place("contentguid", F.col("reason").isNull()))
+    return ranked.withColumn("reason", reason).where("reason is not null").select(*REJECT_COLUMNS)
 
 
 def new_content(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows an append loads: winners whose content id is not stored yet."""
     valid = checked.where(F.col("reason").isNull())
-    return load_winners(valid.join(stored_keys(stored, valid), "contentguid", "left_anti"))
+    return load_winners(not_stored(valid, stored))
 
 
 def reloaded_content(checked: DataFrame, stored: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from sheetsmith.functions.columns import json_members_text, xml_escape
 from sheetsmith.operators import images as img
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
-from sheetsmith.session import Scratch, materialize, run_dir
+from sheetsmith.session import Scratch, materialize
 from sheetsmith.sources.catalog import Catalog
 
 TABLE_COLUMNS = [
@@ -50,28 +50,23 @@ class Sections:
     extended: DataFrame
 
 
-def image_renditions(catalog: Catalog, written_to: str | None = None) -> DataFrame:
+def image_renditions(catalog: Catalog, scratch: Scratch) -> DataFrame:
     """Product image renditions of a catalog (pivot, listing and links joined).
 
-    The thumbnail pairing reads the renditions four times (maximum, widest, 200 and 75
-    pixel sides). With ``written_to`` they are computed once and written there as
-    Parquet, and every branch reads that table instead of re-running the pivot and joins.
+    They are computed once and written to ``scratch``, because the thumbnail pairing reads
+    them four times (maximum, widest, 200 and 75 pixel sides).
     """
     renditions = img.pivot_image_attributes(catalog.content_meta, catalog.meta_values)
-    linked = img.product_image_renditions(catalog.digital_content, catalog.content_links, renditions)
-    return linked if written_to is None else materialize(linked, written_to)
+    listed = materialize(img.listed_renditions(catalog.digital_content, renditions), scratch.path("listed"))
+    return materialize(img.product_image_renditions(catalog.content_links, listed), scratch.path("renditions"))
 
 
-def build_sections(catalog: Catalog, renditions: DataFrame | None = None,
-                   scratch: Scratch | None = None) -> Sections:
+def build_sections(catalog: Catalog, scratch: Scratch) -> Sections:
     """Plan every section of the document for all products of ``catalog``.
 
-    Without ``renditions``, they are written once (see :func:`image_renditions`) into a
-    folder of ``scratch`` if given, else into a new folder under the shared folder.
+    The sections read intermediate tables in ``scratch``, which must outlive them.
     """
-    if renditions is None:
-        folder = scratch.path("renditions") if scratch else run_dir(catalog.spark, "renditions")
-        renditions = image_renditions(catalog, folder)
+    renditions = image_renditions(catalog, scratch)
     gallery = img.image_gallery(img.image_thumbnails(renditions))
     store = catalog.content_store
     counts = snip.link_counts(catalog.content_links)
@@ -140,14 +135,14 @@ def snippet_columns(catalog: Catalog) -> list[DataFrame]:
     ]
 
 
-def refresh_snippet_columns(table: DataFrame, catalog: Catalog, products: DataFrame) -> DataFrame:
+def refresh_snippet_columns(table: DataFrame, catalog: Catalog, products: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows of ``table`` for ``products`` with their snippet columns rebuilt from ``catalog``.
 
     Images, descriptions and specifications do not depend on the content table, so they
     are taken from the stored rows; only marketing lines, box lines and features are
     recomputed, from the snippets the requested products link to.
     """
-    restricted = catalog.for_products(products)
+    restricted = catalog.for_products(products, scratch)
     rows = table.join(products.select("prodid"), "prodid", "left_semi").drop(*SNIPPET_COLUMNS)
     for part in snippet_columns(restricted):
         rows = rows.join(part, "prodid", "left")

@@ -8,6 +8,7 @@ folder of its own (as tests do).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 import tempfile
 import uuid
 
@@ -97,6 +98,12 @@ class Scratch:
         self.label = label
         self.paths: list[str] = []
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.clear()
+
     def path(self, name: str) -> str:
         """A new folder for one intermediate table of this run."""
         made = run_dir(self.spark, f"{self.label}-{name}")
@@ -111,3 +118,9 @@ class Scratch:
             target = jvm.org.apache.hadoop.fs.Path(made)
             target.getFileSystem(conf).delete(target, True)
         self.paths.clear()
+
+
+def written(spark: SparkSession, label: str, make: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """Write what ``make`` returns to the shared folder and remove its intermediate tables."""
+    with Scratch(spark, label) as scratch:
+        return materialize(make(scratch), run_dir(spark, label))

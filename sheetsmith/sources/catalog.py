@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.operators.relational import select_products
+from sheetsmith.session import Scratch, materialize
 
 # Column layout of every catalog table, as DDL strings.
 SCHEMAS: dict[str, str] = {
@@ -77,15 +78,16 @@ class Catalog:
         merged.update(tables)
         return Catalog(self.spark, self.folder, **merged)
 
-    def for_products(self, ids: DataFrame) -> "Catalog":
-        """Restrict every product-keyed input to the products in ``ids`` (column prodid).
+    def for_products(self, ids: DataFrame | list[str], scratch: Scratch) -> "Catalog":
+        """Restrict every product-keyed input to the products ``ids`` (a list, or a column prodid).
 
-        Product tables are semi-joined with the ids; content-keyed tables are semi-joined
-        with the content ids those products link to, so that only the snippets and image
-        renditions of the requested products are parsed, pivoted and joined.
+        Product tables keep the wanted ids only, by a filter in the scan for a list and by a
+        semi join for a table. Their links are written to ``scratch`` once; content-keyed
+        tables are semi-joined with the content ids in them, so that only the snippets and
+        image renditions of the requested products are parsed, pivoted and joined.
         """
-        wanted = ids.select("prodid").where(F.col("prodid").isNotNull())
-        links = select_products(self.table("content_links"), wanted)
+        wanted = ids.select("prodid").where(F.col("prodid").isNotNull()) if isinstance(ids, DataFrame) else ids
+        links = materialize(select_products(self.table("content_links"), wanted), scratch.path("links"))
         linked = links.select("contentguid").where(F.col("contentguid").isNotNull())
         restricted = {
             "content_links": links,

@@ -44,13 +44,12 @@ def start_content_import(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # A fresh scratch folder per attempt: a replayed batch never touches an earlier one.
-        scratch = Scratch(spark, f"stream-batch-{batch_id}")
-        checked = materialize(imp.check_manifest(manifest, batch, how="inner"), scratch.path("checked"))
-        current = imp.read_content_table(spark, table_path)
-        rejects = imp.import_rejects(checked, current).withColumn("batch", F.lit(batch_id))
-        imp.write_rejects(rejects, f"{quarantine_path}/rejects")
-        imp.append_content(spark, checked, table_path)
-        scratch.clear()
+        with Scratch(spark, f"stream-batch-{batch_id}") as scratch:
+            checked = materialize(imp.check_manifest(manifest, batch, how="inner"), scratch.path("checked"))
+            current = imp.read_content_table(spark, table_path)
+            rejects = imp.import_rejects(imp.not_stored(checked, current)).withColumn("batch", F.lit(batch_id))
+            imp.write_rejects(rejects, f"{quarantine_path}/rejects")
+            imp.append_content(spark, checked, table_path)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

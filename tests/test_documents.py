@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetsmith import jobs
 from sheetsmith.plans import documents as docs
+from sheetsmith.session import Scratch
 from sheetsmith.sources.catalog import Catalog
 from tests.conftest import data_dir
 
@@ -179,8 +180,9 @@ def test_all_twelve_keys_for_a_complete_product(spark):
         ext_specs=t([("P", "s1", "h1", "b1")], "prodid string, sectid string, hdrid string, bodyid string"),
         ext_vocab=t([("s1", "General"), ("h1", "Colour"), ("b1", "Grey")], "id string, text string"),
     )
-    table, _ = jobs.catalog_document_table(catalog)
-    doc = pairs(docs.render_documents(table).first().document)
+    with Scratch(spark, "test") as scratch:
+        table, _ = jobs.catalog_document_table(catalog, scratch)
+        doc = pairs(docs.render_documents(table).first().document)
     assert [k for k, _ in doc] == [
         "ccs-tiled-gallery", "ccs-gallery", "ccs-standard-image", "ccs-mkt-desc", "ccs-in-the-box",
         "ccs-features", "ccs-ksp-features", "ccs-mkt-ksp-features", "ccs-standard-desc",

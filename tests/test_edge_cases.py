@@ -119,7 +119,7 @@ def test_import_rejects_each_bad_file_and_loads_the_rest(spark):
         content_files=spark.createDataFrame(files, "path string, modification_time timestamp, length bigint, content binary"),
     )
     checked = imp.check_manifest(import_manifest(catalog.digital_content), catalog.content_files)
-    rejects = {(r.contentguid, r.mediatypeid): r.reason for r in imp.import_rejects(checked, catalog.content_store).collect()}
+    rejects = {(r.contentguid, r.mediatypeid): r.reason for r in imp.import_rejects(imp.not_stored(checked, catalog.content_store)).collect()}
     assert rejects == {
         (guids["B"], 4): "encoding", (guids["C"], 4): "malformed", (guids["D"], 4): "malformed",
         (guids["E"], 4): "missing", (guids["F"], 4): "missing", (guids["G"], 4): "missing",

@@ -6,6 +6,8 @@ import re
 
 from sheetsmith import jobs
 from sheetsmith.operators import images as img
+from sheetsmith.session import Scratch, materialize
+from sheetsmith.sources.catalog import scan_catalog
 from tests.conftest import data_dir
 
 
@@ -24,9 +26,27 @@ def test_each_snippet_section_parses_once_with_the_type_filter_in_the_scan(spark
 def test_attribute_scans_are_pruned_and_filtered(spark):
     plan = _plan(jobs.pivot_image_attributes(spark, data_dir("sf0.01")))
     scans = [line for line in plan.splitlines() if "content_meta.parquet" in line]
-    assert len(scans) == 4
-    for attr in (3, 4, 7, 8):
-        assert any(f"EqualTo(metaatrid,{attr})" in line for line in scans)
+    assert len(scans) == 1 and "In(metaatrid, [3,4,7,8])" in scans[0]
+
+
+def test_both_sides_of_the_links_join_come_straight_from_a_shuffle(spark):
+    catalog = scan_catalog(spark, data_dir("sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with Scratch(spark, "test") as scratch:
+            renditions = img.pivot_image_attributes(catalog.content_meta, catalog.meta_values)
+            listed = materialize(img.listed_renditions(catalog.digital_content, renditions), scratch.path("listed"))
+            plan = _plan(img.product_image_renditions(catalog.content_links, listed))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    nodes = re.findall(r"(SortMergeJoin|Exchange|FileScan|Aggregate|Window)\b", plan)
+    assert nodes == ["SortMergeJoin", "Exchange", "FileScan", "Exchange", "FileScan"]
+
+
+def test_requested_ids_reach_the_scans(spark):
+    with Scratch(spark, "test") as scratch:
+        restricted = scan_catalog(spark, data_dir("sf0.01")).for_products(["a", "b"], scratch)
+        assert "In(prodid, [a,b])" in _plan(restricted.main_specs)
 
 
 def test_widest_renditions_join_only_on_product_and_image(spark):
