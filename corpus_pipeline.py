@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.llm.decontamination import without_leaks
-from sheetsmith.llm.joins import written
 from sheetsmith.llm.language import UNKNOWN, language, train_language_model
 from sheetsmith.llm.near_duplicates import without_near_duplicates
 from sheetsmith.llm.packing import pack
 from sheetsmith.llm.secret_scan import mask, scan_secrets
-from sheetsmith.session import materialize, run_dir
+from sheetsmith.session import materialize, run_dir, written
 
 LEAST_SCORE = 0.5
 

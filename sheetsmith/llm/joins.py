@@ -1,14 +1,10 @@
-"""Helpers for joins with small tables, and for results that need intermediate tables."""
+"""Joins with tables that are small in most corpora."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetsmith.session import Scratch, materialize, run_dir
-
 BROADCAST_ROWS = 500_000
 
 
@@ -19,12 +15,3 @@ def sized(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     broadcast spares a shuffle of the texts on the other side.
     """
     return F.broadcast(table) if table.count() <= max_rows else table
-
-
-def written(spark: SparkSession, label: str, make: Callable[[Scratch], DataFrame]) -> DataFrame:
-    """Write what ``make`` returns to the shared folder and remove its intermediate tables."""
-    scratch = Scratch(spark, label)
-    try:
-        return materialize(make(scratch), run_dir(spark, label))
-    finally:
-        scratch.clear()

@@ -142,4 +142,5 @@ def language(text: str | Column, model: LanguageModel) -> Column:
             names = np.where(some, np.array(known.languages, dtype=object)[best], UNKNOWN)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang", "score"])
 
-    return identify(text)
+    # Else a filter on the result would have every text scored twice.
+    return identify.asNondeterministic()(text)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.llm import decontamination, language, licenses, main_text, near_duplicates, packing, quality, secret_scan, sharding, url_filter
-from sheetsmith.llm.joins import written
-from sheetsmith.session import Scratch
+from sheetsmith.session import Scratch, written
 
 SHARDS = 40
 URL_RULES = [
