@@ -58,8 +58,7 @@ def groupwise_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """The rows of ``df`` at their group's maximum of ``col``, ties and repeats included.
 
     The maximum is aggregated map-side and joined back, rather than computed over a window,
-    so a very large group is never sorted in one task: the join can be split by adaptive
-    skew handling. Rows with a NULL key or value never match.
+    so no group is sorted as a whole. The join itself keeps each group in one task. Rows with a NULL key or value never match.
     """
     top = max_per_group(df, keys, col, "__max")
     # ">=" equals "==" here (nothing exceeds its group's maximum), but unlike an equality
