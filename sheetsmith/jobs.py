@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.xmltext import LIST_ITEM_TEXT
-from sheetsmith.operators import fragments, quality
+from sheetsmith.operators import downloads, fragments, quality
 from sheetsmith.operators import images as img
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
 from sheetsmith.plans import documents as docs
 from sheetsmith.plans import content_import as imp
+from sheetsmith.plans import delivery
 from sheetsmith.session import Scratch, materialize, run_dir, written
 from sheetsmith.sources.catalog import Catalog, scan_catalog
 from sheetsmith.sources.content_files import (
     CONNECTOR_ROOT,
     import_manifest,
     ingest_files,
+    qualified,
+    scan_download_folder,
     stray_files,
     validate_files,
 )
@@ -65,6 +68,13 @@ def extended_specifications(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return specs.extended_specifications(specs.decoded_ext_specs(c.ext_specs, c.ext_vocab))
 
 
+def specification_filters(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """How many products have each specification name and value: the filters of a product search."""
+    c = scan_catalog(spark, catalog_dir)
+    return specs.specification_filters(
+        specs.decoded_main_specs(c.main_specs, c.main_vocab), specs.decoded_ext_specs(c.ext_specs, c.ext_vocab))
+
+
 # ---------------------------------------------------------------- images
 
 
@@ -126,6 +136,12 @@ def image_rendition_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame
     return _from_renditions(spark, catalog_dir, "image-coverage", img.rendition_coverage)
 
 
+def product_downloads(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Each product's data sheets, user manuals and quick start guides."""
+    c = scan_catalog(spark, catalog_dir)
+    return downloads.product_downloads(c.digital_content, c.content_links)
+
+
 # ---------------------------------------------------------------- snippets
 
 
@@ -358,6 +374,17 @@ def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
     return imp.read_content_table(spark, table_path)
 
 
+def import_download_folder(catalog: Catalog, root: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """Append new valid snippet files from the download folders under ``root``.
+
+    As :func:`import_content`, but the files are read from the folders themselves and not
+    from the catalog's file listing.
+    """
+    root = qualified(catalog.spark, root)
+    found = catalog.replace(content_files=scan_download_folder(catalog.spark, root))
+    return import_content(found, table_path, quarantine_path, root)
+
+
 def reload_content(catalog: Catalog, table_path: str, out_path: str, quarantine_path: str,
                    root: str = CONNECTOR_ROOT) -> DataFrame:
     """Upsert valid snippet files into the content table; write the result to ``out_path``.
@@ -467,6 +494,23 @@ def document_changes(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return docs.document_changes(read_documents(spark, before_path), after)
 
 
+def refresh_after_delivery(before: Catalog, after: Catalog, documents_path: str, out_path: str) -> DataFrame:
+    """Update product documents from the catalog ``before`` a delivery to the one ``after`` it.
+
+    ``documents_path`` holds the documents of ``before``. Only products that a changed row
+    of any table affects are built anew; products that are gone lose their document, and all
+    others keep theirs as written. The result is written to ``out_path``, a new folder.
+    """
+    spark = after.spark
+    with Scratch(spark, "delivery") as scratch:
+        affected = materialize(delivery.affected_products(before, after), scratch.path("affected"))
+        present = materialize(docs.catalog_products(after).join(affected, "prodid", "left_semi"), scratch.path("present"))
+        table, _ = catalog_document_table(after.for_products(present, scratch), scratch, present)
+        kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
+        export_documents(kept.unionByName(docs.render_documents(table)), out_path)
+    return read_documents(spark, out_path)
+
+
 # ---------------------------------------------------------------- catalog quality
 
 

@@ -57,3 +57,14 @@ def extended_specifications(decoded: DataFrame) -> DataFrame:
     """
     item = F.struct(F.col("name"), F.col("lines"))
     return nest_groups(decoded, ["prodid"], "head", item, [asc("name"), asc("lines")])
+
+
+def specification_filters(main: DataFrame, extended: DataFrame) -> DataFrame:
+    """How many products have each specification name and value, from decoded lines.
+
+    A product counts once for a pair, wherever and however often it states it. Lines
+    without a product id, name or value are left out.
+    """
+    columns = ["prodid", "name", F.col("lines").alias("value")]
+    lines = main.select(columns).unionByName(extended.select(columns)).dropna()
+    return lines.groupBy("name", "value").agg(F.countDistinct("prodid").alias("products"))

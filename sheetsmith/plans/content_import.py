@@ -188,3 +188,17 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     readers take distinct rows.
     """
     rejects.write.mode("append").parquet(path)
+
+
+def compact_content_table(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
+    """Rewrite the content table at ``table_path`` with few large files, at ``out_path``.
+
+    Rows stay as they are and so does the partitioning by media type. Adaptive execution
+    merges the rows of small media types and splits large ones into files of about the
+    session's advisory partition size. ``out_path`` must not exist yet; it replaces the old
+    folder, which stays complete, so a run that stops half-way loses nothing. Readers and
+    imports move to ``out_path`` afterwards; no import may append to the old folder meanwhile.
+    """
+    rows = read_content_table(spark, table_path)
+    write_content_table(rows.hint("rebalance", F.col("mediatypeid")), out_path)
+    return read_content_table(spark, out_path)

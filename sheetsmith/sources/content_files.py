@@ -67,6 +67,12 @@ def _as_listing(files: DataFrame) -> DataFrame:
     return files.withColumnRenamed("modificationTime", "modification_time").select(*FILE_COLUMNS)
 
 
+def qualified(spark: SparkSession, root: str) -> str:
+    """``root`` as the file source names it in its paths, with a scheme."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def scan_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> DataFrame:
     """Scan the download folders as a file listing (whole files, read by the executors)."""
     files = (
