@@ -132,8 +132,14 @@ def dropped_gallery_images(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def image_rendition_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Per product: images with and without thumbnails, and the share in the gallery."""
-    return _from_renditions(spark, catalog_dir, "image-coverage", img.rendition_coverage)
+    """Per product: images with and without renditions of each kind, and the share in the gallery."""
+    c = scan_catalog(spark, catalog_dir)
+
+    def cover(scratch: Scratch) -> DataFrame:
+        images = materialize(img.listed_images(c.digital_content, c.content_meta, c.meta_values), scratch.path("images"))
+        return img.rendition_coverage(c.content_links, images, docs.image_renditions(c, scratch))
+
+    return written(spark, "image-coverage", cover)
 
 
 def product_downloads(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Per product: its images, those with thumbnails of each width, and the share with both.
+-- Per product: its images, those with renditions of each kind, and the share with both thumbnails.
 WITH resolved AS (
     SELECT m.contentguid, m.metaatrid, v.metavaluename AS value,
            TRY_CAST(regexp_extract(v.metavaluename, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1) AS INTEGER) AS n
@@ -17,13 +17,23 @@ WITH resolved AS (
     FROM content_links l
     JOIN digital_content d ON d.contentguid = l.contentguid AND d.mediatypeid = 15
     JOIN wide p ON p.contentguid = d.contentguid
+), known AS (
+    SELECT DISTINCT l.prodid, r.value AS imageid
+    FROM content_links l
+    JOIN digital_content d ON d.contentguid = l.contentguid AND d.mediatypeid = 15
+    JOIN resolved r ON r.contentguid = d.contentguid AND r.metaatrid = 8
+    WHERE l.prodid IS NOT NULL AND r.value IS NOT NULL
 ), images AS (
-    SELECT prodid, imageid, max((width = 200)::INT) AS small, max((width = 75)::INT) AS tiny
-    FROM renditions
-    WHERE imageid IS NOT NULL
-    GROUP BY prodid, imageid
+    SELECT k.prodid, k.imageid, count(r.width) > 0 AS widest,
+           count(*) FILTER (r.width = 200) > 0 AS small, count(*) FILTER (r.width = 75) > 0 AS tiny
+    FROM known k
+    LEFT JOIN renditions r ON r.prodid = k.prodid AND r.imageid = k.imageid
+    GROUP BY k.prodid, k.imageid
 )
-SELECT prodid, count(*) AS images, sum(small)::BIGINT AS with_200, sum(tiny)::BIGINT AS with_75,
-       sum(small * tiny)::BIGINT AS in_gallery, sum(small * tiny)::DOUBLE / count(*) AS gallery_share
+SELECT prodid, count(*) AS images,
+       count(*) FILTER (widest) AS with_widest, count(*) FILTER (NOT widest) AS without_widest,
+       count(*) FILTER (small) AS with_200, count(*) FILTER (NOT small) AS without_200,
+       count(*) FILTER (tiny) AS with_75, count(*) FILTER (NOT tiny) AS without_75,
+       count(*) FILTER (small AND tiny) AS in_gallery, count(*) FILTER (small AND tiny) / count(*) AS gallery_share
 FROM images
 GROUP BY prodid

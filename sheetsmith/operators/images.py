@@ -7,7 +7,7 @@ shows, per product, every image's widest rendition with its 200 and 75 pixel URL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import asc, collect_sorted, desc, int_text
@@ -52,10 +52,12 @@ def pivot_image_attributes(content_meta: DataFrame, meta_values: DataFrame) -> D
 
 
 def image_attribute_rejects(content_meta: DataFrame, meta_values: DataFrame) -> DataFrame:
-    """Resolved width, height and weight values that are not integer texts (distinct)."""
+    """Resolved width, height and weight values that are not integer texts (distinct).
+
+    A value without a text is one of them: it drops its rendition as well.
+    """
     resolved = resolve_attributes(content_meta, meta_values, list(INTEGER_ATTRIBUTES))
-    bad = resolved.where(F.col("value").isNotNull() & int_text("value").isNull())
-    return bad.select("contentguid", "metaatrid", "value").distinct()
+    return resolved.where(int_text("value").isNull()).distinct()
 
 
 def listed_renditions(digital_content: DataFrame, renditions: DataFrame) -> DataFrame:
@@ -117,21 +119,33 @@ def standard_image(gallery: DataFrame) -> DataFrame:
     return gallery.select("prodid", *[first[c].alias(c) for c in IMAGE_FIELDS])
 
 
-def rendition_coverage(renditions: DataFrame) -> DataFrame:
-    """Per product: its images, those with a 200 and a 75 pixel rendition, and in the gallery.
+def listed_images(digital_content: DataFrame, content_meta: DataFrame, meta_values: DataFrame) -> DataFrame:
+    """The image ids of every listed rendition, whatever other attributes it has."""
+    ids = resolve_attributes(content_meta, meta_values, [IMAGE_ID]).where(F.col("value").isNotNull())
+    return listed_renditions(digital_content, ids.select("contentguid", F.col("value").alias("imageid"))).drop("url")
+
+
+def rendition_coverage(content_links: DataFrame, images: DataFrame, renditions: DataFrame) -> DataFrame:
+    """Per product: how many of its images have a rendition of each kind and reach the gallery.
 
-    ``gallery_share`` is the share of the images that have both thumbnails and so reach the
-    gallery. Renditions without an image id belong to no image.
+    ``images`` are all listed images (a stored table, as in :func:`product_image_renditions`)
+    and ``renditions`` the products' complete renditions. ``gallery_share`` is the share of
+    images with both thumbnails. Rows without a product or image id are left out.
     """
-    flags = renditions.where(F.col("imageid").isNotNull()).groupBy("prodid", "imageid").agg(
-        F.max((F.col("width") == SMALL_WIDTH).cast("int")).alias("small"),
-        F.max((F.col("width") == TINY_WIDTH).cast("int")).alias("tiny"),
-    )
-    counts = flags.groupBy("prodid").agg(
-        F.count(F.lit(1)).alias("images"), F.sum("small").alias("with_200"), F.sum("tiny").alias("with_75"),
-        F.sum(F.col("small") * F.col("tiny")).alias("in_gallery"),
-    )
-    return counts.withColumn("gallery_share", F.col("in_gallery") / F.col("images"))
+    key = ["prodid", "imageid"]
+    known = content_links.join(images, "contentguid").select(*key, F.lit(None).cast("int").alias("width"))
+
+    def some(found: Column, name: str) -> Column:
+        return F.max(F.coalesce(found, F.lit(False)).cast("int")).alias(name)
+
+    width = F.col("width")
+    flags = known.unionByName(renditions.select(*key, "width")).dropna(subset=key).groupBy(key).agg(
+        some(width.isNotNull(), "widest"), some(width == SMALL_WIDTH, "200"), some(width == TINY_WIDTH, "75"))
+    counts = [F.sum(value).alias(f"{word}_{name}") for name in ("widest", "200", "75")
+              for word, value in (("with", F.col(name)), ("without", 1 - F.col(name)))]
+    counted = flags.groupBy("prodid").agg(
+        F.count(F.lit(1)).alias("images"), *counts, F.sum(F.col("200") * F.col("75")).alias("in_gallery"))
+    return counted.withColumn("gallery_share", F.col("in_gallery") / F.col("images"))
 
 
 def dropped_gallery_images(renditions: DataFrame) -> DataFrame:

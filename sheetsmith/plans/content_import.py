@@ -135,12 +135,11 @@ def import_summary(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def changed_content(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Content ids whose valid file text is new or differs from the stored text."""
-    store = stored.select("contentguid", F.col("content").alias("stored_text"), F.lit(1).alias("present"))
-    valid = checked.where(F.col("reason").isNull()).select("contentguid", "content")
-    joined = valid.join(store, "contentguid", "left")
-    differs = F.col("present").isNull() | ~F.col("content").eqNullSafe(F.col("stored_text"))
-    return joined.where(differs).select("contentguid").distinct()
+    """Content ids with a valid file that are new, or differ in text or media type from the stored row."""
+    row = F.struct("mediatypeid", "content")
+    valid = checked.where(F.col("reason").isNull()).select("contentguid", row.alias("listed"))
+    joined = valid.join(stored.select("contentguid", row.alias("stored")), "contentguid", "left")
+    return joined.where(~F.col("listed").eqNullSafe(F.col("stored"))).select("contentguid").distinct()
 
 
 def changed_content_products(changed: DataFrame, content_links: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def test_reload_and_changed_products(spark, name):
         else:
             assert got[guid] == store[guid]
     changed = {g for g, options in valid.items()
-               if g not in store or any(text != store[g][1] for _, text in options)}
+               if g not in store or any((mt, text) != store[g] for mt, text in options)}
     links = brute.read(folder, "content_links")
     want = {}
     for r in links.drop_duplicates().itertuples():
