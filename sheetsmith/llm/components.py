@@ -9,7 +9,7 @@ split the partition of a node that has very many links.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.session import Scratch, materialize
@@ -21,21 +21,25 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Links need no order and may repeat; links with a null end are ignored. An empty table
     gives an empty result.
     """
-    links = links.where("a != b")
-    links = links.union(links.select("b", "a")).distinct()
+    def offers_of(*pairs: tuple[str, str]) -> Column:
+        """One row ``node, to`` for each pair of columns."""
+        return F.inline(F.array(*(F.struct(F.col(node).alias("node"), F.col(to).alias("to")) for node, to in pairs)))
+
+    # A link is stored and joined once and serves both of its ends.
+    links = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = materialize(links, scratch.path("links"))
     roots = materialize(
-        links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+        links.select(offers_of(("a", "b"), ("b", "a"))).groupBy("node").agg(F.min("to").alias("least"))
         .select("node", F.least("node", "least").alias("parent")),
         scratch.path("roots"),
     )
     while True:
         higher = roots.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
         grand = materialize(roots.join(higher, "parent").select("node", "parent", "grand"), scratch.path("grand"))
-        near = links.join(grand.select(F.col("node").alias("b"), F.col("grand").alias("other")), "b")
-        hooks = near.join(grand.select(F.col("node").alias("a"), F.col("parent")), "a")
+        near = links.join(grand.toDF("b", "parent_b", "grand_b"), "b")
+        hooks = near.join(grand.toDF("a", "parent_a", "grand_a"), "a")
         offers = (
-            hooks.select(F.explode(F.array("a", "parent")).alias("node"), F.col("other").alias("to"))
+            hooks.select(offers_of(("a", "grand_b"), ("parent_a", "grand_b"), ("b", "grand_a"), ("parent_b", "grand_a")))
             .union(grand.select("node", "grand"))
             .groupBy("node").agg(F.min("to").alias("to"))
         )
