@@ -30,9 +30,11 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd l
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # A new element of these kinds closes an open one of the same group.
 _CLOSES = {"p": "p", "li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dd", "option": "option"}
-# Comments, elements whose content is no text, tags (with their names and attributes), declarations.
+# Comments, drawings that end in their own tag (a slash in an unquoted value doesn't end one), elements
+# whose content is no text, tags (with their names and attributes), declarations.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\s|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)|[^\s=/>]|/(?!>))*+/>"
+    r"|<(script|style|noscript|template|title|svg|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
