@@ -79,21 +79,30 @@ class _Grams:
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 20_000) -> LanguageModel:
-    """Fit the model on about ``max_rows`` of the rows that have a text and a language.
+    """Fit the model on about ``max_rows`` distinct texts that have a language.
 
-    The rows are chosen by a hash of their text, so the same table gives the same model.
+    Each language gives about ``max_rows`` divided by the number of languages, or all its texts if
+    it has fewer; what these leave free goes to the others. The texts are chosen by their hash, so
+    the same table gives the same model. Priors are the languages' shares of all rows.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    total = labelled.count()
-    if total > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    left, shares = max_rows, {}
+    for k, size in enumerate(sorted(sizes, key=lambda size: (size.texts, size.lang))):
+        bound = max(left // (len(sizes) - k), 1)
+        left -= min(size.texts, bound)
+        if size.texts > bound:
+            shares[size.lang] = int((1 << 40) * bound / size.texts)
+    if shares:
+        share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+        labelled = labelled.where(share.isNull() | (F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share))
+    labelled = labelled.distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, sums, texts = _Grams(), {}, {}
+        grams, sums = _Grams(), {}
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), dtype=object)
             for lang in set(langs):
-                texts[lang] = texts.get(lang, 0) + int((langs == lang).sum())
                 sums.setdefault(lang, np.zeros(BUCKETS, np.int64))
             for row, owner, buckets in grams(batch.column(0)):
                 of = langs[row + owner]
@@ -101,18 +110,13 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                     sums[lang] += np.bincount(buckets[of == lang].reshape(-1), minlength=BUCKETS)
         for lang, counts in sums.items():
             used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * (len(used) + 1)), pa.array(np.append(used, -1)), pa.array(np.append(counts[used], texts[lang]))],
-                ["lang", "bucket", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])], ["lang", "bucket", "n"])
 
     rows = labelled.mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(rows["lang"].unique())
+    languages = sorted(size.lang for size in sizes)
     counts = np.zeros((BUCKETS, max(len(languages), 1)))
-    priors = np.ones(max(len(languages), 1))
-    place = rows["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(dtype=np.int64)
-    bucket, n = rows["bucket"].to_numpy(), rows["n"].to_numpy()
-    counts[bucket[bucket >= 0], place[bucket >= 0]] = n[bucket >= 0]
-    priors[place[bucket < 0]] = n[bucket < 0]
+    counts[rows["bucket"].to_numpy(dtype=np.int64), rows["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(dtype=np.int64)] = rows["n"]
+    priors = np.array([size.n for size in sorted(sizes, key=lambda size: size.lang)] or [1.0])
     smooth = counts + 0.5
     return LanguageModel(languages or [UNKNOWN], np.log(smooth / smooth.sum(axis=0)).astype(np.float32), np.log(priors / priors.sum()))
 
