@@ -6,8 +6,10 @@ it leaked, in whatever order its parts appear.
 
 Runs of ``shortest`` words, hashed by a rolling Karp-Rabin hash, are the seeds: a document's
 seeds are looked up among those of the benchmark, and neighbouring seeds on one diagonal are a
-common run. Benchmark items travel to the documents in blocks of bounded size, so documents
-are neither shuffled nor compared with items that share no seed.
+common run. An item with fewer words is looked up whole, where it fills lines of a document: amid
+other words so short a phrase is no sign of a leak. Benchmark items travel to the documents in blocks of bounded size, so documents
+are neither shuffled nor compared with items that share no seed. In scripts without spaces every
+character is a word.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +63,7 @@ class _Block:
     """Benchmark items with the seeds to look for, sent to the executors."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, shortest: int):
-        words = WordHasher()(texts)
+        words = WordHasher(characters=True)(texts)
         seeds = windows(words, shortest)
         order = np.argsort(seeds.hashes, kind="stable")
         self.ids, self.sizes, self.shortest = ids, words.counts, shortest
@@ -68,9 +71,48 @@ class _Block:
         self.item = np.repeat(np.arange(len(ids)), seeds.counts)[order]
         self.position = (np.arange(len(order)) - np.repeat(seeds.starts[:-1], seeds.counts))[order]
         self.maybe: np.ndarray | None = None  # made by each task, which is cheaper than sending it
-
-    def leaks(self, texts: Words, coverage: float) -> Iterator[tuple[int, int, int, list]]:
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # by number of words: sorted hashes, items
+        for width in range(1, shortest):
+            items = np.flatnonzero(words.counts == width)
+            if len(items):
+                runs = windows(words, width)
+                hashes = runs.hashes[runs.starts[items]]
+                order = np.argsort(hashes, kind="stable")
+                self.short[width] = hashes[order], items[order]
+
+    def leaks(self, column: pa.Array, hasher: WordHasher, coverage: float) -> Iterator[tuple[int, int, int, list]]:
         """``(row, item, words covered, tiles)`` of every leak among a batch of texts."""
+        if not self.short:
+            yield from self._tiled(hasher(column), coverage)
+            return
+        split = pc.split_pattern(column.fill_null(""), "\n")
+        lines = hasher(split.flatten())
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        texts = Words(lines.hashes, np.diff(lines.starts[ends], prepend=0))
+        yield from self._tiled(texts, coverage)
+        yield from self._whole(texts, lines.starts)
+
+    def _whole(self, texts: Words, edges: np.ndarray) -> Iterator[tuple[int, int, int, list]]:
+        """Items too short for a seed that fill lines of a text; ``edges`` are the words where lines begin."""
+        edge = np.zeros(len(texts.hashes) + 1, dtype=bool)
+        edge[edges] = True
+        for width, (hashes, items) in self.short.items():
+            runs = windows(texts, width)
+            row = np.repeat(np.arange(len(texts.counts)), runs.counts)
+            position = np.arange(len(row)) - runs.starts[row]
+            first = texts.starts[row] + position
+            at = np.flatnonzero(edge[first] & edge[first + width])
+            low, high = (np.searchsorted(hashes, runs.hashes[at], side) for side in ("left", "right"))
+            seen = set()
+            for k in np.flatnonzero(high > low).tolist():
+                found = int(row[at[k]]), int(low[k])
+                if found not in seen:  # the first place in the text counts
+                    seen.add(found)
+                    for item in items[low[k] : high[k]].tolist():
+                        yield found[0], item, width, [(int(position[at[k]]), 0, width)]
+
+    def _tiled(self, texts: Words, coverage: float) -> Iterator[tuple[int, int, int, list]]:
+        """Items that share seeds with a text."""
         if self.maybe is None:
             self.maybe = np.zeros(1 << 22, dtype=bool)
             self.maybe[self.seeds & np.uint64((1 << 22) - 1)] = True
@@ -112,7 +154,8 @@ def leaked_passages(
     Returns ``doc_id, item_id, item_words, covered_words, tiles``; tiles give the word
     positions in document and item, and their length. Letter case of A-Z and the kind of
     white space don't matter. Null and empty texts share nothing; an item of fewer than
-    ``shortest`` words has no seed and is never reported; repeated rows are reported each.
+    ``shortest`` words is reported if it is the whole text or fills whole lines of it; repeated
+    rows are reported each.
     """
     id_type, item_type = docs.schema[id_col].dataType, benchmark.schema[item_col].dataType
     schema = (f"doc_id {id_type.simpleString()}, item_id {item_type.simpleString()}, item_words bigint, covered_words bigint, "
@@ -120,10 +163,10 @@ def leaked_passages(
 
     def search(items: _Block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hasher = WordHasher()
+            hasher = WordHasher(characters=True)
             tile = pa.list_(pa.struct([("doc_start", pa.int64()), ("item_start", pa.int64()), ("length", pa.int64())]))
             for batch in batches:
-                leaks = list(items.leaks(hasher(batch.column(1)), coverage))
+                leaks = list(items.leaks(batch.column(1), hasher, coverage))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array([r for r, *_ in leaks], pa.int64())),
                     items.ids.take(pa.array([i for _, i, *_ in leaks], pa.int64())),
@@ -149,10 +192,10 @@ def without_leaks(
 
     def clean(items: _Block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hasher = WordHasher()
+            hasher = WordHasher(characters=True)
             for batch in batches:
                 keep = np.ones(len(batch), dtype=bool)
-                keep[[r for r, *_ in items.leaks(hasher(batch.column(column)), coverage)]] = False
+                keep[[r for r, *_ in items.leaks(batch.column(column), hasher, coverage)]] = False
                 yield batch.filter(pa.array(keep))
         return run
 

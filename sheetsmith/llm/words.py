@@ -57,10 +57,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of the characters of scripts that put no spaces between words.
+
+    These are Thai, Lao, Burmese, Khmer, Chinese and Japanese, with their punctuation.
+    """
+    at = np.flatnonzero(data >= 0xE0)
+    pair = data[at].astype(np.int32) << 8 | data[np.minimum(at + 1, len(data) - 1)]
+    known = np.zeros(len(at), dtype=bool)
+    for low, high in ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0BF)):
+        known |= (pair >= low) & (pair <= high)
+    return at[known], at[known] + np.where(pair[known] >= 0xF000, 3, 2)
+
+
 class WordHasher:
-    """Turns string columns into hashed words; keeps its tables of powers between batches."""
+    """Turns string columns into hashed words; keeps its tables of powers between batches.
+
+    With ``characters``, each character of a script without spaces is a word.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, characters: bool = False) -> None:
+        self.characters = characters
         self._up = _powers(_BASE)
         self._down = _powers(pow(_BASE, -1, 1 << 64))
 
@@ -75,6 +92,10 @@ class WordHasher:
         after[1:] |= space[:-1]
         before = cut[1:].copy()
         before[:-1] |= space[1:]
+        if self.characters:
+            first, last = _unspaced(data)
+            after[first] = before[last] = True
+            after[last[last + 1 < len(data)] + 1] = before[first[first > 0] - 1] = True
         starts = np.flatnonzero(~space & after)
         ends = np.flatnonzero(~space & before) + 1
         return Words(self._hash(data, starts, ends), np.diff(np.searchsorted(starts, offsets)))
