@@ -6,10 +6,10 @@ Each function takes a session and a folder with ``documents``, ``pages``, ``benc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetsmith.llm import decontamination, language, licenses, main_text, near_duplicates, packing, quality, secret_scan, sharding, url_filter
+from sheetsmith.llm import decontamination, language, licenses, main_text, mixing, near_duplicates, packing, quality, secret_scan, sharding, url_filter
 from sheetsmith.session import Scratch, written
 
 SHARDS = 40
@@ -17,6 +17,8 @@ URL_RULES = [
     ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/"),
 ]
 
+SOURCE_WEIGHTS = [3, 1, 2]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -106,3 +108,12 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, by family."""
     docs = _table(spark, folder, "documents")
     return licenses.find_licenses(docs, licenses.train_license_model(docs))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs its sources 3 to 1 to 2, in turn."""
+    docs = _table(spark, folder, "documents")
+    place = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
+    weights = docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), place).alias("weight"))
+    return written(spark, "mix", lambda scratch: mixing.mix_sources(docs, weights, scratch).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken")))
