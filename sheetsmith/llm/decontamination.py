@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetsmith.llm.words import WordHasher, Words, windows
+from sheetsmith.llm.words import WordHasher, Words, portions, windows
 
 BLOCK_BYTES = 8 << 20
 
@@ -155,7 +155,7 @@ def leaked_passages(
     positions in document and item, and their length. Letter case of A-Z and the kind of
     white space don't matter. Null and empty texts share nothing; an item of fewer than
     ``shortest`` words is reported if it is the whole text or fills whole lines of it; repeated
-    rows are reported each.
+    rows are reported each. Whole texts are searched, however long, and other columns are not read.
     """
     id_type, item_type = docs.schema[id_col].dataType, benchmark.schema[item_col].dataType
     schema = (f"doc_id {id_type.simpleString()}, item_id {item_type.simpleString()}, item_words bigint, covered_words bigint, "
@@ -165,10 +165,10 @@ def leaked_passages(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = WordHasher(characters=True)
             tile = pa.list_(pa.struct([("doc_start", pa.int64()), ("item_start", pa.int64()), ("length", pa.int64())]))
-            for batch in batches:
-                leaks = list(items.leaks(batch.column(1), hasher, coverage))
+            for part in (part for batch in batches for _, part in portions(batch, 1)):
+                leaks = list(items.leaks(part.column(1), hasher, coverage))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array([r for r, *_ in leaks], pa.int64())),
+                    part.column(0).take(pa.array([r for r, *_ in leaks], pa.int64())),
                     items.ids.take(pa.array([i for _, i, *_ in leaks], pa.int64())),
                     pa.array([int(items.sizes[i]) for _, i, *_ in leaks], pa.int64()),
                     pa.array([n for *_, n, _ in leaks], pa.int64()),
@@ -187,7 +187,10 @@ def without_leaks(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
     item_text_col: str = "text", shortest: int = 5, coverage: float = 0.5,
 ) -> DataFrame:
-    """``docs`` without the documents that :func:`leaked_passages` would report."""
+    """``docs`` without the documents that :func:`leaked_passages` would report.
+
+    All columns stay as they are, whatever their names.
+    """
     column = docs.columns.index(text_col)
 
     def clean(items: _Block):
@@ -195,7 +198,8 @@ def without_leaks(
             hasher = WordHasher(characters=True)
             for batch in batches:
                 keep = np.ones(len(batch), dtype=bool)
-                keep[[r for r, *_ in items.leaks(batch.column(column), hasher, coverage)]] = False
+                for first, part in portions(batch, column):
+                    keep[[first + r for r, *_ in items.leaks(part.column(column), hasher, coverage)]] = False
                 yield batch.filter(pa.array(keep))
         return run
 

@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetsmith.llm.components import components
-from sheetsmith.llm.joins import sized
-from sheetsmith.llm.words import WordHasher, Words, distinct, mix, windows
+from sheetsmith.llm.words import WordHasher, Words, distinct, mix, portions, windows
 from sheetsmith.session import Scratch, materialize
 
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -75,8 +74,7 @@ def _signatures(width: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for low in range(0, len(batch), 2000):  # bounds the memory of the signatures
-                part = batch.slice(low, 2000)
+            for _, part in portions(batch, 1):
                 sets = distinct(windows(hasher(part.column(1)), width, whole_if_shorter=True))
                 total = np.concatenate([[np.zeros(2, np.uint64)], np.cumsum(
                     np.stack([mix(sets.hashes), mix(~sets.hashes)], axis=1), axis=0, dtype=np.uint64)])
@@ -103,8 +101,7 @@ def _confirm(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for low in range(0, len(batch), 1000):
-                part = batch.slice(low, 1000)
+            for _, part in portions(batch, 2):
                 one, two = (distinct(windows(hasher(part.column(k)), width, whole_if_shorter=True)) for k in (2, 3))
                 row = np.repeat(np.arange(len(part)), one.counts + two.counts)
                 both = np.empty(len(row), dtype=np.uint64)
@@ -160,7 +157,8 @@ def near_duplicates(
                                                 F.col("sketch"))).alias("lead")).where("n > 1")
     members = materialize(members.join(shared.select("band", "lead"), "band"), scratch.path("members"))
     texts = materialize(
-        docs.join(sized(materialize(members.select("id").distinct(), scratch.path("involved"))), "id").groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text"),
+        docs.join(materialize(members.select("id").distinct(), scratch.path("involved")), "id")
+        .groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text"),
         scratch.path("texts"),
     )
 
@@ -214,16 +212,21 @@ def near_duplicates(
         "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"))
 
 
-def without_near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def surplus_documents(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``(id, copy)`` for ids that should not stay as they are.
+
+    ``copy`` is true if the document is a near copy of one with a smaller id, and false if it
+    stays, but several rows repeat its id. ``options`` are those of :func:`near_duplicates`.
+    """
+    groups = near_duplicates(docs, scratch, id_col, text_col, **options).where("id is not null")
+    return groups.groupBy("id").agg(F.max(F.col("id") != F.col("component")).alias("copy"), F.count("*").alias("rows")).where("copy or rows > 1").select("id", "copy")
+
+
+def without_surplus(docs: DataFrame, surplus: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay. ``options`` are those of
-    :func:`near_duplicates`.
+    ``surplus`` is what :func:`surplus_documents` found, as a stored table. Of rows that repeat
+    an id one stays; rows without an id all stay.
     """
-    groups = materialize(near_duplicates(docs, scratch, id_col, text_col, **options), scratch.path("groups"))
-    copies = materialize(groups.where("id != component").select("id").distinct(), scratch.path("copies"))
-    repeated = materialize(groups.where("id = component").groupBy("id").count().where("count > 1").select("id"), scratch.path("repeated"))
-    docs = docs.join(sized(copies), F.col(id_col) == F.col("id"), "left_anti")
-    several = F.col(id_col) == F.col("id")
-    return docs.join(sized(repeated), several, "left_anti").unionByName(
-        docs.join(sized(repeated), several, "left_semi").dropDuplicates([id_col]))
+    repeated = docs.join(surplus.where("not copy").select(F.col("id").alias(id_col)), id_col, "left_semi").select(docs.columns)
+    return docs.join(surplus.select(F.col("id").alias(id_col)), id_col, "left_anti").select(docs.columns).union(repeated.dropDuplicates([id_col]))

@@ -160,6 +160,10 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     return docs.select(id_col, text_col).mapInArrow(run, f"id {id_type}, start bigint, length bigint, doc_tokens bigint, input_ids binary")
 
 
-def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write packed sequences with one folder for each length, for batches of equal length."""
+def write_buckets(sequences: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences at ``path``, one folder for each length, and return them read back.
+
+    Training reads one folder at a time, so that all sequences of a batch are equally long.
+    """
     sequences.write.partitionBy("length").parquet(path)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(path).select(sequences.columns)

@@ -3,8 +3,9 @@
 Every version of a document is addressed by the SHA-256 of its text, its blob. The ledger is a
 table of what each blob was scanned for and what was found, by rule version: a rule's version
 is a digest of its pattern, so a changed rule counts as a new one. A scan reads only blobs that
-lack some rule version, and only for those rules, and appends to the ledger; findings are then
-joined back to all documents that ever held the blob.
+lack some rule version, and only for those rules, and appends to the ledger. Every finding names
+the rule version that made it; those of current versions are joined back to all documents that
+ever held the blob, so rules can change or go and the result is that of a fresh scan.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetsmith.llm.joins import sized
 from sheetsmith.session import Scratch, materialize
 
 
@@ -43,18 +43,14 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 
-LEDGER = "blob string, rules array<string>, spans array<struct<start: int, rank: int, kind: string, end: int>>"
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
+FINDINGS = "array<struct<version: string, start: int, end: int>>"
+LEDGER = f"blob string, versions array<string>, findings {FINDINGS}"
 
 
-def find_secrets(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[int, int, str, int]]:
-    """``(start, rank of the rule, kind, end)`` in code points, leftmost first for each rule."""
-    return sorted(
-        (match.start(), rank, rule.kind, match.end())
-        for rank, rule in enumerate(rules)
-        for match in re.finditer(rule.pattern, text, re.ASCII)
-        if match.end(rule.group) - match.start(rule.group) >= rule.least
-    )
+def find_secrets(text: str, rule: Rule) -> list[tuple[int, int]]:
+    """The spans of a rule's secrets in code points, from left to right without overlap."""
+    return [match.span() for match in re.finditer(rule.pattern, text, re.ASCII)
+            if match.end(rule.group) - match.start(rule.group) >= rule.least]
 
 
 def blob(text: str | Column) -> Column:
@@ -63,15 +59,15 @@ def blob(text: str | Column) -> Column:
 
 
 def _scanner(rules: tuple[Rule, ...]):
-    @F.arrow_udf("array<struct<start: int, rank: int, kind: string, end: int>>")
+    versions = {rule.version: rule for rule in rules}
+    kind = pa.list_(pa.struct([("version", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    @F.arrow_udf(FINDINGS)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, wanted in batches:
-            found = []
-            for text, versions in zip(texts, wanted):
-                named = set(versions.as_py())
-                spans = find_secrets(text.as_py() or "", rules)
-                found.append([dict(zip(("start", "rank", "kind", "end"), s)) for s in spans if rules[s[1]].version in named])
-            yield pa.array(found, _SPANS)
+            yield pa.array([
+                [{"version": version, "start": start, "end": end} for version in missing.as_py() for start, end in find_secrets(text.as_py() or "", versions[version])]
+                for text, missing in zip(texts, wanted)], kind)
 
     return scan
 
@@ -89,12 +85,12 @@ def scan_blobs(docs: DataFrame, ledger: str, text_col: str = "text", rules: tupl
     blobs = docs.groupBy(blob(text_col).alias("blob")).agg(F.first(text_col).alias("text"))
     known = _ledger(docs.sparkSession, ledger)
     if known is None:
-        blobs = blobs.withColumn("rules", versions)
+        blobs = blobs.withColumn("versions", versions)
     else:
-        done = known.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
+        done = known.groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("done"))
         blobs = blobs.join(done, "blob", "left").withColumn(
-            "rules", F.array_except(versions, F.coalesce("done", F.array().cast("array<string>")))).where(F.size("rules") > 0)
-    blobs.select("blob", "rules", _scanner(rules)("text", "rules").alias("spans")).write.mode("append").parquet(ledger)
+            "versions", F.array_except(versions, F.coalesce("done", F.array().cast("array<string>")))).where(F.size("versions") > 0)
+    blobs.select("blob", "versions", _scanner(rules)("text", "versions").alias("findings")).write.mode("append").parquet(ledger)
 
 
 def scan_secrets(docs: DataFrame, scratch: Scratch, ledger: str | None = None, text_col: str = "text",
@@ -107,16 +103,17 @@ def scan_secrets(docs: DataFrame, scratch: Scratch, ledger: str | None = None, t
     """
     path = ledger or scratch.path("ledger")
     scan_blobs(docs, path, text_col, rules)
-    versions = [rule.version for rule in rules]
-    ranks = F.create_map(*(x for k, rule in enumerate(rules) for x in (F.lit(rule.kind), F.lit(k))))
-    found = _ledger(docs.sparkSession, path).where(
-        (F.size("spans") > 0) & F.arrays_overlap("rules", F.array(*map(F.lit, versions))))
-    found = found.groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans")).select(
-        "blob", F.array_sort(F.array_distinct(F.transform("spans", lambda s: F.struct(
-            s["start"].alias("start"), ranks[s["kind"]].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))))).alias("spans"))
+    current = F.create_map(*(x for k, rule in enumerate(rules) for x in (
+        F.lit(rule.version), F.struct(F.lit(k).alias("rank"), F.lit(rule.kind).alias("kind")))))
+    known = F.filter("findings", lambda f: f["version"].isin([rule.version for rule in rules]))
+    spans = F.transform(known, lambda f: F.struct(
+        f["start"].alias("start"), current[f["version"]]["rank"].alias("rank"), current[f["version"]]["kind"].alias("kind"), f["end"].alias("end")))
+    found = _ledger(docs.sparkSession, path).select("blob", spans.alias("spans")).where(F.size("spans") > 0)
+    # Scans that ran side by side may have entered a finding twice.
+    found = found.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     found = materialize(found, scratch.path("found"))
     docs = docs.drop("blob", "spans").withColumn("blob", blob(text_col))
-    return docs.join(sized(found), "blob", "left").withColumn("spans", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)))
+    return docs.join(found, "blob", "left").withColumn("spans", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)))
 
 
 def mask(text: str | Column, spans: str | Column, by: str = "[secret]") -> Column:

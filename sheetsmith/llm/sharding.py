@@ -38,7 +38,13 @@ def with_region(shards: list[Shard], weight: float = 1.0) -> list[Shard]:
 
 
 def shard_of(key: str | Column, shards: list[Shard]) -> Column:
-    """The shard of a key. A null key has a shard as well, the same for all null keys."""
+    """The shard of a key. A null key has a shard as well, the same for all null keys.
+
+    A shard of weight 0 takes no keys; one shard at least needs a weight above 0.
+    """
+    shards = [s for s in shards if s.weight > 0]
+    if not shards:
+        raise ValueError("no shard has a weight above 0")
     key = F.coalesce((F.col(key) if isinstance(key, str) else key).cast("string"), F.lit("\x00null"))
     children: dict[str, dict[str, float]] = {}
     for s in shards:

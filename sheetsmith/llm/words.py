@@ -7,6 +7,7 @@ blocks of bytes, never over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -57,6 +58,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
+def portions(batch: pa.RecordBatch, column: int, size: int = 1 << 20) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A batch in slices of about ``size`` bytes of text, one row at least, with their first rows.
+
+    What is computed for each word takes many times the room of the text, so it is done for one
+    slice after the other.
+    """
+    _, offsets = text_bytes(batch.column(column))
+    row = 0
+    while row < len(batch):
+        to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
+        yield row, batch.slice(row, to - row)
+        row = to
+
+
 def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last byte of the characters of scripts that put no spaces between words.
 
