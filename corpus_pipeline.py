@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the
 source tables. ``run`` writes every stage's result and hands it to the next one, so a lost
-executor costs at most the tasks of one stage.
+executor costs at most the tasks of one stage. It removes the documents of a stage once the next
+ones are written.
 """
 
 from __future__ import annotations
@@ -12,24 +13,24 @@ from pyspark.sql import functions as F
 
 from sheetsmith.llm.decontamination import without_leaks
 from sheetsmith.llm.language import UNKNOWN, language, train_language_model
-from sheetsmith.llm.near_duplicates import without_near_duplicates
-from sheetsmith.llm.packing import pack
+from sheetsmith.llm.near_duplicates import surplus_documents, without_surplus
+from sheetsmith.llm.packing import pack, write_buckets
 from sheetsmith.llm.secret_scan import mask, scan_secrets
-from sheetsmith.session import materialize, run_dir, written
+from sheetsmith.session import Scratch, materialize, run_dir, written
 
 LEAST_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language; documents without a clear one go."""
-    found = docs.withColumn("found", language("text", train_language_model(docs)))
+    found = docs.select(F.struct("*").alias("row"), language("text", train_language_model(docs)).alias("found"))
     clear = found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_SCORE))
-    return clear.withColumn("lang", F.col("found.lang")).select(docs.columns)
+    return clear.select(*(F.col("found.lang") if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
-    return written(spark, "deduplicated", lambda scratch: without_near_duplicates(docs, scratch))
+    return without_surplus(docs, written(spark, "surplus", lambda scratch: surplus_documents(docs, scratch)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the training sequences."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), run_dir(spark, f"corpus-{name.replace(' ', '-')}"))
-    return docs
+    """Apply all stages to ``documents`` and return the training sequences, stored by length."""
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), Scratch(spark, "corpus")
+    for name, stage in STAGES[:-1]:
+        after = Scratch(spark, "corpus")
+        with before:
+            docs = materialize(stage(spark, docs, sf_dir), after.path(name.replace(" ", "-")))
+        before = after
+    with before:
+        return write_buckets(STAGES[-1][1](spark, docs, sf_dir), run_dir(spark, "corpus-sequences"))
