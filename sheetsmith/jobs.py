@@ -544,11 +544,24 @@ def json_members(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return fragments.json_members(scan_catalog(spark, catalog_dir).events)
 
 
+def merge_fragment_tables(*tables: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
+    """Merge the JSON fragments of each user into one object and write the result to ``out_path``.
+
+    ``tables`` are event tables, an earlier one's fragments first. Fragments that are not JSON
+    objects are added to ``<quarantine_path>/rejects`` with their user and event. Every fragment
+    is parsed once.
+    """
+    spark = tables[0].sparkSession
+    with Scratch(spark, "fragments") as scratch:
+        checked = materialize(fragments.checked_fragments(*tables), scratch.path("checked"))
+        imp.write_rejects(fragments.fragment_rejects(checked), f"{quarantine_path}/rejects")
+        return materialize(fragments.merge_fragments(checked), out_path)
+
+
 def merge_json_fragments(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Each user's JSON fragments merged into one object; non-objects quarantined."""
-    events = scan_catalog(spark, catalog_dir).events
-    fragments.fragment_rejects(events).write.parquet(run_dir(spark, "fragment-rejects"))
-    return fragments.merge_json_fragments(events)
+    folder = run_dir(spark, "fragment-merge")
+    return merge_fragment_tables(scan_catalog(spark, catalog_dir).events, out_path=f"{folder}/merged", quarantine_path=f"{folder}/quarantine")
 
 
 def vocabulary_conflicts(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -1,78 +1,53 @@
 """JSON object fragments: expanding members and merging fragments per key.
 
-A merge joins the texts of whole fragments, so members keep their order, repeated names and
-values exactly as written. Members are expanded by Spark's JSON reader into
-``map<string, variant>``, which tells a string ``"1"`` from a number ``1``. Text that is not
-exactly one JSON object (arrays, scalars, invalid text, text behind the object) is
-quarantined by the merge and has no members.
+A merge joins the texts of whole fragments, and members are cut out of theirs, so order,
+repeated names and values stay exactly as written. Text that is not exactly one JSON object
+(arrays, scalars, invalid text, text behind the object) is quarantined by the merge and has no
+members.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetsmith.functions.jsontext import json_member_count, json_object_members
 from sheetsmith.operators.relational import union_fragments
 
-# Strict JSON: no single-quoted strings, no NaN or Infinity literals.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def json_members(events: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
+    """One row per top-level member of each object fragment, in order, repeats kept.
 
-def is_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object; NULL for NULL.
-
-    The reader stops at the end of the first value, so the text is read as the first of two
-    elements of an array. The second is a digest of the text, which the text cannot contain.
+    Columns: event_id, the key, pos (1-based), name and value (the member's JSON text).
     """
-    digest = F.sha2(text, 256)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", JSON_OPTIONS)
-    whole = (F.size(pair) == 2) & F.get(pair, F.lit(0)).startswith("{") & (F.get(pair, F.lit(1)) == digest)
-    return F.when(text.isNotNull(), F.coalesce(whole & F.ltrim(_spaced(text)).startswith("{"), F.lit(False)))
-
-
-def _spaced(text: Column) -> Column:
-    """``text`` with JSON's white space as spaces."""
-    return F.translate(text, "\t\n\r", "   ")
+    parsed = events.select("event_id", key, json_object_members(F.col(fragment)).alias("m"))
+    members = parsed.select("event_id", key, F.posexplode("m").alias("pos", "m"))
+    return members.select("event_id", key, (F.col("pos") + 1).cast("int").alias("pos"), "m.name", "m.value")
 
 
-def parse_object(text: Column) -> Column:
-    """The members of a JSON object text as an ordered map; NULL if not an object."""
-    return F.when(is_object(text), F.from_json(text, "map<string,variant>", JSON_OPTIONS))
+def checked_fragments(*tables: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
+    """Every fragment of ``tables`` with ``members``, their number: NULL if it is no JSON object.
 
-
-def json_members(events: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
-    """One row per top-level member of each object fragment, in order, repeats kept.
-
-    Columns: event_id, the key, pos (1-based), name and value (the member's JSON text).
+    The merge and its rejects both start from this table, so store it and each text is parsed once.
     """
-    parsed = events.select("event_id", key, parse_object(F.col(fragment)).alias("m"))
-    members = parsed.select("event_id", key, F.posexplode("m").alias("pos", "name", "v"))
-    return members.select(
-        "event_id", key, (F.col("pos") + 1).cast("int").alias("pos"), "name",
-        F.coalesce(F.to_json(F.col("v")), F.lit("null")).alias("value"),
-    )
+    rows = union_fragments(*[t.select(key, "event_id", fragment) for t in tables])
+    return rows.withColumn("members", json_member_count(F.col(fragment)))
 
 
-def fragment_rejects(events: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
-    """Fragments that are present but not JSON objects: (key, event_id, fragment)."""
-    bad = F.col(fragment).isNotNull() & ~is_object(F.col(fragment))
-    return events.where(bad).select(key, "event_id", fragment)
+def fragment_rejects(checked: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
+    """Checked fragments that are present but not JSON objects: (key, event_id, fragment)."""
+    return checked.where(F.col(fragment).isNotNull() & F.col("members").isNull()).select(key, "event_id", fragment)
 
 
-def merge_json_fragments(
-    *tables: DataFrame, key: str = "user_id", fragment: str = "props"
-) -> DataFrame:
+def merge_fragments(checked: DataFrame, key: str = "user_id", fragment: str = "props") -> DataFrame:
     """Merge each key's object fragments into one object, members in order, repeats kept.
 
-    ``tables`` hold (key, event_id, fragment) rows; fragments of an earlier table come
-    first, then they are ordered by event id, ties by fragment text. A key whose fragments
-    hold no members gets NULL. Each fragment is one row of the aggregation: its text
-    without the outer braces.
+    Fragments of an earlier table come first, then they are ordered by event id, ties by
+    fragment text. A key whose fragments hold no members gets NULL. Each fragment is one row of
+    the aggregation: its text without the outer braces.
     """
-    fragments = union_fragments(*[t.select(key, "event_id", fragment) for t in tables])
-    text = F.col(fragment)
-    bare = F.regexp_extract(text, r"(?s)^\s*\{\s*(.*?)\s*\}\s*$", 1)
-    bodies = fragments.select(key, "ordinal", "event_id", fragment, F.when(is_object(text) & (bare != ""), bare).alias("body"))
+    bare = F.regexp_extract(fragment, r"(?s)^\s*\{\s*(.*?)\s*\}\s*$", 1)
+    bodies = checked.select(key, "ordinal", "event_id", fragment, F.when(F.col("members") > 0, bare).alias("body"))
     merged = bodies.groupBy(key).agg(
         F.expr(f"listagg(body, ',') WITHIN GROUP (ORDER BY ordinal, event_id, {fragment})").alias("body")
     )

@@ -7,7 +7,9 @@ import json
 import pytest
 
 from sheetsmith import jobs
+from sheetsmith.functions.jsontext import object_members
 from sheetsmith.operators import fragments
+from sheetsmith.session import run_dir
 from tests import brute
 from tests.conftest import data_dir
 
@@ -62,11 +64,12 @@ def test_json_members_keep_order_types_and_repeats(spark):
 
 
 def test_merge_json_fragments(spark):
-    merged = {r.user_id: r.merged for r in fragments.merge_json_fragments(_events(spark, ODD_ROWS)).collect()}
+    checked = fragments.checked_fragments(_events(spark, ODD_ROWS))
+    merged = {r.user_id: r.merged for r in fragments.merge_fragments(checked).collect()}
     assert brute.parse_pairs(merged[7]) == [["a", 1], ["b", "1"], ["a", [1, [["x", None]]]], ["z", True], ["y", 1.5]]
     assert brute.parse_pairs(merged[8]) == [["k", 2], ["k", 2]]
     assert merged[9] is None
-    rejects = sorted(r.event_id for r in fragments.fragment_rejects(_events(spark, ODD_ROWS)).collect())
+    rejects = sorted(r.event_id for r in fragments.fragment_rejects(checked).collect())
     assert rejects == [2, 3]
 
 
@@ -76,12 +79,24 @@ def test_merge_takes_whole_fragments_as_written(spark):
     first = _events(spark, [(2, 1, '{"a": 1, "b": 2}'), (2, 1, '{"a": 1, "b": 2}'), (3, 1, f' {{"n": {number}}}\n'), (4, 2, '{"a": {"x": 1, "x": 2}}'),
                             (5, 1, '{"a":1} trailing'), (6, 1, '{"a":1}{"b":2}'), (7, 1, '{"a":1},0],[1'), (8, 1, '{"a":1'), (9, 1, '"{}"')])
     second = _events(spark, [(1, 1, '{"z": 0}')])
-    merged = {r.user_id: r.merged for r in fragments.merge_json_fragments(first, second).collect()}
+    folder = run_dir(spark, "test")
+    merged = {r.user_id: r.merged for r in jobs.merge_fragment_tables(first, second, out_path=f"{folder}/merged", quarantine_path=folder).collect()}
     assert merged[1] == f'{{"a": 1, "b": 2,"a": 1, "b": 2,"n": {number},"z": 0}}'
     assert merged[2] == '{"a": {"x": 1, "x": 2}}'
-    assert sorted(r.event_id for r in fragments.fragment_rejects(first).collect()) == [5, 6, 7, 8, 9]
-    assert {r.event_id for r in fragments.json_members(first).collect()} >= {2, 3}
-    assert not {r.event_id for r in fragments.json_members(first).collect()} & {5, 6, 7, 8, 9}
+    assert sorted(r.event_id for r in spark.read.parquet(f"{folder}/rejects").collect()) == [5, 6, 7, 8, 9]
+    members = sorted(tuple(r) for r in fragments.json_members(first).collect())
+    assert members == [(2, 1, 1, "a", "1"), (2, 1, 1, "a", "1"), (2, 1, 2, "b", "2"), (2, 1, 2, "b", "2"), (3, 1, 1, "n", number), (4, 2, 1, "a", '{"x": 1, "x": 2}')]
+
+
+# Deliberately odd and broken texts, made up for this test.
+def test_values_stay_as_written():
+    deep = "[" * 200 + "]" * 200
+    assert object_members(' {"a" :1e400, "a": "1","b":1 ,"c":-0.10, "d": ' + "7" * 5000 + ', "\\u00e9\\"": "\\u00e9", "": null,\n"n":{"x":1, "x":[ ]}, "deep":' + deep + "}\t") == [
+        ("a", "1e400"), ("a", '"1"'), ("b", "1"), ("c", "-0.10"), ("d", "7" * 5000), ('é"', '"\\u00e9"'), ("", "null"), ("n", '{"x":1, "x":[ ]}'), ("deep", deep)]
+    assert object_members("{ }") == []
+    for text in (None, "", " ", "{", "}", "{,}", '{"a"}', '{"a":}', '{"a":1,}', '{"a":1 "b":2}', "{a:1}", "{'a':1}", '{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1}}',
+                 '{"a":"\n"}', '[{"a":1}]', '\ufeff{"a":1}', '{"a":' + "[" * 100_000):
+        assert object_members(text) is None, text
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
