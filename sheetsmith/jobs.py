@@ -27,8 +27,8 @@ from sheetsmith.sources.content_files import (
     CONNECTOR_ROOT,
     import_manifest,
     ingest_files,
+    open_files,
     qualified,
-    scan_download_folder,
     stray_files,
     validate_files,
 )
@@ -323,12 +323,20 @@ def stray_content_files(spark: SparkSession, catalog_dir: str, root: str = CONNE
     return stray_files(import_manifest(c.digital_content, root), c.content_files)
 
 
-def _checked(catalog: Catalog, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """The checked manifest, without content ids in ``stored``, whose files are not read."""
+def _checked(catalog: Catalog, root: str, stored: DataFrame | None = None, opened: bool = False) -> DataFrame:
+    """The checked manifest, without content ids in ``stored``, whose files are not checked.
+
+    The files come from the catalog's listing or, if ``opened``, from their places under ``root``.
+    """
     manifest = import_manifest(catalog.digital_content, root)
     if stored is not None:
         manifest = imp.not_stored(manifest, stored)
-    return imp.check_manifest(manifest, catalog.content_files)
+    if opened:
+        return imp.check_manifest(manifest, open_files(manifest, root))
+    files = catalog.content_files
+    if stored is not None:
+        files = files.join(manifest.select("path"), "path", "left_semi")
+    return imp.check_manifest(manifest, files)
 
 
 def content_import_rejects(spark: SparkSession, catalog_dir: str, root: str = CONNECTOR_ROOT) -> DataFrame:
@@ -358,10 +366,11 @@ def seed_content_table(catalog: Catalog, folder: str) -> str:
 
 
 def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
-                   root: str = CONNECTOR_ROOT, strict: bool = False) -> DataFrame:
+                   root: str = CONNECTOR_ROOT, strict: bool = False, opened: bool = False) -> DataFrame:
     """Append new valid snippet files to the content table at ``table_path``.
 
-    Only files of content ids not yet in the table are read. Their checks run once and are
+    The files come from the catalog's listing or, if ``opened``, from the download folders under
+    ``root``. Only those of content ids not yet in the table are read. Their checks run once and are
     written, rejects are quarantined with their reason, and valid rows are appended. With
     ``strict``, any rejected file (other than a duplicate) fails the import before the
     table or the quarantine changes.
@@ -369,7 +378,7 @@ def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
     spark = catalog.spark
     current = imp.read_content_table(spark, table_path)
     with Scratch(spark, "content-import") as scratch:
-        checked = materialize(_checked(catalog, root, current), scratch.path("checked"))
+        checked = materialize(_checked(catalog, root, current, opened), scratch.path("checked"))
         rejects = imp.import_rejects(checked)
         if strict:
             failing = rejects.where(F.col("reason") != imp.DUPLICATE).count()
@@ -383,12 +392,10 @@ def import_content(catalog: Catalog, table_path: str, quarantine_path: str,
 def import_download_folder(catalog: Catalog, root: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Append new valid snippet files from the download folders under ``root``.
 
-    As :func:`import_content`, but the files are read from the folders themselves and not
-    from the catalog's file listing.
+    As :func:`import_content`, but the executors open the listed files themselves (see
+    :func:`~sheetsmith.sources.content_files.open_files`), and no others.
     """
-    root = qualified(catalog.spark, root)
-    found = catalog.replace(content_files=scan_download_folder(catalog.spark, root))
-    return import_content(found, table_path, quarantine_path, root)
+    return import_content(catalog, table_path, quarantine_path, qualified(catalog.spark, root), opened=True)
 
 
 def reload_content(catalog: Catalog, table_path: str, out_path: str, quarantine_path: str,

@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetsmith.functions.xmltext import ENCODING, MALFORMED, xml_file_status
+from sheetsmith.functions.xmltext import EMPTY, ENCODING, MALFORMED, xml_file_status
 from sheetsmith.sources.catalog import CONTENT_TABLE_SCHEMA
-from sheetsmith.sources.content_files import ingest_files
 
 # Longest content id the content table accepts.
 KEY_LENGTH = 36
@@ -54,18 +53,19 @@ def check_manifest(manifest: DataFrame, files: DataFrame, how: str = "left") ->
 
     Columns: contentguid, mediatypeid, path, reason, content (text, valid rows only).
     With ``how="inner"`` only manifest rows whose file is among ``files`` are checked.
+    Every file is checked where it is read. The join carries its text only if the caller uses
+    that column, so a summary moves no contents.
     """
-    ingested = ingest_files(manifest, files, how)
-    file_check = xml_file_status(F.col("content"))
+    found = files.select("path", "content", xml_file_status(F.col("content")).alias("check"))
+    joined = manifest.join(found, "path", how)
     key_ok = F.col("contentguid").isNotNull() & (F.length("contentguid") <= KEY_LENGTH)
-    with_check = ingested.withColumn("check", file_check)
     reason = (
         F.when(~key_ok, F.lit(KEY))
-        .when((F.col("status") != "found") | (F.col("check") == "empty"), F.lit(MISSING))
+        .when(F.col("check").isNull() | (F.col("check") == EMPTY), F.lit(MISSING))
         .when(F.col("check") == ENCODING, F.lit(ENCODING))
         .when(F.col("check") == MALFORMED, F.lit(MALFORMED))
     )
-    checked = with_check.withColumn("reason", reason)
+    checked = joined.withColumn("reason", reason)
     return checked.select(
         "contentguid", "mediatypeid", "path", "reason",
         F.when(F.col("reason").isNull(), normalised_text(F.col("content"))).alias("content"),

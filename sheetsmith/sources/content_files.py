@@ -8,8 +8,10 @@ a live folder scan are interchangeable.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +75,58 @@ def qualified(spark: SparkSession, root: str) -> str:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+# Of files opened by path, how many a task opens and how many bytes of them it holds at once.
+FILES_PER_TASK = 1000
+OPENED_BYTES = 16 << 20
+
+
+def _opener(root: str):
+    """Reads the files at given paths below ``root`` on an executor."""
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        system, base = fs.FileSystem.from_uri(re.sub(r"^(\w+):/(?!/)", r"\1:///", root))
+        kind = pa.schema([("path", pa.string()), ("modification_time", pa.timestamp("us", "UTC")), ("length", pa.int64()), ("content", pa.binary())])
+        rows, held = [], 0
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                place = path[len(root) :]
+                # An id with a slash must not lead out of its folder.
+                info = system.get_file_info(base + place) if place.count("/") == 2 else None
+                if info is None or info.type != fs.FileType.File:
+                    continue
+                with system.open_input_stream(base + place) as stream:
+                    content = stream.read()
+                rows.append({"path": path, "modification_time": info.mtime, "length": len(content), "content": content})
+                held += len(content)
+                if held > OPENED_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, kind)
+                    rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, kind)
+
+    return opened
+
+
+def open_files(manifest: DataFrame, root: str) -> DataFrame:
+    """The files of a manifest as a listing, opened by the executors at exactly their paths.
+
+    No folder is listed, so the work grows with the manifest and not with what was ever
+    downloaded, and names that begin with ``_`` or ``.``, which Spark's file source skips, count
+    like others. Missing files give no row. ``root`` is the manifest's root with its scheme (see
+    :func:`qualified`); pyarrow must know that kind of store: a local or mounted folder, HDFS, S3
+    or GCS.
+    """
+    paths = manifest.select("path").where(F.col("path").isNotNull()).distinct()
+    tasks = paths.count() // FILES_PER_TASK + 1
+    return paths.repartition(tasks, "path").mapInArrow(
+        _opener(root.rstrip("/")), "path string, modification_time timestamp, length bigint, content binary")
+
+
 def scan_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> DataFrame:
-    """Scan the download folders as a file listing (whole files, read by the executors)."""
+    """Scan the download folders as a file listing (whole files, read by the executors).
+
+    It shows what is there, expected or not, but for names that begin with ``_`` or ``.``.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xml")
@@ -86,7 +138,9 @@ def scan_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> Dat
 
 def watch_download_folder(spark: SparkSession, root: str = CONNECTOR_ROOT) -> DataFrame:
     """The download folders as a stream of arriving files (``*.xml`` only, so partial
-    downloads are picked up once renamed). However old a file is when it arrives, it counts."""
+    downloads are picked up once renamed). However old a file is when it arrives, it counts.
+    Spark's file source skips names that begin with ``_`` or ``.``; the import opens those itself.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)

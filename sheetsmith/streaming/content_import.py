@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetsmith.plans import content_import as imp
 from sheetsmith.session import Scratch, materialize
+from sheetsmith.sources.content_files import open_files, qualified
 
 
 def start_content_import(
@@ -31,13 +32,16 @@ def start_content_import(
     table_path: str,
     checkpoint_path: str,
     quarantine_path: str,
+    root: str | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the import of the streaming file listing ``files`` into ``table_path``.
 
     ``files`` has the columns of a binary file listing (path, modification_time, length,
-    content); ``manifest`` is the static import manifest. With ``available_now`` the
+    content); ``manifest`` is the static import manifest. If they come from download folders,
+    ``root`` names these: listed files that the file source skips, because their names begin
+    with ``_`` or ``.``, are then opened along with each batch until they are loaded. With ``available_now`` the
     query processes every file present and stops; otherwise it keeps watching.
     """
     manifest = manifest.select("contentguid", "mediatypeid", "path")
@@ -45,6 +49,9 @@ def start_content_import(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # A fresh scratch folder per attempt: a replayed batch never touches an earlier one.
         with Scratch(spark, f"stream-batch-{batch_id}") as scratch:
+            if root is not None:
+                skipped = imp.not_stored(manifest.where(F.col("contentguid").rlike("^[_.]")), imp.read_content_table(spark, table_path))
+                batch = batch.unionByName(open_files(skipped, qualified(spark, root)))
             checked = materialize(imp.check_manifest(manifest, batch, how="inner"), scratch.path("checked"))
             current = imp.read_content_table(spark, table_path)
             rejects = imp.import_rejects(imp.not_stored(checked, current)).withColumn("batch", F.lit(batch_id))

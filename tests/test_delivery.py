@@ -9,6 +9,7 @@ from sheetsmith.plans import content_import as imp
 from sheetsmith.plans.delivery import affected_products
 from sheetsmith.session import run_dir
 from sheetsmith.sources.catalog import SCHEMAS, Catalog
+from sheetsmith.sources.content_files import import_manifest, open_files, qualified
 
 ROWS = {
     "digital_content": [("R1", 15, "u1"), ("T1", 4, None)],
@@ -60,14 +61,31 @@ def test_import_reads_files_from_the_folders(spark, tmp_path):
     (tmp_path / "MARKETING_TEXT" / "G1.xml").write_bytes(b"<body>x</body>")
     (tmp_path / "MARKETING_TEXT" / "G2.xml.part").write_bytes(b"<body>")
     (tmp_path / "MARKETING_TEXT" / "G3.xml").write_bytes(b"")
-    catalog = _catalog(spark, digital_content=[(g, 4, None) for g in ("G1", "G2", "G3")])
+    (tmp_path / "MARKETING_TEXT" / "G5.xml").write_bytes(b"<body>not listed</body>")
+    names = ["_A", ".A", "a b%20c", "é", "#?&"]
+    for name in (*names, "T1"):
+        (tmp_path / "MARKETING_TEXT" / f"{name}.xml").write_bytes(b"<body>x</body>")
+    (tmp_path / "outside.xml").write_bytes(b"<body>x</body>")
+    os.makedirs(tmp_path / "MARKETING_TEXT" / "G4.xml")  # a folder is no file
+    catalog = _catalog(spark, digital_content=[(g, 4, None) for g in ("G1", "G2", "G3", "G4", "T1", "../outside", None, *names)])
     folder = run_dir(spark, "folder-test")
     table = jobs.seed_content_table(catalog, folder)
     for _ in range(2):  # a second import adds nothing
         found = jobs.import_download_folder(catalog, str(tmp_path), table, f"{folder}/quarantine")
-        assert sorted(r.contentguid for r in found.collect()) == ["G1", "T1"]
+        assert sorted(r.contentguid for r in found.collect()) == sorted(["G1", "T1", *names])
     rejects = spark.read.parquet(f"{folder}/quarantine/rejects").distinct().collect()
-    assert {(r.contentguid, r.reason) for r in rejects} == {("G2", "missing"), ("G3", "missing")}
+    assert {(r.contentguid, r.reason) for r in rejects} == {
+        ("G2", "missing"), ("G3", "missing"), ("G4", "missing"), ("../outside", "missing"), (None, "key")}
+
+
+def test_files_of_stored_ids_are_not_opened(spark, tmp_path):
+    os.makedirs(tmp_path / "MARKETING_TEXT")
+    for name in ("A", "B", "T1"):
+        (tmp_path / "MARKETING_TEXT" / f"{name}.xml").write_bytes(b"<body>x</body>")
+    catalog = _catalog(spark, digital_content=[("A", 4, None), ("T1", 4, None)])
+    root = qualified(spark, str(tmp_path))
+    manifest = imp.not_stored(import_manifest(catalog.digital_content, root), catalog.content_store)
+    assert [(r.path, r.length, bytes(r.content)) for r in open_files(manifest, root).collect()] == [(f"{root}/MARKETING_TEXT/A.xml", 14, b"<body>x</body>")]
 
 
 def test_compaction_merges_files_and_keeps_rows(spark):

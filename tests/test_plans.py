@@ -55,3 +55,9 @@ def test_widest_renditions_join_only_on_product_and_image(spark):
     keys = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin) \[([^\]]*)\]", plan)
     widest = [k for k in keys if "imageid" in k]
     assert widest and all("width" not in k for k in widest)
+
+
+def test_import_summary_moves_no_file_contents(spark):
+    plan = jobs.content_import_summary(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[: plan.index("ArrowEvalPython")]
+    assert "check#" in joined and not re.search(r"\bcontent#", joined)

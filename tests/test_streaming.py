@@ -24,7 +24,8 @@ def test_stream_import_survives_restart_and_loads_each_file_once(spark):
     local_root = tempfile.mkdtemp(prefix="downloads-")
     root = "file:" + local_root
     listing = spark.createDataFrame(
-        [(GUIDS[0], 4, None), (GUIDS[1], 10, None), (GUIDS[2], 14, None), (GUIDS[3], 4, None), (GUIDS[4], 4, None)],
+        [(GUIDS[0], 4, None), (GUIDS[1], 10, None), (GUIDS[2], 14, None), (GUIDS[3], 4, None), (GUIDS[4], 4, None),
+         ("_A", 4, None), (".A", 10, None)],
         "contentguid string, mediatypeid int, url string",
     )
     manifest = import_manifest(listing, root)
@@ -38,7 +39,7 @@ def test_stream_import_survives_restart_and_loads_each_file_once(spark):
     def run():
         query = start_content_import(
             spark, watch_download_folder(spark, root), manifest, table,
-            f"{folder}/checkpoint", f"{folder}/quarantine", available_now=True,
+            f"{folder}/checkpoint", f"{folder}/quarantine", root=root, available_now=True,
         )
         query.awaitTermination()
 
@@ -46,6 +47,9 @@ def test_stream_import_survives_restart_and_loads_each_file_once(spark):
     _write(local_root, "WHATS_IN_THE_BOX", f"{GUIDS[1]}.xml", b"<body>cut")
     _write(local_root, "MARKETING_TEXT", f"{GUIDS[3]}.xml", b"<body>newer</body>")
     run()
+    # Spark's file source skips such names.
+    _write(local_root, "MARKETING_TEXT", "_A.xml", b"<body>a</body>")
+    _write(local_root, "WHATS_IN_THE_BOX", ".A.xml", b"<body>b</body>")
     # Files that arrive after the stop, including a late valid file for the rejected id.
     _write(local_root, "PRODUCT_FEATURES", f"{GUIDS[2]}.xml", b"\xef\xbb\xbf<body><ul><li>x</li></ul></body>")
     _write(local_root, "WHATS_IN_THE_BOX", f"{GUIDS[1].lower()}.xml", b"<body>stray</body>")
@@ -61,6 +65,8 @@ def test_stream_import_survives_restart_and_loads_each_file_once(spark):
         GUIDS[2]: (14, "<body><ul><li>x</li></ul></body>"),
         GUIDS[3]: (4, "<body>stored</body>"),
         GUIDS[4]: (4, "<body>old</body>"),
+        "_A": (4, "<body>a</body>"),
+        ".A": (10, "<body>b</body>"),
     }
     rejects = spark.read.parquet(f"{folder}/quarantine/rejects").collect()
     assert [(r.contentguid, r.reason) for r in rejects] == [(GUIDS[1], "malformed")]
