@@ -295,7 +295,7 @@ def document_section_coverage(spark: SparkSession, catalog_dir: str) -> DataFram
     """Per product: entries in each section and whether a description exists."""
     catalog = scan_catalog(spark, catalog_dir)
     return written(spark, "section-coverage", lambda scratch: docs.section_coverage(
-        docs.catalog_products(catalog), docs.build_sections(catalog, scratch)))
+        docs.catalog_products(catalog), docs.build_sections(catalog, scratch, snip.SNIPPET_MEDIA_TYPES)))
 
 
 # ---------------------------------------------------------------- content import

@@ -118,6 +118,30 @@ def _collect_entries(
     return collected.select("prodid", F.flatten(F.transform("s", lambda x: x["e"])).alias(alias))
 
 
+# The column of each media type in the table of all snippet sections, and where its entries are.
+SECTIONS = {
+    MARKETING_TEXT: ("mkt_lines", "lines"), KEY_SELLING_POINTS: ("selling_points", "lines"),
+    BOX_CONTENTS: ("box_lines", "lines"), PRODUCT_FEATURES: ("features", "items"),
+}
+
+
+def snippet_lists(content_store: DataFrame, counts: DataFrame, media_types=SNIPPET_MEDIA_TYPES) -> DataFrame:
+    """Each product's snippet sections side by side, from one parse and one join with the links.
+
+    Columns: prodid and, for each media type, the column named in ``SECTIONS``: the entries that
+    :func:`marketing_text` and its siblings collect, NULL where there are none.
+    """
+    joined = counts.join(snippet_sections(content_store, media_types).where("lines is not null or items is not null"), "contentguid", "inner")
+    lists = []
+    for mediatype in media_types:
+        name, entries = SECTIONS[mediatype]
+        repeated = F.flatten(F.transform(entries, lambda x: F.array_repeat(x, F.col("n"))))
+        found = F.when(F.col("mediatypeid") == mediatype, F.struct("contentguid", repeated.alias("e")))
+        ordered = F.flatten(F.transform(F.sort_array(F.collect_list(found)), lambda x: x["e"]))
+        lists.append(F.when(F.size(ordered) > 0, ordered).alias(name))
+    return joined.groupBy("prodid").agg(*lists)
+
+
 def marketing_text(content_store: DataFrame, counts: DataFrame) -> DataFrame:
     """Each product's marketing text lines (body text of its marketing snippets)."""
     return _collect_entries(content_store, counts, MARKETING_TEXT, "lines", "lines")

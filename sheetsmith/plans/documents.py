@@ -33,6 +33,8 @@ TABLE_COLUMNS = [
     "prodid", "images", "standard_image", "mkt_lines", "box_lines", "features",
     "has_description", "description", "main_items", "ext_blocks",
 ]
+# The columns that depend on the content table.
+SNIPPET_COLUMNS = ["mkt_lines", "box_lines", "features"]
 
 
 @dataclass
@@ -41,10 +43,7 @@ class Sections:
 
     renditions: DataFrame
     gallery: DataFrame
-    marketing: DataFrame
-    selling_points: DataFrame
-    box: DataFrame
-    features: DataFrame
+    snippets: DataFrame
     description: DataFrame
     main: DataFrame
     extended: DataFrame
@@ -61,22 +60,22 @@ def image_renditions(catalog: Catalog, scratch: Scratch) -> DataFrame:
     return materialize(img.product_image_renditions(catalog.content_links, listed), scratch.path("renditions"))
 
 
-def build_sections(catalog: Catalog, scratch: Scratch) -> Sections:
+# Key selling points have a section of their own, but none in the document.
+DOCUMENT_SNIPPETS = (snip.MARKETING_TEXT, snip.BOX_CONTENTS, snip.PRODUCT_FEATURES)
+
+
+def build_sections(catalog: Catalog, scratch: Scratch, media_types=DOCUMENT_SNIPPETS) -> Sections:
     """Plan every section of the document for all products of ``catalog``.
 
-    The sections read intermediate tables in ``scratch``, which must outlive them.
+    ``media_types`` are the snippets to collect. The sections read intermediate tables in
+    ``scratch``, which must outlive them.
     """
     renditions = image_renditions(catalog, scratch)
     gallery = img.image_gallery(img.image_thumbnails(renditions))
-    store = catalog.content_store
-    counts = snip.link_counts(catalog.content_links)
     return Sections(
         renditions=renditions,
         gallery=gallery,
-        marketing=snip.marketing_text(store, counts),
-        selling_points=snip.key_selling_points(store, counts),
-        box=snip.box_contents(store, counts),
-        features=snip.product_features(store, counts),
+        snippets=snip.snippet_lists(catalog.content_store, snip.link_counts(catalog.content_links), media_types),
         description=specs.standard_description(catalog.std_descriptions),
         main=specs.main_specifications(specs.decoded_main_specs(catalog.main_specs, catalog.main_vocab)),
         extended=specs.extended_specifications(
@@ -104,9 +103,7 @@ def document_table(products: DataFrame, sections: Sections) -> DataFrame:
     first = F.get(F.col("images"), 0)
     parts = [
         sections.gallery.select("prodid", "images", first.alias("standard_image")),
-        sections.marketing.select("prodid", F.col("lines").alias("mkt_lines")),
-        sections.box.select("prodid", F.col("lines").alias("box_lines")),
-        sections.features.select("prodid", F.col("items").alias("features")),
+        sections.snippets.select("prodid", *SNIPPET_COLUMNS),
         sections.description.select("prodid", F.lit(True).alias("has_description"), "description"),
         sections.main.select("prodid", F.col("items").alias("main_items")),
         sections.extended.select("prodid", F.col("blocks").alias("ext_blocks")),
@@ -122,19 +119,6 @@ def document_table(products: DataFrame, sections: Sections) -> DataFrame:
     )
 
 
-SNIPPET_COLUMNS = ["mkt_lines", "box_lines", "features"]
-
-
-def snippet_columns(catalog: Catalog) -> list[DataFrame]:
-    """The document columns that depend on the content table, keyed by prodid."""
-    store, counts = catalog.content_store, snip.link_counts(catalog.content_links)
-    return [
-        snip.marketing_text(store, counts).select("prodid", F.col("lines").alias("mkt_lines")),
-        snip.box_contents(store, counts).select("prodid", F.col("lines").alias("box_lines")),
-        snip.product_features(store, counts).select("prodid", F.col("items").alias("features")),
-    ]
-
-
 def refresh_snippet_columns(table: DataFrame, catalog: Catalog, products: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows of ``table`` for ``products`` with their snippet columns rebuilt from ``catalog``.
 
@@ -144,9 +128,8 @@ def refresh_snippet_columns(table: DataFrame, catalog: Catalog, products: DataFr
     """
     restricted = catalog.for_products(products, scratch)
     rows = table.join(products.select("prodid"), "prodid", "left_semi").drop(*SNIPPET_COLUMNS)
-    for part in snippet_columns(restricted):
-        rows = rows.join(part, "prodid", "left")
-    return rows.select(*TABLE_COLUMNS)
+    snippets = snip.snippet_lists(restricted.content_store, snip.link_counts(restricted.content_links), DOCUMENT_SNIPPETS)
+    return rows.join(snippets, "prodid", "left").select(*TABLE_COLUMNS)
 
 
 def escape_snippet_text(table: DataFrame) -> DataFrame:
@@ -217,15 +200,15 @@ def render_documents(table: DataFrame) -> DataFrame:
 def section_coverage(products: DataFrame, sections: Sections) -> DataFrame:
     """Per product: the number of entries in each section and whether a description exists.
 
+    ``sections`` must hold the snippets of every media type.
+
     Sizes are taken right after each section's aggregation, so the joins to the products
     carry integers rather than the nested arrays.
     """
     parts = [
         sections.gallery.select("prodid", F.size("images").alias("images")),
-        sections.marketing.select("prodid", F.size("lines").alias("marketing_lines")),
-        sections.box.select("prodid", F.size("lines").alias("box_lines")),
-        sections.features.select("prodid", F.size("items").alias("features")),
-        sections.selling_points.select("prodid", F.size("lines").alias("selling_points")),
+        sections.snippets.select("prodid", F.size("mkt_lines").alias("marketing_lines"), *(
+            F.size(name).alias(name) for name in ("box_lines", "features", "selling_points"))),
         sections.description.select("prodid", F.lit(True).alias("has_description")),
         sections.main.select("prodid", F.size("items").alias("main_items")),
         sections.extended.select("prodid", F.size("blocks").alias("ext_blocks")),
@@ -236,7 +219,7 @@ def section_coverage(products: DataFrame, sections: Sections) -> DataFrame:
     counts = ["images", "marketing_lines", "box_lines", "features", "selling_points"]
     return table.select(
         "prodid",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in counts],
+        *[F.greatest(F.col(c), F.lit(0)).cast("int").alias(c) for c in counts],
         F.coalesce(F.col("has_description"), F.lit(False)).alias("has_description"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ["main_items", "ext_blocks"]],
     )

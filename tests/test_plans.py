@@ -6,6 +6,7 @@ import re
 
 from sheetsmith import jobs
 from sheetsmith.operators import images as img
+from sheetsmith.operators import snippets as snip
 from sheetsmith.session import Scratch, materialize
 from sheetsmith.sources.catalog import scan_catalog
 from tests.conftest import data_dir
@@ -61,3 +62,20 @@ def test_import_summary_moves_no_file_contents(spark):
     plan = jobs.content_import_summary(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     joined = plan[: plan.index("ArrowEvalPython")]
     assert "check#" in joined and not re.search(r"\bcontent#", joined)
+
+
+def test_the_document_plan_parses_snippets_and_joins_links_once(spark):
+    with Scratch(spark, "test") as scratch:
+        table, _ = jobs.catalog_document_table(scan_catalog(spark, data_dir("sf0.01")), scratch)
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("content_store") <= 1
+    # Once for the snippets, once for the list of products.
+    assert len(re.findall(r"Relation \[prodid#\d+,contentguid#\d+\]", plan)) == 2
+
+
+def test_all_snippet_sections_at_once_equal_each_by_itself(spark):
+    store, counts = jobs._snippet_inputs(spark, data_dir("odd"))
+    together = snip.snippet_lists(store, counts).collect()
+    for column, one, entries in (("mkt_lines", snip.marketing_text, "lines"), ("selling_points", snip.key_selling_points, "lines"),
+                                 ("box_lines", snip.box_contents, "lines"), ("features", snip.product_features, "items")):
+        assert {r.prodid: r[column] for r in together if r[column] is not None} == {r.prodid: r[entries] for r in one(store, counts).collect()}
