@@ -32,7 +32,15 @@ from sheetsmith.sources.content_files import (
     stray_files,
     validate_files,
 )
-from sheetsmith.sources.sinks import export_documents, read_documents, write_table
+from sheetsmith.sources.sinks import (
+    export_documents,
+    read_documents,
+    read_product_table,
+    replace_document_buckets,
+    replace_table_buckets,
+    touched_buckets,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -218,24 +226,35 @@ def catalog_document_table(
     return docs.document_table(products, sections), sections
 
 
-def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False,
-                       table_dir: str | None = None) -> DataFrame:
-    """Build every product document of ``catalog`` and write them as JSON lines to ``out_dir``.
+# Parts of a document table that is refreshed in place. With more of them a small refresh writes
+# less; each should still fill a file.
+DOCUMENT_BUCKETS = 32
 
-    With ``table_dir`` the typed document table is written there first and the documents
-    are rendered from it, so a later refresh can rebuild only the columns that change.
-    """
+
+def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False) -> DataFrame:
+    """Build every product document of ``catalog`` and write them as JSON lines to ``out_dir``."""
     with Scratch(catalog.spark, "documents") as scratch:
         table, _ = catalog_document_table(catalog, scratch)
-        if table_dir is not None:
-            write_table(table, table_dir)
-            table = catalog.spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_dir)
         if escape:
             table = docs.escape_snippet_text(table)
         export_documents(docs.render_documents(table), out_dir)
     return read_documents(catalog.spark, out_dir)
 
 
+def build_refreshable_documents(catalog: Catalog, documents_path: str, table_path: str, buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
+    """Build every product document of ``catalog`` so that later changes can be refreshed in place.
+
+    The typed document table goes to ``table_path``, and the document lines rendered from it to
+    ``documents_path``; both are new folders with ``buckets`` parts.
+    """
+    spark, every = catalog.spark, list(range(buckets))
+    with Scratch(spark, "documents") as scratch:
+        replace_table_buckets(catalog_document_table(catalog, scratch)[0], table_path, buckets, every)
+    table = read_product_table(spark, table_path, DOCUMENT_TABLE_SCHEMA)
+    replace_document_buckets(docs.render_documents(table), documents_path, buckets, every)
+    return read_documents(spark, documents_path)
+
+
 def build_product_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The JSON document of every product of the catalog, written as JSON lines."""
     return build_documents_to(scan_catalog(spark, catalog_dir), run_dir(spark, "documents"))
@@ -447,21 +466,37 @@ def reload_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return reload_content(catalog, table, f"{folder}/reloaded", f"{folder}/quarantine")
 
 
+def _replace_products(table: DataFrame, products: DataFrame, documents_path: str, table_path: str, buckets: int, scratch: Scratch) -> None:
+    """Put the rows of ``table`` in place of all rows of ``products``, in the typed table and the document lines.
+
+    Only the buckets of these products are read and written. Other products in them keep their
+    documents as written. The document lines come first, so a run that stops in between leaves the
+    typed table as it was, and the next one does it all again.
+    """
+    spark = table.sparkSession
+    touched = touched_buckets(products, buckets)
+    if not touched:
+        return
+    rebuilt = materialize(table, scratch.path("rebuilt"))
+    kept = read_documents(spark, documents_path, touched).join(products, "prodid", "left_anti")
+    replace_document_buckets(kept.unionByName(docs.render_documents(rebuilt)), documents_path, buckets, touched)
+    stored = read_product_table(spark, table_path, DOCUMENT_TABLE_SCHEMA, touched).join(products, "prodid", "left_anti")
+    replace_table_buckets(stored.unionByName(rebuilt), table_path, buckets, touched)
+
+
 def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, content_path: str,
-                      folder: str, root: str = CONNECTOR_ROOT) -> DataFrame:
-    """Reload the content table, rebuild only affected documents, merge them by prodid.
-
-    ``documents_path`` holds the current document lines, ``table_path`` the typed document
-    table they were rendered from and ``content_path`` the content table they were built
-    from. A product is affected when it links a content id whose row the reload changed
-    (text or media type). For those products only the snippet columns are rebuilt; the
-    merged typed table and document lines are written to ``<folder>/table`` and
-    ``<folder>/documents``, and unaffected documents are carried over as written.
+                      folder: str, root: str = CONNECTOR_ROOT, buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
+    """Reload the content table and rebuild the documents that it changes, in place.
+
+    ``documents_path`` and ``table_path`` are what :func:`build_refreshable_documents` wrote, with
+    as many ``buckets``, from the content table at ``content_path``. The reloaded content table
+    is written to ``<folder>/content``. A product is affected when it links a content id whose row
+    the reload changed (text or media type). For those products only the snippet columns are
+    rebuilt. Buckets without an affected product are neither read nor written.
     """
     spark = catalog.spark
     before = imp.read_content_table(spark, content_path)
     after = reload_content(catalog, content_path, f"{folder}/content", f"{folder}/quarantine", root)
-    out = f"{folder}/documents"
     with Scratch(spark, "document-refresh") as scratch:
         changed = materialize(imp.content_differences(before, after), scratch.path("changed"))
         affected = materialize(
@@ -469,59 +504,55 @@ def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, co
             .select("prodid").where(F.col("prodid").isNotNull()).distinct(),
             scratch.path("affected"),
         )
-        stored = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_path)
+        stored = read_product_table(spark, table_path, DOCUMENT_TABLE_SCHEMA, touched_buckets(affected, buckets))
         rebuilt = docs.refresh_snippet_columns(stored, catalog.replace(content_store=after), affected, scratch)
-        table_out = f"{folder}/table"
-        write_table(stored.join(affected, "prodid", "left_anti").unionByName(rebuilt), table_out)
-        merged_table = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_out)
-        rendered = docs.render_documents(merged_table.join(affected, "prodid", "left_semi"))
-        kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
-        export_documents(kept.unionByName(rendered), out)
-    return read_documents(spark, out)
-
+        _replace_products(rebuilt, affected, documents_path, table_path, buckets, scratch)
+    return read_documents(spark, documents_path)
 
-def _refresh_from_stored_content(spark: SparkSession, catalog_dir: str) -> tuple[str, DataFrame]:
-    """Build documents from the stored snippets, then refresh them after a reload.
 
-    Returns the folder of the starting document lines and the refreshed documents.
-    """
+def _start_from_stored_content(spark: SparkSession, catalog_dir: str) -> tuple[Catalog, str]:
+    """Documents built from the stored snippets, in a new folder, before any reload."""
     catalog = scan_catalog(spark, catalog_dir)
     folder = run_dir(spark, "document-refresh")
     content = seed_content_table(catalog, folder)
     start = catalog.replace(content_store=imp.read_content_table(spark, content))
-    build_documents_to(start, f"{folder}/documents-before", table_dir=f"{folder}/table-before")
-    refreshed = refresh_documents(
-        catalog, f"{folder}/documents-before", f"{folder}/table-before", content, f"{folder}/refresh"
-    )
-    return f"{folder}/documents-before", refreshed
+    build_refreshable_documents(start, f"{folder}/documents", f"{folder}/table")
+    return catalog, folder
 
 
 def refresh_changed_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The document table after a content reload, with only affected documents rebuilt."""
-    return _refresh_from_stored_content(spark, catalog_dir)[1]
+    """The documents after a content reload, with only affected ones rebuilt."""
+    catalog, folder = _start_from_stored_content(spark, catalog_dir)
+    return refresh_documents(catalog, f"{folder}/documents", f"{folder}/table", f"{folder}/content", f"{folder}/reload")
 
 
 def document_changes(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Products whose published document a content reload changes, added or removes."""
-    before_path, after = _refresh_from_stored_content(spark, catalog_dir)
-    return docs.document_changes(read_documents(spark, before_path), after)
+    catalog, folder = _start_from_stored_content(spark, catalog_dir)
+
+    def digests() -> DataFrame:
+        return read_documents(spark, f"{folder}/documents").withColumn("document", F.sha2("document", 256))
+
+    before = materialize(digests(), f"{folder}/digests")
+    refresh_documents(catalog, f"{folder}/documents", f"{folder}/table", f"{folder}/content", f"{folder}/reload")
+    return docs.document_changes(before, digests())
 
 
-def refresh_after_delivery(before: Catalog, after: Catalog, documents_path: str, out_path: str) -> DataFrame:
-    """Update product documents from the catalog ``before`` a delivery to the one ``after`` it.
+def refresh_after_delivery(before: Catalog, after: Catalog, documents_path: str, table_path: str,
+                           buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
+    """Update product documents in place from the catalog ``before`` a delivery to the one ``after`` it.
 
-    ``documents_path`` holds the documents of ``before``. Only products that a changed row
-    of any table affects are built anew; products that are gone lose their document, and all
-    others keep theirs as written. The result is written to ``out_path``, a new folder.
+    ``documents_path`` and ``table_path`` are what :func:`build_refreshable_documents` wrote for
+    ``before``, with as many ``buckets``. Only products that a changed row of any table affects are
+    built anew; products that are gone lose their document, and all others keep theirs as written.
     """
     spark = after.spark
     with Scratch(spark, "delivery") as scratch:
         affected = materialize(delivery.affected_products(before, after), scratch.path("affected"))
         present = materialize(docs.catalog_products(after).join(affected, "prodid", "left_semi"), scratch.path("present"))
         table, _ = catalog_document_table(after.for_products(present, scratch), scratch, present)
-        kept = read_documents(spark, documents_path).join(affected, "prodid", "left_anti")
-        export_documents(kept.unionByName(docs.render_documents(table)), out_path)
-    return read_documents(spark, out_path)
+        _replace_products(table, affected, documents_path, table_path, buckets, scratch)
+    return read_documents(spark, documents_path)
 
 
 # ---------------------------------------------------------------- catalog quality

@@ -2,11 +2,16 @@
 
 Every writer goes through Spark's file commit protocol, so a failed task or lost
 executor leaves no partial output behind; readers use fixed schemas.
+
+Tables that are refreshed in place are partitioned by a hash of the product id, their *bucket*.
+A refresh overwrites the buckets of changed products and leaves the files of all others as they
+are. Each rewritten bucket also gets one row without a product, which readers leave out: else a
+bucket whose products are all gone would have no rows and keep its old files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.columns import json_string
@@ -15,22 +20,56 @@ from sheetsmith.functions.columns import json_string
 _DOCUMENT_MEMBER = ',"document":'
 
 
+BUCKET = "bucket"
+
+
+def bucket_of(prodid: str, buckets: int) -> Column:
+    """The bucket of a product among ``buckets``."""
+    return F.pmod(F.xxhash64(prodid), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(products: DataFrame, buckets: int) -> list[int]:
+    """The buckets of some products, as literals that let a scan skip all others."""
+    return [r[0] for r in products.select(bucket_of("prodid", buckets)).distinct().collect()]
+
+
+def _replace_buckets(rows: DataFrame, path: str, form: str, touched: list[int]) -> None:
+    """Write ``rows`` with their ``bucket`` in place of all rows that these buckets hold."""
+    marks = rows.sparkSession.createDataFrame([(bucket,) for bucket in touched], f"{BUCKET} int")
+    rows.unionByName(marks, allowMissingColumns=True).repartition(BUCKET).write.format(form).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(BUCKET).save(path)
+
+
+def replace_table_buckets(table: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
+    """Replace the rows of the ``touched`` buckets of the product table at ``path``, or create it."""
+    _replace_buckets(table.withColumn(BUCKET, bucket_of("prodid", buckets)), path, "parquet", touched)
+
+
+def replace_document_buckets(docs: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
+    """Replace the document lines of the ``touched`` buckets at ``path``, or create the folder."""
+    _replace_buckets(docs.select(_line().alias("value"), bucket_of("prodid", buckets).alias(BUCKET)), path, "text", touched)
+
+
+def _line() -> Column:
+    """A product's document line."""
+    return F.concat(F.lit('{"prodid":'), json_string(F.col("prodid")), F.lit(_DOCUMENT_MEMBER), F.col("document"), F.lit("}"))
+
+
 def export_documents(docs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON line per product: ``{"prodid": ..., "document": {...}}``.
 
     The document text is embedded as it was rendered, so member order is kept byte for
     byte; files are gzip-free text so any JSON-lines reader can stream them.
     """
-    line = F.concat(
-        F.lit('{"prodid":'), json_string(F.col("prodid")), F.lit(_DOCUMENT_MEMBER),
-        F.col("document"), F.lit("}"),
-    )
-    docs.select(line.alias("value")).write.mode(mode).text(path)
+    docs.select(_line().alias("value")).write.mode(mode).text(path)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read document lines written by :func:`export_documents` as (prodid, document)."""
+def read_documents(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame:
+    """Read document lines as (prodid, document): of some buckets, or all."""
     lines = spark.read.text(path)
+    if touched is not None:
+        lines = lines.where(F.col(BUCKET).isin(touched))
+    lines = lines.where("value != ''")
     # A product id is a JSON string, in which every quote is escaped, so the first
     # unescaped separator member ends it.
     start = F.instr(F.col("value"), _DOCUMENT_MEMBER) + len(_DOCUMENT_MEMBER)
@@ -49,7 +88,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_table_at(spark: SparkSession, path: str, schema: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a Parquet table written by :func:`write_table` with a fixed schema."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*columns) if columns else df
+def read_product_table(spark: SparkSession, path: str, schema: str, touched: list[int] | None = None) -> DataFrame:
+    """Read a product table with a fixed schema: some of its buckets, or all rows."""
+    table = spark.read.schema(schema).parquet(path)
+    columns = [c for c in table.columns if c != BUCKET]
+    if touched is not None:
+        table = table.where(F.col(BUCKET).isin(touched))
+    return table.where("prodid is not null").select(columns)

@@ -10,6 +10,7 @@ from sheetsmith.plans.delivery import affected_products
 from sheetsmith.session import run_dir
 from sheetsmith.sources.catalog import SCHEMAS, Catalog
 from sheetsmith.sources.content_files import import_manifest, open_files, qualified
+from sheetsmith.sources.sinks import bucket_of, read_product_table
 
 ROWS = {
     "digital_content": [("R1", 15, "u1"), ("T1", 4, None)],
@@ -44,16 +45,31 @@ def test_changes_of_any_table_reach_their_products(spark):
     assert affected(content_links=ROWS["content_links"][1:]) == {"A"}
 
 
+def _files(spark, path):
+    """The data files below a folder, each with its time and size."""
+    return {os.path.join(at, name): (os.stat(os.path.join(at, name)).st_mtime_ns, os.stat(os.path.join(at, name)).st_size)
+            for at, _, names in os.walk(path.removeprefix("file:")) for name in names if name.startswith("part-")}
+
+
 def test_refresh_after_delivery(spark):
     before = _catalog(spark)
     after = _catalog(spark, std_descriptions=[("A", "new"), ("F", "f")], main_specs=[])
     folder = run_dir(spark, "delivery-test")
-    jobs.build_documents_to(before, f"{folder}/before")
+    places = f"{folder}/documents", f"{folder}/table"
+    jobs.build_refreshable_documents(before, *places)
     want = sorted(map(tuple, jobs.build_documents_to(after, f"{folder}/built").collect()))
-    first = jobs.refresh_after_delivery(before, after, f"{folder}/before", f"{folder}/after")
+    written = _files(spark, folder)
+    first = jobs.refresh_after_delivery(before, after, *places)
     assert sorted(map(tuple, first.collect())) == want
-    again = jobs.refresh_after_delivery(after, after, f"{folder}/after", f"{folder}/again")
-    assert sorted(map(tuple, again.collect())) == want
+    # A and F are new or changed and D is gone, for good; the files of all other buckets stay as they are.
+    touched = {r[0] for r in spark.createDataFrame([("A",), ("D",), ("F",)], "prodid string").select(bucket_of("prodid", jobs.DOCUMENT_BUCKETS)).collect()}
+    refreshed = _files(spark, folder)
+    same = {path for path in written if refreshed.get(path) == written[path]}
+    assert {path for path in written if "built" not in path and path not in same} == {
+        path for path in written if any(f"bucket={k}{os.sep}" in path for k in touched)}
+    assert "D" not in {r.prodid for r in read_product_table(spark, places[1], jobs.DOCUMENT_TABLE_SCHEMA).collect()}
+    again = jobs.refresh_after_delivery(after, after, *places)
+    assert sorted(map(tuple, again.collect())) == want and _files(spark, folder) == refreshed
 
 
 def test_import_reads_files_from_the_folders(spark, tmp_path):
