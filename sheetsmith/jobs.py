@@ -116,7 +116,10 @@ def max_width_per_image(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def widest_renditions(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Renditions at their image's largest width, ties included."""
-    return _from_renditions(spark, catalog_dir, "widest-renditions", img.widest_renditions)
+    catalog = scan_catalog(spark, catalog_dir)
+    # Stored, as both the largest widths and the rows at them are read from it.
+    return written(spark, "widest-renditions", lambda scratch: img.widest_renditions(
+        materialize(docs.image_renditions(catalog, scratch), scratch.path("renditions"))))
 
 
 def image_thumbnails(spark: SparkSession, catalog_dir: str) -> DataFrame:

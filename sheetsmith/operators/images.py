@@ -90,17 +90,21 @@ def widest_renditions(renditions: DataFrame) -> DataFrame:
 def image_thumbnails(renditions: DataFrame) -> DataFrame:
     """Each image's widest rendition paired with its 200 and 75 pixel renditions.
 
-    An image lacking either thumbnail gives no row; several of them multiply rows.
+    An image lacking either thumbnail gives no row; several of them multiply rows. The
+    renditions of an image, a handful of sizes, are gathered once and sorted out in place.
     """
     key = ["prodid", "imageid"]
-    full = widest_renditions(renditions).select(
-        *key, "weight", F.col("url").alias("full"), F.col("width").alias("w"),
-        F.col("height").alias("h"),
-    )
-    small = renditions.where(F.col("width") == SMALL_WIDTH).select(*key, F.col("url").alias("s200"))
-    tiny = renditions.where(F.col("width") == TINY_WIDTH).select(*key, F.col("url").alias("p75"))
-    paired = full.join(small, key, "inner").join(tiny, key, "inner")
-    return paired.select("prodid", "imageid", "weight", "full", "w", "h", "s200", "p75")
+    gathered = renditions.dropna(subset=key).groupBy(*key).agg(
+        F.max("width").alias("widest"), F.collect_list(F.struct("width", "height", "weight", "url")).alias("all"))
+
+    def wide(width: Column | int) -> Column:
+        return F.explode(F.filter("all", lambda r: r["width"] == width))
+
+    paired = gathered.select(*key, "all", wide(F.col("widest")).alias("full")).select(*key, "all", "full", wide(SMALL_WIDTH).alias("small")).select(
+        *key, "full", "small", wide(TINY_WIDTH).alias("tiny"))
+    return paired.select(
+        *key, "full.weight", F.col("full.url").alias("full"), F.col("full.width").alias("w"), F.col("full.height").alias("h"),
+        F.col("small.url").alias("s200"), F.col("tiny.url").alias("p75"))
 
 
 IMAGE_FIELDS = ["full", "w", "h", "s200", "p75"]

@@ -34,17 +34,21 @@ def filter_media(df: DataFrame, types: Sequence[int], column: str = "mediatypeid
 
 def decode_vocabulary(
     df: DataFrame, vocab: DataFrame, roles: Sequence[tuple[str, str]], id_col: str = "id",
-    text_col: str = "text",
+    text_col: str = "text", common: Sequence[str] = (),
 ) -> DataFrame:
     """Replace id columns with vocabulary texts, one inner join per role.
 
     ``roles`` pairs an id column of ``df`` with the name of its text column. An id found
     in no vocabulary row drops the line; an id present twice multiplies it. The id columns
-    are dropped from the result.
+    are dropped from the result. ``common`` names id columns whose few ids are shared by all
+    lines. For them the vocabulary is first cut to the ids in use, so that adaptive execution
+    can broadcast what is left, however large the whole vocabulary is.
     """
     out = df
     for source, target in roles:
         role_vocab = vocab.select(F.col(id_col).alias(source), F.col(text_col).alias(target))
+        if source in common:
+            role_vocab = role_vocab.join(df.select(source).distinct(), source, "left_semi")
         out = out.join(role_vocab, source, "inner")
     return out.drop(*[source for source, _ in roles])
 

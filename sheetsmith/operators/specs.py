@@ -1,9 +1,9 @@
 """Standard description, main specifications and extended specifications.
 
 Vocabulary decoding is one inner join per id role. Header and section ids come from a
-small fixed set, so every line of the catalog shares a few dozen join keys; adaptive
-execution broadcasts the vocabulary while it is small and otherwise splits the skewed
-sort-merge partitions, so no single task receives all lines of a common header.
+small fixed set, so every line of the catalog shares a few dozen join keys. For these roles
+the vocabulary is cut to the ids in use, which adaptive execution then broadcasts, so no
+single task receives all lines of a common header.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def standard_description(std_descriptions: DataFrame) -> DataFrame:
 
 def decoded_main_specs(main_specs: DataFrame, main_vocab: DataFrame) -> DataFrame:
     """Main specification lines with header and body texts in place of their ids."""
-    decoded = decode_vocabulary(main_specs, main_vocab, [("hdrid", "name"), ("bodyid", "lines")])
+    decoded = decode_vocabulary(main_specs, main_vocab, [("hdrid", "name"), ("bodyid", "lines")], common=["hdrid"])
     return decoded.select("prodid", "displayorder", "name", "lines")
 
 
@@ -44,7 +44,8 @@ def main_specifications(decoded: DataFrame) -> DataFrame:
 def decoded_ext_specs(ext_specs: DataFrame, ext_vocab: DataFrame) -> DataFrame:
     """Extended specification lines with section, header and body texts."""
     decoded = decode_vocabulary(
-        ext_specs, ext_vocab, [("sectid", "head"), ("hdrid", "name"), ("bodyid", "lines")]
+        ext_specs, ext_vocab, [("sectid", "head"), ("hdrid", "name"), ("bodyid", "lines")],
+        common=["sectid", "hdrid"],
     )
     return decoded.select("prodid", "head", "name", "lines")
 

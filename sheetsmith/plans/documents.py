@@ -41,7 +41,6 @@ SNIPPET_COLUMNS = ["mkt_lines", "box_lines", "features"]
 class Sections:
     """The per-product sections of a catalog, each keyed by ``prodid``."""
 
-    renditions: DataFrame
     gallery: DataFrame
     snippets: DataFrame
     description: DataFrame
@@ -52,12 +51,11 @@ class Sections:
 def image_renditions(catalog: Catalog, scratch: Scratch) -> DataFrame:
     """Product image renditions of a catalog (pivot, listing and links joined).
 
-    They are computed once and written to ``scratch``, because the thumbnail pairing reads
-    them four times (maximum, widest, 200 and 75 pixel sides).
+    The listed renditions are written to ``scratch``, which must outlive the result.
     """
     renditions = img.pivot_image_attributes(catalog.content_meta, catalog.meta_values)
     listed = materialize(img.listed_renditions(catalog.digital_content, renditions), scratch.path("listed"))
-    return materialize(img.product_image_renditions(catalog.content_links, listed), scratch.path("renditions"))
+    return img.product_image_renditions(catalog.content_links, listed)
 
 
 # Key selling points have a section of their own, but none in the document.
@@ -70,11 +68,8 @@ def build_sections(catalog: Catalog, scratch: Scratch, media_types=DOCUMENT_SNIP
     ``media_types`` are the snippets to collect. The sections read intermediate tables in
     ``scratch``, which must outlive them.
     """
-    renditions = image_renditions(catalog, scratch)
-    gallery = img.image_gallery(img.image_thumbnails(renditions))
     return Sections(
-        renditions=renditions,
-        gallery=gallery,
+        gallery=img.image_gallery(img.image_thumbnails(image_renditions(catalog, scratch))),
         snippets=snip.snippet_lists(catalog.content_store, snip.link_counts(catalog.content_links), media_types),
         description=specs.standard_description(catalog.std_descriptions),
         main=specs.main_specifications(specs.decoded_main_specs(catalog.main_specs, catalog.main_vocab)),

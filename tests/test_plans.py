@@ -7,6 +7,7 @@ import re
 from sheetsmith import jobs
 from sheetsmith.operators import images as img
 from sheetsmith.operators import snippets as snip
+from sheetsmith.operators.relational import decode_vocabulary
 from sheetsmith.session import Scratch, materialize
 from sheetsmith.sources.catalog import scan_catalog
 from tests.conftest import data_dir
@@ -69,8 +70,8 @@ def test_the_document_plan_parses_snippets_and_joins_links_once(spark):
         table, _ = jobs.catalog_document_table(scan_catalog(spark, data_dir("sf0.01")), scratch)
         plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and plan.count("content_store") <= 1
-    # Once for the snippets, once for the list of products.
-    assert len(re.findall(r"Relation \[prodid#\d+,contentguid#\d+\]", plan)) == 2
+    # Once for the snippets, once for the images, once for the list of products.
+    assert len(re.findall(r"Relation \[prodid#\d+,contentguid#\d+\]", plan)) == 3
 
 
 def test_all_snippet_sections_at_once_equal_each_by_itself(spark):
@@ -79,3 +80,29 @@ def test_all_snippet_sections_at_once_equal_each_by_itself(spark):
     for column, one, entries in (("mkt_lines", snip.marketing_text, "lines"), ("selling_points", snip.key_selling_points, "lines"),
                                  ("box_lines", snip.box_contents, "lines"), ("features", snip.product_features, "items")):
         assert {r.prodid: r[column] for r in together if r[column] is not None} == {r.prodid: r[entries] for r in one(store, counts).collect()}
+
+
+def test_thumbnails_take_one_shuffle_and_no_join(spark):
+    schema = "prodid string, contentguid string, url string, width int, height int, weight int, imageid string"
+    plan = _plan(img.image_thumbnails(spark.createDataFrame([("P", "G", "u", 200, 1, 1, "i")], schema)))
+    assert "Join" not in plan and len(re.findall(r"Exchange", plan)) == 1
+
+
+def test_common_ids_are_broadcast_from_a_large_vocabulary(spark):
+    lines = spark.range(20_000).selectExpr("concat('h', id % 3) as hdrid", "concat('b', id) as bodyid").union(
+        spark.createDataFrame([(None, "b1"), ("gone", "b1")], "hdrid string, bodyid string"))
+    vocab = spark.range(200_000).selectExpr("concat('b', id) as id", "concat('text ', id) as text").union(
+        spark.createDataFrame([("h0", "zero"), ("h1", "one"), ("h1", "uno"), ("h2", None)], "id string, text string"))
+    with Scratch(spark, "test") as scratch:
+        lines, vocab = (materialize(table, scratch.path("stored")) for table in (lines, vocab))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+        try:
+            decoded = decode_vocabulary(lines, vocab, [("hdrid", "name")], common=["hdrid"])
+            counts = {r.name: r["count"] for r in decoded.groupBy("name").count().collect()}
+            decoded.collect()
+            plan = _plan(decoded)
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert counts == {"zero": 6667, "one": 6667, "uno": 6667, None: 6666}
+    final = plan[: plan.index("Initial Plan")]
+    assert final.index("BroadcastHashJoin [hdrid") < final.index("ShuffleQueryStage")
