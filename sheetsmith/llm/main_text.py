@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from sheetsmith.llm.page_layouts import labelled_page
 from sheetsmith.llm.words import WordHasher
 
-PATH, WORDS, MEASURES, HIDDEN = 96, 16, 6, 16
+PATH, WORDS, MEASURES, HIDDEN = 256, 16, 6, 16
 _INPUT = PATH + WORDS + MEASURES
 
 # Elements that don't end a block, and those without an end tag.
@@ -35,33 +36,40 @@ _CLOSES = {"p": "p", "li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd",
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\s|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)|[^\s=/>]|/(?!>))*+/>"
     r"|<(script|style|noscript|template|title|svg|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """The text blocks of a page in order, each with its tag path.
 
+    The path of a block whose text is mostly links ends in ``a``.
     References are decoded and white space is one space. Elements left open end with the
     element around them.
     """
     found: list[tuple[tuple[str, ...], str]] = []
     path: list[tuple[str, str]] = []
     text: list[str] = []
-    at = 0
+    at, linked, in_link = 0, 0, False
 
     def close() -> None:
-        joined = " ".join(unescape("".join(text)).split())
-        text.clear()
+        nonlocal linked
+        whole = "".join(text)
+        joined = " ".join(unescape(whole).split())
         if joined:
-            found.append((tuple(names for _, names in path), joined))
+            found.append((tuple(names for _, names in path) + (("a",) if 2 * linked > len(whole) else ()), joined))
+        text.clear()
+        linked = 0
 
     for match in _MARKUP.finditer(html):
         text.append(html[at : match.start()])
+        linked += in_link * len(text[-1])
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
             continue
+        if tag == "a":
+            in_link = not match[2]
         if tag in _INLINE:
             continue
         close()
@@ -82,21 +90,28 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
+def _path_names(path: tuple[str, ...]) -> list[str]:
+    """The elements and the parts of their names along a tag path."""
+    return [name for part in path for name in re.split(r"[^a-z0-9]+", part) if name not in ("html", "body", "")]
+
+
 class _Features:
-    """Input vectors of blocks; tag paths, of which there are few, are remembered."""
+    """Input vectors of blocks; tag paths, of which there are few, are remembered.
+
+    Names in a path that are not ``known`` all count as one and the same.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, known: frozenset[str]) -> None:
+        self.known = known
         self.paths: dict[tuple[str, ...], np.ndarray] = {}
         self.hash_words = WordHasher()
 
     def _path(self, path: tuple[str, ...]) -> np.ndarray:
         out = np.zeros(PATH, dtype=np.float32)
-        for part in path:
-            for name in re.split(r"[^a-z0-9]+", part):
-                if name not in ("html", "body", ""):
-                    h = crc32(name.encode())
-                    out[h % PATH] += 1
-                    out[(h >> 16) % PATH] += 1
+        for name in _path_names(path):
+            h = crc32(name.encode() if name in self.known else b"")
+            out[h % PATH] += 1
+            out[(h >> 16) % PATH] += 1
         return np.minimum(out, 2)
 
     def __call__(self, found: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
@@ -124,9 +139,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class BlockLabeller:
-    """A bidirectional LSTM with one output for each block: is it main text?"""
+    """A bidirectional LSTM with one output for each block: is it main text?
 
-    def __init__(self, seed: int = 7):
+    ``known`` are the names in tag paths that it tells apart.
+    """
+
+    def __init__(self, known: frozenset[str], seed: int = 7):
+        self.known = known
         rng = np.random.default_rng(seed)
         scale = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
         self.weights = {"out": scale(2 * HIDDEN + _INPUT, 1), "bias": np.zeros(1, np.float32)}
@@ -189,20 +208,34 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, there
 
 
-def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 200, layouts: int = 1500, rounds: int = 10, seed: int = 7) -> BlockLabeller:
-    """Train on ``layouts`` labelled pages whose words come from ``sample`` pages at most."""
+def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 200, vocabulary: int = 20_000, layouts: int = 1500, rounds: int = 10, seed: int = 7) -> BlockLabeller:
+    """Train on ``layouts`` labelled pages with ``vocabulary`` words, or fewer, of ``sample`` pages.
+
+    The words are chosen by their hash.
+    """
     rows = pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html")).limit(sample).collect()
-    words = sorted({word for row in rows for _, text in blocks(row.html) for word in text.split()[:50]})[:20_000] or ["text"]
-    rng, features = random.Random(seed), _Features()
-    made: list[tuple[np.ndarray, np.ndarray]] = []
+    words = {word for row in rows for _, text in blocks(row.html) for word in text.split()}
+    words = sorted(words, key=lambda word: (crc32(word.encode("utf-8", "replace")), word))[:vocabulary] or ["text"]
+    return fit_labeller(words, layouts, rounds, seed)
+
+
+def fit_labeller(words: list[str], layouts: int, rounds: int, seed: int) -> BlockLabeller:
+    """A network trained on ``layouts`` made-up pages of ``words``, in ``rounds`` passes over them."""
+    rng = random.Random(seed)
+    pages: list[tuple[list[tuple[tuple[str, ...], str]], np.ndarray]] = []
     for _ in range(layouts):
         parts = labelled_page(words, rng)
         # Marks tell which blocks hold main text.
         marked = blocks("".join(re.sub(r">([^<>]+)", ">\x01\\1", ">" + html)[1:] if main else html for html, main in parts))
         labels = np.array(["\x01" in text for _, text in marked], dtype=np.float32)
-        made.append((features([(path, text.replace("\x01", "") or "-") for path, text in marked]), labels))
+        pages.append(([(path, text.replace("\x01", "") or "-") for path, text in marked], labels))
+    # Made-up names are rare each; a name says something only if many pages have it.
+    uses = Counter(name for found, _ in pages for name in {name for path, _ in found for name in _path_names(path)})
+    known = frozenset(name for name, n in uses.items() if 100 * n >= layouts)
+    features = _Features(known)
+    made = [(features(found), labels) for found, labels in pages]
     made.sort(key=lambda page: len(page[1]))
-    net, step, rate = BlockLabeller(seed), 0, 0.01
+    net, step = BlockLabeller(known, seed), 0
     first, second = ({k: np.zeros_like(w) for k, w in net.weights.items()} for _ in range(2))
     batches = [made[k : k + 50] for k in range(0, len(made), 50)]
     for _ in range(rounds):
@@ -211,6 +244,7 @@ def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 200,
             labels = np.zeros(there.shape, np.float32)
             for k, (_, own) in enumerate(batch):
                 labels[: len(own), k] = own
+            rate = 0.01 * (1 - step / (rounds * len(batches)))
             step += 1
             for k, slope in net.gradients(x, there, labels).items():  # Adam
                 first[k] = 0.9 * first[k] + 0.1 * slope
@@ -226,7 +260,7 @@ def main_text(html: str | Column, labeller: BlockLabeller) -> Column:
     """
     @F.arrow_udf("string")
     def extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        net, features = labeller, _Features()
+        net, features = labeller, _Features(labeller.known)
         for column in columns:
             texts = [""] * len(column)
             for low in range(0, len(column), 500):
