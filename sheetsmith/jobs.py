@@ -34,12 +34,13 @@ from sheetsmith.sources.content_files import (
 )
 from sheetsmith.sources.sinks import (
     export_documents,
+    read_document_version,
     read_documents,
-    read_product_table,
-    replace_document_buckets,
-    replace_table_buckets,
+    read_table_version,
     touched_buckets,
+    write_document_version,
     write_table,
+    write_table_version,
 )
 
 log = logging.getLogger(__name__)
@@ -229,8 +230,8 @@ def catalog_document_table(
     return docs.document_table(products, sections), sections
 
 
-# Parts of a document table that is refreshed in place. With more of them a small refresh writes
-# less; each should still fill a file.
+# Parts of a document table that can be refreshed. With more of them a small refresh writes less;
+# each should still fill a file.
 DOCUMENT_BUCKETS = 32
 
 
@@ -245,17 +246,17 @@ def build_documents_to(catalog: Catalog, out_dir: str, escape: bool = False) ->
 
 
 def build_refreshable_documents(catalog: Catalog, documents_path: str, table_path: str, buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
-    """Build every product document of ``catalog`` so that later changes can be refreshed in place.
+    """Build every product document of ``catalog`` so that later changes can be refreshed.
 
     The typed document table goes to ``table_path``, and the document lines rendered from it to
-    ``documents_path``; both are new folders with ``buckets`` parts.
+    ``documents_path``, both as the first version of ``buckets`` parts.
     """
     spark, every = catalog.spark, list(range(buckets))
     with Scratch(spark, "documents") as scratch:
-        replace_table_buckets(catalog_document_table(catalog, scratch)[0], table_path, buckets, every)
-    table = read_product_table(spark, table_path, DOCUMENT_TABLE_SCHEMA)
-    replace_document_buckets(docs.render_documents(table), documents_path, buckets, every)
-    return read_documents(spark, documents_path)
+        write_table_version(catalog_document_table(catalog, scratch)[0], table_path, buckets, every)
+    table = read_table_version(spark, table_path, DOCUMENT_TABLE_SCHEMA)
+    write_document_version(docs.render_documents(table), documents_path, buckets, every)
+    return read_document_version(spark, documents_path)
 
 
 def build_product_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -472,30 +473,31 @@ def reload_digital_content(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def _replace_products(table: DataFrame, products: DataFrame, documents_path: str, table_path: str, buckets: int, scratch: Scratch) -> None:
     """Put the rows of ``table`` in place of all rows of ``products``, in the typed table and the document lines.
 
-    Only the buckets of these products are read and written. Other products in them keep their
-    documents as written. The document lines come first, so a run that stops in between leaves the
-    typed table as it was, and the next one does it all again.
+    Only the buckets of these products are read, and get a new version. Other products in them
+    keep their documents as written. The typed table comes last, so after a stop in between the
+    next run does it all again.
     """
     spark = table.sparkSession
     touched = touched_buckets(products, buckets)
     if not touched:
         return
     rebuilt = materialize(table, scratch.path("rebuilt"))
-    kept = read_documents(spark, documents_path, touched).join(products, "prodid", "left_anti")
-    replace_document_buckets(kept.unionByName(docs.render_documents(rebuilt)), documents_path, buckets, touched)
-    stored = read_product_table(spark, table_path, DOCUMENT_TABLE_SCHEMA, touched).join(products, "prodid", "left_anti")
-    replace_table_buckets(stored.unionByName(rebuilt), table_path, buckets, touched)
+    kept = read_document_version(spark, documents_path, touched).join(products, "prodid", "left_anti")
+    write_document_version(kept.unionByName(docs.render_documents(rebuilt)), documents_path, buckets, touched)
+    stored = read_table_version(spark, table_path, DOCUMENT_TABLE_SCHEMA, touched).join(products, "prodid", "left_anti")
+    write_table_version(stored.unionByName(rebuilt), table_path, buckets, touched)
 
 
 def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, content_path: str,
                       folder: str, root: str = CONNECTOR_ROOT, buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
-    """Reload the content table and rebuild the documents that it changes, in place.
+    """Reload the content table and rebuild the documents that it changes.
 
     ``documents_path`` and ``table_path`` are what :func:`build_refreshable_documents` wrote, with
     as many ``buckets``, from the content table at ``content_path``. The reloaded content table
     is written to ``<folder>/content``. A product is affected when it links a content id whose row
     the reload changed (text or media type). For those products only the snippet columns are
-    rebuilt. Buckets without an affected product are neither read nor written.
+    rebuilt. Buckets without an affected product are neither read nor written, and the others get
+    a new version in the same folders.
     """
     spark = catalog.spark
     before = imp.read_content_table(spark, content_path)
@@ -507,10 +509,10 @@ def refresh_documents(catalog: Catalog, documents_path: str, table_path: str, co
             .select("prodid").where(F.col("prodid").isNotNull()).distinct(),
             scratch.path("affected"),
         )
-        stored = read_product_table(spark, table_path, DOCUMENT_TABLE_SCHEMA, touched_buckets(affected, buckets))
+        stored = read_table_version(spark, table_path, DOCUMENT_TABLE_SCHEMA)
         rebuilt = docs.refresh_snippet_columns(stored, catalog.replace(content_store=after), affected, scratch)
         _replace_products(rebuilt, affected, documents_path, table_path, buckets, scratch)
-    return read_documents(spark, documents_path)
+    return read_document_version(spark, documents_path)
 
 
 def _start_from_stored_content(spark: SparkSession, catalog_dir: str) -> tuple[Catalog, str]:
@@ -533,17 +535,14 @@ def document_changes(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Products whose published document a content reload changes, added or removes."""
     catalog, folder = _start_from_stored_content(spark, catalog_dir)
 
-    def digests() -> DataFrame:
-        return read_documents(spark, f"{folder}/documents").withColumn("document", F.sha2("document", 256))
-
-    before = materialize(digests(), f"{folder}/digests")
-    refresh_documents(catalog, f"{folder}/documents", f"{folder}/table", f"{folder}/content", f"{folder}/reload")
-    return docs.document_changes(before, digests())
+    before = read_document_version(spark, f"{folder}/documents")  # stays as it is when a new version comes
+    after = refresh_documents(catalog, f"{folder}/documents", f"{folder}/table", f"{folder}/content", f"{folder}/reload")
+    return docs.document_changes(before, after)
 
 
 def refresh_after_delivery(before: Catalog, after: Catalog, documents_path: str, table_path: str,
                            buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
-    """Update product documents in place from the catalog ``before`` a delivery to the one ``after`` it.
+    """Update product documents from the catalog ``before`` a delivery to the one ``after`` it.
 
     ``documents_path`` and ``table_path`` are what :func:`build_refreshable_documents` wrote for
     ``before``, with as many ``buckets``. Only products that a changed row of any table affects are
@@ -555,7 +554,7 @@ def refresh_after_delivery(before: Catalog, after: Catalog, documents_path: str,
         present = materialize(docs.catalog_products(after).join(affected, "prodid", "left_semi"), scratch.path("present"))
         table, _ = catalog_document_table(after.for_products(present, scratch), scratch, present)
         _replace_products(table, affected, documents_path, table_path, buckets, scratch)
-    return read_documents(spark, documents_path)
+    return read_document_version(spark, documents_path)
 
 
 # ---------------------------------------------------------------- catalog quality

@@ -3,10 +3,11 @@
 Every writer goes through Spark's file commit protocol, so a failed task or lost
 executor leaves no partial output behind; readers use fixed schemas.
 
-Tables that are refreshed in place are partitioned by a hash of the product id, their *bucket*.
-A refresh overwrites the buckets of changed products and leaves the files of all others as they
-are. Each rewritten bucket also gets one row without a product, which readers leave out: else a
-bucket whose products are all gone would have no rows and keep its old files.
+Tables that are refreshed are cut into parts by a hash of the product id, their *buckets*. A
+refresh writes a new version of the buckets that hold changed products, beside the older ones:
+``<path>/version=<n>/bucket=<k>``. Readers take the newest complete version of each bucket. So no
+file is ever changed or removed, the other buckets are not written again, and a refresh that
+stops half-way shows nothing. Older versions can be deleted once nobody reads them.
 """
 
 from __future__ import annotations
@@ -20,34 +21,68 @@ from sheetsmith.functions.columns import json_string
 _DOCUMENT_MEMBER = ',"document":'
 
 
-BUCKET = "bucket"
-
-
 def bucket_of(prodid: str, buckets: int) -> Column:
     """The bucket of a product among ``buckets``."""
     return F.pmod(F.xxhash64(prodid), F.lit(buckets)).cast("int")
 
 
 def touched_buckets(products: DataFrame, buckets: int) -> list[int]:
-    """The buckets of some products, as literals that let a scan skip all others."""
+    """The buckets that hold some products."""
     return [r[0] for r in products.select(bucket_of("prodid", buckets)).distinct().collect()]
 
 
-def _replace_buckets(rows: DataFrame, path: str, form: str, touched: list[int]) -> None:
-    """Write ``rows`` with their ``bucket`` in place of all rows that these buckets hold."""
-    marks = rows.sparkSession.createDataFrame([(bucket,) for bucket in touched], f"{BUCKET} int")
-    rows.unionByName(marks, allowMissingColumns=True).repartition(BUCKET).write.format(form).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(BUCKET).save(path)
+def _listed(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in system.listStatus(folder)] if system.exists(folder) else []
+
+
+def _number(name: str) -> int:
+    """The number in a folder name like ``bucket=7``."""
+    return int(name.partition("=")[2])
+
+
+def _newest(spark: SparkSession, path: str, touched: list[int] | None) -> list[str]:
+    """The folders of the newest complete version of each bucket, or of the ``touched`` ones."""
+    newest: dict[int, str] = {}
+    for version in sorted((name for name in _listed(spark, path) if name.startswith("version=")), key=_number):
+        names = _listed(spark, f"{path}/{version}")
+        if "_SUCCESS" in names:
+            newest |= {_number(name): f"{path}/{version}/{name}" for name in names if name.startswith("bucket=")}
+    return [folder for bucket, folder in sorted(newest.items()) if touched is None or bucket in touched]
+
+
+def _write_version(rows: DataFrame, path: str, form: str, touched: list[int]) -> None:
+    """Write ``rows`` with their ``bucket`` as the next version of the ``touched`` buckets.
+
+    Each also gets one row without a product, which readers leave out, so that a bucket whose
+    products are all gone has a new version too.
+    """
+    spark = rows.sparkSession
+    version = 1 + max((_number(name) for name in _listed(spark, path) if name.startswith("version=")), default=0)
+    marks = spark.createDataFrame([(bucket,) for bucket in touched], "bucket int")
+    rows.unionByName(marks, allowMissingColumns=True).repartition("bucket").write.format(form).partitionBy("bucket").save(f"{path}/version={version}")
+
+
+def write_table_version(table: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
+    """Write the rows of the ``touched`` buckets of the product table at ``path`` anew."""
+    _write_version(table.withColumn("bucket", bucket_of("prodid", buckets)), path, "parquet", touched)
+
+
+def read_table_version(spark: SparkSession, path: str, schema: str, touched: list[int] | None = None) -> DataFrame:
+    """The newest rows of a product table with a fixed schema: of some buckets, or all."""
+    return spark.read.schema(schema).parquet(*_newest(spark, path, touched)).where("prodid is not null")
 
 
-def replace_table_buckets(table: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
-    """Replace the rows of the ``touched`` buckets of the product table at ``path``, or create it."""
-    _replace_buckets(table.withColumn(BUCKET, bucket_of("prodid", buckets)), path, "parquet", touched)
+def write_document_version(docs: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
+    """Write the document lines of the ``touched`` buckets at ``path`` anew."""
+    _write_version(docs.select(_line().alias("value"), bucket_of("prodid", buckets).alias("bucket")), path, "text", touched)
 
 
-def replace_document_buckets(docs: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
-    """Replace the document lines of the ``touched`` buckets at ``path``, or create the folder."""
-    _replace_buckets(docs.select(_line().alias("value"), bucket_of("prodid", buckets).alias(BUCKET)), path, "text", touched)
+def read_document_version(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame:
+    """The newest documents at ``path`` as (prodid, document): of some buckets, or all."""
+    return _documents(spark.read.text(_newest(spark, path, touched)).where("value != ''"))
 
 
 def _line() -> Column:
@@ -64,12 +99,12 @@ def export_documents(docs: DataFrame, path: str, mode: str = "errorifexists") ->
     docs.select(_line().alias("value")).write.mode(mode).text(path)
 
 
-def read_documents(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame:
-    """Read document lines as (prodid, document): of some buckets, or all."""
-    lines = spark.read.text(path)
-    if touched is not None:
-        lines = lines.where(F.col(BUCKET).isin(touched))
-    lines = lines.where("value != ''")
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read document lines written by :func:`export_documents` as (prodid, document)."""
+    return _documents(spark.read.text(path))
+
+
+def _documents(lines: DataFrame) -> DataFrame:
     # A product id is a JSON string, in which every quote is escaped, so the first
     # unescaped separator member ends it.
     start = F.instr(F.col("value"), _DOCUMENT_MEMBER) + len(_DOCUMENT_MEMBER)
@@ -86,12 +121,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def read_product_table(spark: SparkSession, path: str, schema: str, touched: list[int] | None = None) -> DataFrame:
-    """Read a product table with a fixed schema: some of its buckets, or all rows."""
-    table = spark.read.schema(schema).parquet(path)
-    columns = [c for c in table.columns if c != BUCKET]
-    if touched is not None:
-        table = table.where(F.col(BUCKET).isin(touched))
-    return table.where("prodid is not null").select(columns)

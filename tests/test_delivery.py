@@ -10,7 +10,7 @@ from sheetsmith.plans.delivery import affected_products
 from sheetsmith.session import run_dir
 from sheetsmith.sources.catalog import SCHEMAS, Catalog
 from sheetsmith.sources.content_files import import_manifest, open_files, qualified
-from sheetsmith.sources.sinks import bucket_of, read_product_table
+from sheetsmith.sources.sinks import bucket_of, read_table_version
 
 ROWS = {
     "digital_content": [("R1", 15, "u1"), ("T1", 4, None)],
@@ -61,13 +61,14 @@ def test_refresh_after_delivery(spark):
     written = _files(spark, folder)
     first = jobs.refresh_after_delivery(before, after, *places)
     assert sorted(map(tuple, first.collect())) == want
-    # A and F are new or changed and D is gone, for good; the files of all other buckets stay as they are.
+    # A and F are new or changed and D is gone, for good. No file changes, and only their buckets get new ones.
     touched = {r[0] for r in spark.createDataFrame([("A",), ("D",), ("F",)], "prodid string").select(bucket_of("prodid", jobs.DOCUMENT_BUCKETS)).collect()}
     refreshed = _files(spark, folder)
-    same = {path for path in written if refreshed.get(path) == written[path]}
-    assert {path for path in written if "built" not in path and path not in same} == {
-        path for path in written if any(f"bucket={k}{os.sep}" in path for k in touched)}
-    assert "D" not in {r.prodid for r in read_product_table(spark, places[1], jobs.DOCUMENT_TABLE_SCHEMA).collect()}
+    assert written.items() <= refreshed.items()
+    assert {os.path.basename(os.path.dirname(path)) for path in refreshed.keys() - written.keys()} == {f"bucket={k}" for k in touched}
+    assert "D" not in {r.prodid for r in read_table_version(spark, places[1], jobs.DOCUMENT_TABLE_SCHEMA).collect()}
+    # A version that a stopped run left incomplete does not count.
+    os.makedirs(f"{places[0].removeprefix('file:')}/version=9/bucket=0")
     again = jobs.refresh_after_delivery(after, after, *places)
     assert sorted(map(tuple, again.collect())) == want and _files(spark, folder) == refreshed
 
