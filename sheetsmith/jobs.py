@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetsmith.functions.xmltext import LIST_ITEM_TEXT
-from sheetsmith.operators import downloads, fragments, quality
+from sheetsmith.operators import downloads, families, fragments, measurements, quality, search_index
 from sheetsmith.operators import images as img
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators import specs
@@ -77,11 +77,19 @@ def extended_specifications(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return specs.extended_specifications(specs.decoded_ext_specs(c.ext_specs, c.ext_vocab))
 
 
+def _specification_lines(catalog: Catalog) -> DataFrame:
+    return specs.specification_lines(
+        specs.decoded_main_specs(catalog.main_specs, catalog.main_vocab), specs.decoded_ext_specs(catalog.ext_specs, catalog.ext_vocab))
+
+
 def specification_filters(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """How many products have each specification name and value: the filters of a product search."""
-    c = scan_catalog(spark, catalog_dir)
-    return specs.specification_filters(
-        specs.decoded_main_specs(c.main_specs, c.main_vocab), specs.decoded_ext_specs(c.ext_specs, c.ext_vocab))
+    return specs.specification_filters(_specification_lines(scan_catalog(spark, catalog_dir)))
+
+
+def measured_specifications(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Specification values that are measurements, as numbers in common units to filter and sort by."""
+    return measurements.measured_specifications(_specification_lines(scan_catalog(spark, catalog_dir)))
 
 
 # ---------------------------------------------------------------- images
@@ -160,6 +168,13 @@ def product_downloads(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return downloads.product_downloads(c.digital_content, c.content_links)
 
 
+def product_families(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Families of products that share pictures, so that a shop lists variants together."""
+    c = scan_catalog(spark, catalog_dir)
+    return written(spark, "families", lambda scratch: families.product_families(
+        docs.catalog_products(c), c.content_links, c.digital_content, scratch))
+
+
 # ---------------------------------------------------------------- snippets
 
 
@@ -314,6 +329,23 @@ def product_document_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(out)
 
 
+# Folders of the search index. With more of them a search reads less; each should still fill a file.
+INDEX_BUCKETS = 32
+
+
+def build_search_index(catalog: Catalog, path: str, buckets: int = INDEX_BUCKETS) -> None:
+    """Write an index of the words of all product documents to ``path``."""
+    with Scratch(catalog.content_links.sparkSession, "search-index") as scratch:
+        search_index.write_index(search_index.term_counts(docs.document_texts(catalog)), path, scratch, buckets)
+
+
+def product_search_index(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """How often each word stands in each product's document, from a search index built anew."""
+    path = run_dir(spark, "search-index")
+    build_search_index(scan_catalog(spark, catalog_dir), path)
+    return search_index.read_index(spark, path)
+
+
 def document_section_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per product: entries in each section and whether a description exists."""
     catalog = scan_catalog(spark, catalog_dir)

@@ -60,12 +60,16 @@ def extended_specifications(decoded: DataFrame) -> DataFrame:
     return nest_groups(decoded, ["prodid"], "head", item, [asc("name"), asc("lines")])
 
 
-def specification_filters(main: DataFrame, extended: DataFrame) -> DataFrame:
-    """How many products have each specification name and value, from decoded lines.
+def specification_lines(main: DataFrame, extended: DataFrame) -> DataFrame:
+    """``(prodid, name, value)`` of all decoded main and extended lines, repeats included."""
+    columns = ["prodid", "name", F.col("lines").alias("value")]
+    return main.select(columns).unionByName(extended.select(columns))
+
+
+def specification_filters(lines: DataFrame) -> DataFrame:
+    """How many products have each specification name and value, from :func:`specification_lines`.
 
     A product counts once for a pair, wherever and however often it states it. Lines
     without a product id, name or value are left out.
     """
-    columns = ["prodid", "name", F.col("lines").alias("value")]
-    lines = main.select(columns).unionByName(extended.select(columns)).dropna()
-    return lines.groupBy("name", "value").agg(F.countDistinct("prodid").alias("products"))
+    return lines.dropna().groupBy("name", "value").agg(F.countDistinct("prodid").alias("products"))

@@ -18,6 +18,7 @@ Document keys, in order:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +115,26 @@ def document_table(products: DataFrame, sections: Sections) -> DataFrame:
     )
 
 
+def document_texts(catalog: Catalog) -> DataFrame:
+    """``(prodid, texts)``: the texts of every product's document, in several rows each.
+
+    They are taken from the lines that the sections are built of, so nothing is collected per
+    product only to be taken apart again. The heading of a block counts once, as in the document.
+    """
+    snippets = snip.snippet_lists(catalog.content_store, snip.link_counts(catalog.content_links), DOCUMENT_SNIPPETS)
+    empty = F.array().cast("array<string>")
+    lists = [F.coalesce(F.col(c), empty) for c in ("mkt_lines", "box_lines", "features.name", "features.lines")]
+    extended = specs.decoded_ext_specs(catalog.ext_specs, catalog.ext_vocab)
+    parts = [
+        snippets.select("prodid", F.concat(*lists).alias("texts")),
+        specs.standard_description(catalog.std_descriptions).select("prodid", F.array("description").alias("texts")),
+        specs.decoded_main_specs(catalog.main_specs, catalog.main_vocab).select("prodid", F.array("name", "lines").alias("texts")),
+        extended.select("prodid", F.array("name", "lines").alias("texts")),
+        extended.select("prodid", "head").distinct().select("prodid", F.array("head").alias("texts")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def refresh_snippet_columns(table: DataFrame, catalog: Catalog, products: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows of ``table`` for ``products`` with their snippet columns rebuilt from ``catalog``.
 
