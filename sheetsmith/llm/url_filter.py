@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SPREAD = 64
-
 
 def url_host(url: str) -> Column:
     """The host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lowered."""
@@ -37,8 +35,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     ``rules`` has ``verdict, host, path``. Of the rules that fit, the longest host wins, then
     the longest path; of two verdicts for one rule, ``block``. Without a fitting rule ``rule``
     is null and the verdict ``default``; so it is for a null URL or one without ``://``, whose
-    host and path are empty. Columns of those four names are replaced.
+    host and path are empty. Columns of those four names are replaced. The URLs of one domain are
+    swept in as many parts as a shuffle of the session has partitions, each with all its rules.
     """
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pages = pages.drop(*(c for c in ("host", "path", "rule", "verdict") if c != url_col))
     named = pages.select(F.struct("*").alias("page"), url_host(url_col).alias("host"), url_path(url_col).alias("path"))
     # One key per host level (com, com.example, com.example.www); the first carries the page.
@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         "row", "page", "host", "path", F.explode(F.transform(
             F.sequence(F.lit(1), F.size(labels)), lambda n: F.struct(n.alias("level"), F.array_join(F.slice(labels, 1, n), ".").alias("domain")))).alias("at"))
     events = keys.select(
-        "at.domain", F.pmod("row", F.lit(SPREAD)).alias("part"), F.encode("path", "utf-8").alias("key"), F.lit(1).alias("turn"),
+        "at.domain", F.pmod("row", F.lit(parts)).alias("part"), F.encode("path", "utf-8").alias("key"), F.lit(1).alias("turn"),
         F.lit(0).alias("step"), F.lit(None).cast("struct<path: string, verdict: string>").alias("rule"), "row",
         F.when(F.col("at.level") == 1, F.struct("page", "host", "path")).alias("source"))
 
@@ -57,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     ends = F.array(
         F.struct(start.alias("key"), F.lit(0).alias("turn"), F.lit(1).alias("step")),
         F.struct(F.concat(start, F.lit(b"\xff")).alias("key"), F.lit(2).alias("turn"), F.lit(-1).alias("step")))
-    bounds = rules.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint")))).select(
+    bounds = rules.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")))).select(
         _reversed(F.col("host")).alias("domain"), "part", F.struct("path", "verdict").alias("rule"), F.explode(ends).alias("end"),
     ).select("domain", "part", "end.*", "rule", F.lit(None).cast("bigint").alias("row"),
              F.lit(None).cast(events.schema["source"].dataType).alias("source"))
