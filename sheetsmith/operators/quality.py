@@ -7,6 +7,8 @@ row, and the anti-join against the target ids is then cheap.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +28,26 @@ REFERENCES = [
 
 
 def dangling_references(catalog: Catalog) -> DataFrame:
-    """Non-NULL ids found in no target row: (source 'table.column', id, rows holding it)."""
-    out = None
-    for source_table, source_col, target_table, target_col in REFERENCES:
-        counted = (
-            catalog.table(source_table)
-            .where(F.col(source_col).isNotNull())
-            .groupBy(F.col(source_col).alias("id"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        targets = catalog.table(target_table).select(F.col(target_col).alias("id")).distinct()
-        missing = counted.join(targets, "id", "left_anti").select(
-            F.lit(f"{source_table}.{source_col}").alias("source"), "id", "rows"
-        )
-        out = missing if out is None else out.unionByName(missing)
-    return out
+    """Non-NULL ids found in no target row: (source 'table.column', id, rows holding it).
+
+    The ids of a target and of all columns that refer to it are counted side by side, in one
+    aggregation by id. So no two tables are sorted and joined, and a task holds a few counters
+    for each of its ids.
+    """
+    found = []
+    for target in dict.fromkeys(reference[2:] for reference in REFERENCES):
+        columns = [(table, column) for table, column, *to in REFERENCES if tuple(to) == target]
+        ids = [catalog.table(table).select(F.col(column).alias("id"), F.lit(f"{table}.{column}").alias("source"))
+               for table, column in columns]
+        ids.append(catalog.table(target[0]).select(F.col(target[1]).alias("id"), F.lit(None).cast("string").alias("source")))
+        sources = [f"{table}.{column}" for table, column in columns]
+        counted = reduce(DataFrame.unionByName, ids).where("id is not null").groupBy("id").agg(
+            F.count_if(F.col("source").isNull()).alias("known"),
+            *(F.count_if(F.col("source") == source).alias(f"rows{k}") for k, source in enumerate(sources)))
+        rows = F.array(*(F.struct(F.lit(source).alias("source"), F.col(f"rows{k}").alias("rows")) for k, source in enumerate(sources)))
+        found.append(counted.where("known = 0").select("id", F.explode(rows).alias("found")).where("found.rows > 0").select(
+            "found.source", "id", "found.rows"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def shared_content_usage(content_links: DataFrame) -> DataFrame:

@@ -106,3 +106,7 @@ def test_common_ids_are_broadcast_from_a_large_vocabulary(spark):
     assert counts == {"zero": 6667, "one": 6667, "uno": 6667, None: 6666}
     final = plan[: plan.index("Initial Plan")]
     assert final.index("BroadcastHashJoin [hdrid") < final.index("ShuffleQueryStage")
+
+
+def test_references_are_checked_without_joins(spark):
+    assert "Join" not in _plan(jobs.catalog_dangling_references(spark, data_dir("sf0.01")))
