@@ -109,9 +109,9 @@ def _documents(lines: DataFrame) -> DataFrame:
     # unescaped separator member ends it.
     start = F.instr(F.col("value"), _DOCUMENT_MEMBER) + len(_DOCUMENT_MEMBER)
     document = F.col("value").substr(start, F.length("value") - start)
-    return lines.select(
-        F.get_json_object(F.col("value"), "$.prodid").alias("prodid"), document.alias("document")
-    )
+    # Only the part before the document is parsed for the id.
+    head = F.concat(F.substring_index("value", _DOCUMENT_MEMBER, 1), F.lit("}"))
+    return lines.select(F.get_json_object(head, "$.prodid").alias("prodid"), document.alias("document"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -10,7 +10,7 @@ from sheetsmith.plans.delivery import affected_products
 from sheetsmith.session import run_dir
 from sheetsmith.sources.catalog import SCHEMAS, Catalog
 from sheetsmith.sources.content_files import import_manifest, open_files, qualified
-from sheetsmith.sources.sinks import bucket_of, read_table_version
+from sheetsmith.sources.sinks import bucket_of, export_documents, read_documents, read_table_version
 
 ROWS = {
     "digital_content": [("R1", 15, "u1"), ("T1", 4, None)],
@@ -113,3 +113,11 @@ def test_compaction_merges_files_and_keeps_rows(spark):
     compacted = imp.compact_content_table(spark, f"{folder}/small", f"{folder}/large")
     assert sorted(map(tuple, compacted.collect()), key=str) == sorted(rows, key=str)
     assert len(compacted.inputFiles()) == 3
+
+
+def test_product_ids_are_read_without_parsing_the_documents(spark):
+    path = f"{run_dir(spark, 'lines-test')}/documents"
+    # A document cut short on purpose, made up for the test.
+    rows = [('a"b', '{"ccs-mkt-desc":{"lines":[')]
+    export_documents(spark.createDataFrame(rows, jobs.DOCUMENTS_SCHEMA), path)
+    assert [tuple(r) for r in read_documents(spark, path).collect()] == rows
