@@ -53,21 +53,18 @@ def _newest(spark: SparkSession, path: str, touched: list[int] | None) -> list[s
     return [folder for bucket, folder in sorted(newest.items()) if touched is None or bucket in touched]
 
 
-def _write_version(rows: DataFrame, path: str, form: str, touched: list[int]) -> None:
-    """Write ``rows`` with their ``bucket`` as the next version of the ``touched`` buckets.
+def write_table_version(table: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
+    """Write the rows of the ``touched`` buckets of the product table at ``path`` anew, as its next version.
 
-    Each also gets one row without a product, which readers leave out, so that a bucket whose
-    products are all gone has a new version too.
+    Each bucket also gets one row without a product, which readers leave out, so that a bucket
+    whose products are all gone has a new version too. Rows are written where they are, in a file
+    for each bucket among them, so whole documents aren't moved once more.
     """
-    spark = rows.sparkSession
+    spark = table.sparkSession
     version = 1 + max((_number(name) for name in _listed(spark, path) if name.startswith("version=")), default=0)
-    marks = spark.createDataFrame([(bucket,) for bucket in touched], "bucket int")
-    rows.unionByName(marks, allowMissingColumns=True).repartition("bucket").write.format(form).partitionBy("bucket").save(f"{path}/version={version}")
-
-
-def write_table_version(table: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
-    """Write the rows of the ``touched`` buckets of the product table at ``path`` anew."""
-    _write_version(table.withColumn("bucket", bucket_of("prodid", buckets)), path, "parquet", touched)
+    marks = spark.createDataFrame([(bucket,) for bucket in touched], "bucket int").coalesce(1)
+    rows = table.withColumn("bucket", bucket_of("prodid", buckets)).unionByName(marks, allowMissingColumns=True)
+    rows.write.option("compression", "zstd").partitionBy("bucket").parquet(f"{path}/version={version}")
 
 
 def read_table_version(spark: SparkSession, path: str, schema: str, touched: list[int] | None = None) -> DataFrame:
@@ -75,16 +72,6 @@ def read_table_version(spark: SparkSession, path: str, schema: str, touched: lis
     return spark.read.schema(schema).parquet(*_newest(spark, path, touched)).where("prodid is not null")
 
 
-def write_document_version(docs: DataFrame, path: str, buckets: int, touched: list[int]) -> None:
-    """Write the document lines of the ``touched`` buckets at ``path`` anew."""
-    _write_version(docs.select(_line().alias("value"), bucket_of("prodid", buckets).alias("bucket")), path, "text", touched)
-
-
-def read_document_version(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame:
-    """The newest documents at ``path`` as (prodid, document): of some buckets, or all."""
-    return _documents(spark.read.text(_newest(spark, path, touched)).where("value != ''"))
-
-
 def _line() -> Column:
     """A product's document line."""
     return F.concat(F.lit('{"prodid":'), json_string(F.col("prodid")), F.lit(_DOCUMENT_MEMBER), F.col("document"), F.lit("}"))

@@ -10,7 +10,7 @@ from sheetsmith.plans.delivery import affected_products
 from sheetsmith.session import run_dir
 from sheetsmith.sources.catalog import SCHEMAS, Catalog
 from sheetsmith.sources.content_files import import_manifest, open_files, qualified
-from sheetsmith.sources.sinks import bucket_of, export_documents, read_documents, read_table_version
+from sheetsmith.sources.sinks import bucket_of, export_documents, read_documents, read_table_version, write_table_version
 
 ROWS = {
     "digital_content": [("R1", 15, "u1"), ("T1", 4, None)],
@@ -115,6 +115,14 @@ def test_compaction_merges_files_and_keeps_rows(spark):
     assert len(compacted.inputFiles()) == 3
 
 
+def test_versions_are_compressed_and_keep_every_row(spark):
+    path = f"{run_dir(spark, 'version-test')}/table"
+    table = spark.range(100).selectExpr("cast(id as string) as prodid", "repeat('text ', 2000) as document")
+    write_table_version(table, path, 4, [0, 1, 2, 3])
+    assert sorted(read_table_version(spark, path, jobs.DOCUMENTS_SCHEMA).collect()) == sorted(table.collect())
+    assert sum(size for _, size in _files(spark, path).values()) < 100_000
+
+
 def test_product_ids_are_read_without_parsing_the_documents(spark):
     path = f"{run_dir(spark, 'lines-test')}/documents"
     # A document cut short on purpose, made up for the test.
