@@ -166,7 +166,7 @@ def read_content_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_content_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write content rows partitioned by media type (NULL types get their own partition)."""
-    rows.select(*CONTENT_COLUMNS).write.mode(mode).partitionBy("mediatypeid").parquet(path)
+    rows.select(*CONTENT_COLUMNS).write.mode(mode).option("compression", "zstd").partitionBy("mediatypeid").parquet(path)
 
 
 def append_content(spark: SparkSession, checked: DataFrame, table_path: str) -> DataFrame:
