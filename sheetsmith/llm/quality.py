@@ -91,29 +91,29 @@ class RatioModel:
         return F.split(F.lit(",".join(f"{w:.4g}" for w in self.weights)), ",").cast("array<double>")
 
 
-def train_ratio(docs: DataFrame, trusted: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
-                max_trusted: int = 10_000) -> RatioModel:
+def ngram_counts(docs: DataFrame, text_col: str) -> dict[int, int]:
+    """How often n-grams of each bucket stand in the texts of ``docs``."""
+    grams = docs.select(F.explode(with_hashes(words_of(F.col(text_col)), F.concat)).alias("gram"))
+    return {row.bucket: row.n for row in grams.groupBy(ngram_bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("n")).collect()}
+
+
+def train_ratio(docs: DataFrame, trusted: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text") -> RatioModel:
     """Estimate both multinomials and the least score of a document to keep.
 
-    Counts cover every document. The target is estimated from at most ``max_trusted`` ids of
-    ``trusted``, chosen by hash, so their list is small enough to broadcast. The least score
-    lies twice as far below the lowest percent of trusted scores as that lies below their median.
+    One is counted over every document, the other over every document whose id is in
+    ``trusted``. The least score lies twice as far below the lowest percent of trusted scores as
+    that lies below their median.
     """
-    ids = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct().orderBy(
-        F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted)
-    ids = materialize(ids, scratch.path("trusted"))
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left")
-    grams = docs.select(
-        F.explode(with_hashes(words_of(F.col("text")), F.concat)).alias("gram"), F.col("trusted_id").isNotNull().cast("int").alias("in_target"))
-    counts = {row.bucket: (row.n, row.target) for row in grams.groupBy(ngram_bucket(F.col("gram")).alias("bucket")).agg(
-        F.count("*").alias("n"), F.sum("in_target").alias("target")).collect()}
-    all_n, all_target = (sum(c[k] for c in counts.values()) + BUCKETS for k in (0, 1))
-    pairs = (counts.get(bucket, (0, 0)) for bucket in range(BUCKETS))
-    model = RatioModel(tuple(log((target + 1) / all_target) - log((n + 1) / all_n) for n, target in pairs), -inf)
-    scores = docs.where("trusted_id is not null").select(with_hashes(
-        words_of(F.col("text")), lambda hashes, pairs: ratio_score(hashes, pairs, model)).alias("score"))
-    low, middle = scores.agg(F.percentile("score", F.array(F.lit(0.01), F.lit(0.5)))).first()[0] or (-inf, 0.0)
+    # Stored, so that the texts meet the ids once, however many ids there are.
+    known = materialize(docs.select(id_col, text_col).join(trusted.select(id_col).distinct(), id_col, "left_semi").select(
+        F.col(text_col).alias("text")), scratch.path("trusted"))
+    corpus, target = ngram_counts(docs, text_col), ngram_counts(known, "text")
+    all_n, all_target = (sum(counts.values()) + BUCKETS for counts in (corpus, target))
+    model = RatioModel(tuple(
+        log((target.get(bucket, 0) + 1) / all_target) - log((corpus.get(bucket, 0) + 1) / all_n) for bucket in range(BUCKETS)), -inf)
+    scores = known.select(with_hashes(words_of(F.col("text")), lambda hashes, pairs: ratio_score(hashes, pairs, model)).alias("score"))
+    # Of rounded scores there are few different ones to hold, however many documents are trusted.
+    low, middle = scores.agg(F.percentile(F.round("score", 4), F.array(F.lit(0.01), F.lit(0.5)))).first()[0] or (-inf, 0.0)
     return replace(model, least=low - 2 * (middle - low))
 
 
