@@ -15,6 +15,7 @@ from math import inf, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetsmith.operators.relational import join_in_place
 from sheetsmith.session import Scratch, materialize
 
 BUCKETS = 1 << 14
@@ -105,7 +106,7 @@ def train_ratio(docs: DataFrame, trusted: DataFrame, scratch: Scratch, id_col: s
     that lies below their median.
     """
     # Stored, so that the texts meet the ids once, however many ids there are.
-    known = materialize(docs.select(id_col, text_col).join(trusted.select(id_col).distinct(), id_col, "left_semi").select(
+    known = materialize(join_in_place(docs.select(id_col, text_col), trusted, id_col, scratch).select(
         F.col(text_col).alias("text")), scratch.path("trusted"))
     corpus, target = ngram_counts(docs, text_col), ngram_counts(known, "text")
     all_n, all_target = (sum(counts.values()) + BUCKETS for counts in (corpus, target))

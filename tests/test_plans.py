@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from sheetsmith import jobs
 from sheetsmith.operators import images as img
+from sheetsmith.operators import relational
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators.relational import decode_vocabulary
 from sheetsmith.session import Scratch, materialize
@@ -110,3 +113,27 @@ def test_common_ids_are_broadcast_from_a_large_vocabulary(spark):
 
 def test_references_are_checked_without_joins(spark):
     assert "Join" not in _plan(jobs.catalog_dangling_references(spark, data_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("bits", [64, relational.FILTER_BITS])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_join_in_place_equals_a_plain_join(spark, monkeypatch, how, bits):
+    monkeypatch.setattr(relational, "FILTER_BITS", bits)  # with 64 many ids share a bit
+    rows = spark.range(60).selectExpr("if(id % 20 = 0, null, id % 50) as id", "concat('text ', id) as text")
+    ids = spark.range(0, 90, 3).selectExpr("cast(if(id = 0, null, id) as int) as id")
+    ids = ids.unionByName(ids)
+    with Scratch(spark, "test") as scratch:
+        got = relational.join_in_place(rows, ids, "id", scratch, how).collect()
+    assert sorted(got, key=str) == sorted(rows.join(ids, "id", how).collect(), key=str) != []
+
+
+def test_join_in_place_shuffles_no_rows_for_many_ids(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) as id", "repeat('x', 100) as text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        with Scratch(spark, "test") as scratch:
+            ids = materialize(spark.range(0, 20_000, 2).selectExpr("xxhash64(id) as id"), scratch.path("ids"))
+            assert "SortMergeJoin" in _plan(rows.join(ids, "id", "left_semi"))
+            assert "SortMergeJoin" not in _plan(relational.join_in_place(rows, ids, "id", scratch))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
