@@ -149,9 +149,13 @@ def changed_content_products(changed: DataFrame, content_links: DataFrame) -> Da
 
 
 def content_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Content ids whose row (media type or text) differs between two content tables."""
-    b = before.select("contentguid", F.struct("mediatypeid", "content").alias("b"))
-    a = after.select("contentguid", F.struct("mediatypeid", "content").alias("a"))
+    """Content ids whose row (media type or text) differs between two content tables.
+
+    Texts are compared by their SHA-256 digests, so the join does not move them.
+    """
+    row = F.struct("mediatypeid", F.unhex(F.sha2("content", 256)))
+    b = before.select("contentguid", row.alias("b"))
+    a = after.select("contentguid", row.alias("a"))
     joined = b.join(a, "contentguid", "full_outer")
     return joined.where(~F.col("a").eqNullSafe(F.col("b"))).select("contentguid").distinct()
 

@@ -11,6 +11,7 @@ from sheetsmith.operators import images as img
 from sheetsmith.operators import relational
 from sheetsmith.operators import snippets as snip
 from sheetsmith.operators.relational import decode_vocabulary
+from sheetsmith.plans import content_import, documents
 from sheetsmith.session import Scratch, materialize
 from sheetsmith.sources.catalog import scan_catalog
 from tests.conftest import data_dir
@@ -137,3 +138,15 @@ def test_join_in_place_shuffles_no_rows_for_many_ids(spark):
             assert "SortMergeJoin" not in _plan(relational.join_in_place(rows, ids, "id", scratch))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_comparisons_shuffle_digests_and_no_texts(spark):
+    docs = spark.createDataFrame([("A", "{}")], "prodid string, document string")
+    content = spark.createDataFrame([("A", 4, "<a/>")], "contentguid string, mediatypeid int, content string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = _plan(documents.document_changes(docs, docs)), _plan(content_import.content_differences(content, content))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for plan in plans:  # the digest is taken below each shuffle
+        assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*Project [^\n]*sha2", plan)
