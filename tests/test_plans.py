@@ -150,3 +150,9 @@ def test_comparisons_shuffle_digests_and_no_texts(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for plan in plans:  # the digest is taken below each shuffle
         assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*Project [^\n]*sha2", plan)
+
+
+def test_opened_files_are_checked_against_a_stored_manifest(spark):
+    catalog = scan_catalog(spark, data_dir("sf0.001"))
+    with Scratch(spark, "test") as scratch:
+        assert "digital_content.parquet" not in _plan(jobs._checked(catalog, "file:/none", catalog.content_store, scratch))
