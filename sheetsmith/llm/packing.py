@@ -9,19 +9,24 @@ length bucket at a time.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from sheetsmith.llm.words import text_bytes
 
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+# Letters that turn into a letter and a mark when composed or put in lower case.
+_MARKED = ("[\u0130\u0958-\u095f\u09dc\u09dd\u09df\u0a33\u0a36\u0a59-\u0a5b\u0a5e\u0b5c\u0b5d"
+           "\u0f43\u0f4d\u0f52\u0f57\u0f5c\u0f69\ufb1d-\ufb4e]")
 _WORD_END = "</w>"
-_SLICE = 1 << 20
+_SLICE = 1 << 22
 _REMEMBERED = 1_000_000
 
 
@@ -33,25 +38,45 @@ def _gather(ids: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> np.ndarr
     return ids[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts[order] - ends + sizes, sizes)]
 
 
-class _Entries:
-    """Token ids by text, all in one array."""
+def _strings(data: np.ndarray, lengths: np.ndarray) -> pa.LargeStringArray:
+    """Strings of given lengths that lie in a row in ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
 
-    def __init__(self) -> None:
-        self.places: dict = {}
-        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
-    def add(self, texts: list, ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.places.update(zip(texts, range(len(self.places), len(self.places) + len(texts))))
-        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The words of texts, parted by ASCII white space, and the index of each text's first word, with the number of words at the end."""
+    space = (data == 32) | ((data - np.uint8(9)) < 5)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[offsets] = True
+    cut[1:] |= space
+    starts = np.flatnonzero(~space & cut[:-1])
+    cut[:-1] |= space
+    ends = np.flatnonzero(~space & cut[1:]) + 1
+    return _strings(data[~space], ends - starts), np.searchsorted(starts, offsets)
+
+
+def _parts(words: pa.LargeStringArray) -> tuple[pa.LargeStringArray, pa.LargeStringArray]:
+    """Each word in two parts that the tokenizer separates as well: letters, and punctuation behind them.
+
+    Any other word is whole in the first part. Letters A-Z turn into a-z, as in the tokenizer.
+    """
+    stems = pc.ascii_rtrim(words, characters=_PUNCTUATION)
+    letters = pc.and_not(pc.utf8_is_alpha(stems), pc.match_substring_regex(stems, _MARKED))
+    first = pc.if_else(letters, pc.ascii_lower(stems), words)
+    data, offsets = text_bytes(words)
+    sizes, kept = np.diff(offsets), pc.binary_length(first).to_numpy()
+    behind = np.arange(len(data)) >= np.repeat(offsets[:-1] + kept, sizes)
+    return first, _strings(data[behind], sizes - kept)
 
 
 class WordTokenizer:
     """Token ids of texts under a tokenizer that never joins words across white space.
 
-    Each distinct word is tokenized once and its ids are remembered; a word of letters with
-    punctuation behind it is put together from those two parts, which the tokenizer separates
-    as well. Unknown parts go to the tokenizer many at a time; where each ends shows in its
-    last token, which carries the vocabulary's mark for a word's end.
+    Words are split, and repeats of them found, for many texts at once. Each distinct part of a
+    word is tokenized once and its ids are remembered. Unknown parts go to the tokenizer many at
+    a time; where each ends shows in its last token, which carries the vocabulary's mark for a
+    word's end.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -59,56 +84,57 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
-        self.words, self.parts = _Entries(), _Entries()
-
-    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each text has."""
-        if len(self.words.places) > _REMEMBERED:
-            self.words, self.parts = _Entries(), _Entries()
-        split = [text.split() for text in texts]
-        words = list(chain.from_iterable(split))
-        order = np.fromiter(map(self.words.places.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(order < 0).tolist()
-        if unknown:
-            self._learn(list({words[i] for i in unknown}))
-            order[unknown] = [self.words.places[words[i]] for i in unknown]
-        counts = np.concatenate([[0], np.cumsum(self.words.lengths[order])])
-        ends = np.concatenate([[0], np.cumsum([len(each) for each in split])]).astype(np.int64)
-        return _gather(self.words.ids, self.words.lengths, order), np.diff(counts[ends]).astype(np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
-        made, other, pairs = [], [], []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            stem = text.rstrip(_PUNCTUATION)
-            if stem.isascii() and stem.isalpha() or stem.lower().isalpha():
-                made.append(word)
-                pairs.append((stem.lower() if stem.isascii() else stem, text[len(stem) :]))
-            else:
-                other.append(word)
-        if made:
-            self._learn_parts([part for part in set(chain.from_iterable(pairs)) if part not in self.parts.places])
-            order = np.fromiter(map(self.parts.places.__getitem__, chain.from_iterable(pairs)), np.int64, 2 * len(pairs))
-            self.words.add(made, _gather(self.parts.ids, self.parts.lengths, order), self.parts.lengths[order].reshape(-1, 2).sum(axis=1))
-        if other:
-            self.words.add(other, *self._one_by_one([word.decode("utf-8", "replace") for word in other]))
-
-    def _learn_parts(self, parts: list[str]) -> None:
-        for low in range(0, len(parts), 2000):
-            some = parts[low : low + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            filled = np.array([part != "" for part in some])
-            lengths = np.zeros(len(some), np.int64)
-            if len(ends) == filled.sum() and (not len(ids) or ends[-1] == len(ids)):
-                lengths[filled] = np.diff(ends, prepend=0)
-            else:
-                ids, lengths = self._one_by_one(some)
-            self.parts.add(some, ids, lengths)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {"": 0}
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has; texts are UTF-8 bytes between offsets."""
+        if len(self.places) > _REMEMBERED:
+            self._forget()
+        words, bounds = _split(data, offsets)
+        words = words.dictionary_encode()
+        distinct = words.dictionary
+        try:
+            distinct.validate(full=True)
+        except pa.ArrowInvalid:  # bytes that are not UTF-8
+            distinct = pa.array([word.decode("utf-8", "replace") for word in distinct.cast(pa.large_binary()).to_pylist()], pa.large_string())
+        parts = pa.concat_arrays(_parts(distinct)).dictionary_encode()
+        pairs = self._find(parts.dictionary.to_numpy(zero_copy_only=False).tolist())[parts.indices.to_numpy()].reshape(2, -1).T
+        ids, lengths = _gather(self.ids, self.lengths, pairs.reshape(-1)), self.lengths[pairs].sum(axis=1)
+        order = words.indices.to_numpy()
+        counts = np.concatenate([[0], np.cumsum(lengths[order])])
+        return _gather(ids, lengths, order), np.diff(counts[bounds])
+
+    def _find(self, parts: list[str]) -> np.ndarray:
+        """Where the ids of each part are remembered."""
+        order = np.fromiter(map(self.places.get, parts, repeat(-1)), np.int64, len(parts))
+        missing = np.flatnonzero(order < 0)
+        single, other = [], []
+        for k in missing.tolist():
+            part = parts[k]
+            letters = part.isalpha() and (part.isascii() or not re.search(_MARKED, part))
+            (single if letters or not part.strip(_PUNCTUATION) else other).append(part)
+        learnt = [self._together(single[low : low + 500]) for low in range(0, len(single), 500)] + [self._one_by_one(other)]
+        self.places.update(zip(single + other, range(len(self.places), len(self.places) + len(missing))))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in learnt)])
+        self.lengths = np.concatenate([self.lengths, *(lengths for _, lengths in learnt)])
+        order[missing] = [self.places[parts[k]] for k in missing.tolist()]
+        return order
+
+    def _together(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts that are one word each for the tokenizer, and how many each has."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) == len(parts) and ends[-1] == len(ids):
+            return ids, np.diff(ends, prepend=0)
+        return self._one_by_one(parts)
 
     def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(each) for each in found])
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(each) for each in found], np.int64)
 
 
 def decompose(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,8 +172,8 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
             row = 0
             while row < len(batch):
                 to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _SLICE, side="right")) - 1)
-                cuts = offsets[row : to + 1].tolist()
-                ids, counts = tokenize([data[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])
+                cuts = offsets[row : to + 1]
+                ids, counts = tokenize(data[cuts[0] : cuts[-1]], cuts - cuts[0])
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 document, start, length = decompose(counts + 1, longest)
                 ends = np.concatenate([[0], np.cumsum(length)]) * 4
