@@ -21,9 +21,10 @@ def term_counts(texts: DataFrame) -> DataFrame:
     """``(term, prodid, occurrences)`` of ``texts(prodid, texts)``, an array of texts in each row.
 
     Terms are in lower case and otherwise as written. Null texts, and rows without a product
-    id, give nothing.
+    id, give nothing. The texts of a product are brought together before they are cut into terms,
+    so a task counts each pair of term and product once, and only texts are shuffled.
     """
-    text = texts.where("prodid is not null").select("prodid", F.explode("texts").alias("text"))
+    text = texts.where("prodid is not null").repartition("prodid").select("prodid", F.explode("texts").alias("text"))
     terms = text.select("prodid", F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
     return terms.groupBy(F.lower("term").alias("term"), "prodid").agg(F.count("*").alias("occurrences"))
 

@@ -91,6 +91,15 @@ def test_a_search_reads_one_folder_of_the_index(spark):
     assert find_term(spark, path, "absent", buckets=8).isEmpty()
 
 
+def test_terms_are_counted_where_the_texts_of_a_product_lie(spark):
+    texts = spark.createDataFrame([("p1", ["usb"]), ("p2", ["usb hub"]), ("p1", ["USB"])], "prodid string, texts array<string>")
+    counts = term_counts(texts)
+    assert sorted(map(tuple, counts.collect())) == [("hub", "p2", 1), ("usb", "p1", 2), ("usb", "p2", 1)]
+    plan = term_counts(texts)._jdf.queryExecution().executedPlan().toString()
+    # Texts are shuffled by product, and the many pairs of term and product are not.
+    assert plan.count("Exchange") == 1 and plan.index("Exchange hashpartitioning(prodid") > plan.rindex("Generate explode")
+
+
 def test_an_empty_catalog_gives_an_empty_index(spark):
     path = run_dir(spark, "index-test")
     with Scratch(spark, "index-test") as scratch:
